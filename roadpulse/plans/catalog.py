@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import codec
-from roadpulse.operators import approx, counts, insights, messages, quality, tables
-from roadpulse.session import use_utc
+from roadpulse.operators import approx, counts, insights, messages, profiles, quality, tables
+from roadpulse.session import use_utc, work_dir
 from roadpulse.sources import tables as src
 
 EXAMPLE_DRIVER = "40417730"
@@ -416,3 +416,30 @@ def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_travels(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty travels that sent the most events."""
     return approx.heavy_travels(_events(spark, folder), 20)
+
+
+# Driver profiles -----------------------------------------------------------------
+
+def driver_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers with at least 100 events in three behaviour profiles."""
+    return profiles.driver_clusters(insights.driver_event_rates(_events(spark, folder)))
+
+
+def driver_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """A safety rating predicted for every driver from behaviour and manual ratings."""
+    rates = insights.driver_event_rates(_events(spark, folder))
+    return profiles.predict_ratings(rates, profiles.latest_ratings(src.read_assessments(spark, folder)))
+
+
+def driver_rating_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save the rating model; one row per rating class describes it."""
+    rates = insights.driver_event_rates(_events(spark, folder))
+    ratings = profiles.latest_ratings(src.read_assessments(spark, folder))
+    model = profiles.fit_rating_model(rates, ratings)
+    path = model_path or work_dir(spark, "driver-rating-model")
+    return profiles.rating_model_summary(model, ratings, path)
+
+
+def fuzzy_driver_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy degrees of safe, moderate and unsafe driving per driver."""
+    return profiles.fuzzy_scores(insights.driver_event_rates(_events(spark, folder)))

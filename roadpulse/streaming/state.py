@@ -1,0 +1,106 @@
+"""Per-key running counts for Structured Streaming (``applyInPandasWithState``).
+
+Spark's built-in streaming aggregation emits only the newest total of a key per
+trigger and cannot restart a count after an idle gap, so the running and
+expiring totals keep their own small state per (travel_id, event_type):
+
+* ``base_end`` / ``base_total``: the last interval end that can no longer
+  change and the run total reached there;
+* ``ends`` / ``counts``: the key's recent 5 s intervals that may still receive
+  events (at most a couple of minutes of them);
+* ``max_arrival``: the latest arrival seen for the key.
+
+Each trigger adds the new events to their intervals, recomputes the run
+totals from the base forward, and emits every interval whose total may have
+changed, so a slightly late event revises the totals after it. Intervals older
+than the lateness allowance, measured on arrival time, are folded into the
+base: an event that would land there arrived more than ``lateness_s`` after it
+happened, which the stream is allowed to leave out. Arrival time, not event
+time, sets this horizon, so a device whose clock runs ahead cannot freeze
+intervals that on-time events still need.
+
+With expiry, the state of a key is dropped once the event-time watermark is
+more than the idle timeout (plus the lateness allowance) past its newest
+interval: any event still to come would start a new run anyway.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+
+STATE_SCHEMA = ("base_end long, base_total long, ends array<long>, counts array<long>, "
+                "max_arrival long")
+OUTPUT_SCHEMA = "travel_id string, event_type string, emitted_at timestamp, total_count long"
+
+_MS = 1000
+_NONE = -(1 << 62)
+
+
+def running_count_function(interval_s: int, idle_timeout_s: int | None, lateness_s: int):
+    """The state function for ``applyInPandasWithState``.
+
+    Input rows carry ``travel_id``, ``event_type``, ``end_ms`` (the end of the
+    event's interval, epoch ms) and ``arrival_ms``. ``idle_timeout_s=None``
+    keeps counting forever.
+    """
+    interval_ms = interval_s * _MS
+    horizon_ms = (lateness_s + interval_s) * _MS
+    timeout_ms = None if idle_timeout_s is None else idle_timeout_s * _MS
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        travel_id, event_type = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            base_end, base_total, ends, cnts, max_arrival = state.get
+            recent = dict(zip(ends, cnts))
+        else:
+            base_end, base_total, recent, max_arrival = _NONE, 0, {}, _NONE
+        new_ends = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            max_arrival = max(max_arrival, int(pdf["arrival_ms"].max()))
+            keep = pdf["end_ms"].to_numpy(dtype=np.int64)
+            keep = keep[keep > base_end]
+            uniq, n = np.unique(keep, return_counts=True)
+            for e, c in zip(uniq.tolist(), n.tolist()):
+                recent[e] = recent.get(e, 0) + c
+                new_ends.append(e)
+        if not new_ends:
+            return
+        first_changed = min(new_ends)
+        prev, total = base_end, base_total
+        out_e, out_t, totals = [], [], {}
+        for e in sorted(recent):
+            c = recent[e]
+            restart = prev == _NONE or (timeout_ms is not None and e - prev > timeout_ms)
+            total = c if restart else total + c
+            totals[e] = total
+            if e >= first_changed:
+                out_e.append(e)
+                out_t.append(total)
+            prev = e
+        frozen = [e for e in sorted(recent) if e <= max_arrival - horizon_ms]
+        if frozen:
+            base_end, base_total = frozen[-1], totals[frozen[-1]]
+            for e in frozen:
+                del recent[e]
+        newest = max(list(recent) + [base_end])
+        ends = sorted(recent)
+        state.update((int(base_end), int(base_total), ends, [int(recent[e]) for e in ends],
+                      int(max_arrival)))
+        if timeout_ms is not None:
+            state.setTimeoutTimestamp(int(newest + timeout_ms + horizon_ms + interval_ms))
+        yield pd.DataFrame({
+            "travel_id": [travel_id] * len(out_e),
+            "event_type": [event_type] * len(out_e),
+            "emitted_at": pd.to_datetime(np.array(out_e, dtype=np.int64), unit="ms", utc=True),
+            "total_count": np.array(out_t, dtype=np.int64),
+        })
+
+    return fn
