@@ -16,6 +16,10 @@ from roadpulse.functions import geo
 from roadpulse.operators import counts, sequence
 
 
+# Width of the share buckets that split a fleet-wide ranking into blocks.
+SHARE_BLOCK = 1 / 1024
+
+
 def is_manoeuvre(event_type: Column) -> Column:
     """True for the four manoeuvre types (exact text); GPS and others are not."""
     return event_type.isin(*schemas.MANOEUVRES)
@@ -125,7 +129,8 @@ def driver_ranking(rates: DataFrame, cut_safe: float = 0.2, cut_unsafe: float =
     sort the whole fleet.
     """
     ranked = sequence.ranks(rates.select("driver_id", "manoeuvre_share"), [],
-                            "manoeuvre_share", ["driver_id"])
+                            "manoeuvre_share", ["driver_id"],
+                            sequence.bucket_block(F.col("manoeuvre_share"), SHARE_BLOCK))
     return ranked.select("driver_id", "manoeuvre_share", F.col("rank").cast("long").alias("rank"),
                          _band(F.col("manoeuvre_share"), cut_safe, cut_unsafe).alias("category"))
 
@@ -136,7 +141,8 @@ def weekly_driver_ranking(events: DataFrame, cut_safe: float = 0.2,
     weekly = _shares(events.withColumn("week_start", F.to_date(F.date_trunc("week", "event_time"))),
                      ["week_start", "driver_id"])
     ranked = sequence.ranks(weekly.select("week_start", "driver_id", "events", "manoeuvre_share"),
-                            ["week_start"], "manoeuvre_share", ["driver_id"])
+                            ["week_start"], "manoeuvre_share", ["driver_id"],
+                            sequence.bucket_block(F.col("manoeuvre_share"), SHARE_BLOCK))
     return ranked.select("week_start", "driver_id", "events", "manoeuvre_share",
                          F.col("rank").cast("long").alias("rank"),
                          _band(F.col("manoeuvre_share"), cut_safe, cut_unsafe).alias("category"))
@@ -181,7 +187,8 @@ def travel_tracks(events: DataFrame) -> DataFrame:
                      geo.coordinate(F.col("lat")).alias("la"),
                      geo.coordinate(F.col("lon")).alias("lo"))
              .where(geo.usable(F.col("la"), F.col("lo"))))
-    paired = sequence.previous_row(fixes, ["travel_id"], ["event_time", "seq"], ["seq", "la", "lo"])
+    paired = sequence.previous_row(fixes, ["travel_id"], ["event_time", "seq"],
+                                   sequence.hour_block(F.col("event_time")), ["seq", "la", "lo"])
     return (paired.where(F.col("prev_seq").isNotNull())
             .select("travel_id", "seq", F.col("prev_seq"), "event_time",
                     geo.haversine_km(F.col("prev_la"), F.col("prev_lo"), F.col("la"), F.col("lo"))
@@ -238,7 +245,8 @@ def hotspot_grid_counts(events: DataFrame, cell_deg: float = 0.01) -> DataFrame:
 
 def _with_previous_time(events: DataFrame) -> DataFrame:
     slim = events.select("travel_id", "seq", "event_time")
-    return sequence.previous_row(slim, ["travel_id"], ["event_time", "seq"], ["event_time"])
+    return sequence.previous_row(slim, ["travel_id"], ["event_time", "seq"],
+                                 sequence.hour_block(F.col("event_time")), ["event_time"])
 
 
 def idle_gaps(events: DataFrame, idle_s: int = schemas.IDLE_TIMEOUT_S) -> DataFrame:
@@ -256,6 +264,7 @@ def travel_sessions(events: DataFrame, idle_s: int = schemas.IDLE_TIMEOUT_S) ->
     starts = _with_previous_time(events).withColumn(
         "_start", F.when(F.col("prev_event_time").isNull() | (gap > idle_s), 1).otherwise(0))
     numbered = sequence.running_sum(starts, ["travel_id"], ["event_time", "seq"],
+                                    sequence.hour_block(F.col("event_time")),
                                     F.col("_start").cast("long"), "session_no")
     return (numbered.groupBy("travel_id", "session_no")
             .agg(F.min("event_time").alias("session_start"),

@@ -1,24 +1,23 @@
 """Ordered operations within groups that may be huge: positions, previous row,
-running sums.
+running sums and ranks.
 
 A plain ``Window.partitionBy(group)`` sorts each whole group in one task, so a
 group holding a large share of all rows (a shared driver account, a vehicle
-that never stops) would land in a single task. These helpers instead
-range-partition the rows by (group, order): a big group spreads over many
-contiguous partitions, each processed locally, and a small per-(partition,
-group) carry table stitches the partitions together:
-
-1. ``repartitionByRange`` on the full sort key (Spark samples the keys, so a
-   hot group is split at sampled order values) and tag each row with its
-   partition number;
-2. a window over (partition, group) for the local result;
-3. one row per (partition, group) with what the next partition needs (row
-   count, sum, last row), carried forward along partitions with a window over
-   that small table;
-4. a join of the carries back on (partition, group).
-
-The carry table has at most one row per partition plus one per group, so it
-grows with the number of groups, never with the size of a group.
+that never stops) would land in a single task. These helpers cut each group
+into *blocks*: a deterministic function of the row that never decreases
+along the order (the hour of an event, the travel of a driver's row, a bucket
+of a count). Then:
+
+1. a window over (group, block) computes the local result; the exchange is on
+   (group, block), so a big group spreads over as many tasks as it has blocks;
+2. one row per (group, block) carries what later blocks need (row count, sum,
+   last row) and is accumulated along the blocks of the group with a window
+   over that small table;
+3. the carries are joined back on (group, block).
+
+Because blocks come from the data, every branch of the plan agrees on them,
+whatever the shuffle order. The carry table has one row per block, so it grows
+with time span and group count, never with the rows in a block.
 """
 
 from __future__ import annotations
@@ -28,79 +27,83 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_pid"
+_BLOCK = "_block"
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def _ranged(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *_cols(group), *_cols(order))
-            .withColumn(_PID, F.spark_partition_id()))
-
-
 def _join_carry(local: DataFrame, carry: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join carries on partition and group, null-safe on the group columns."""
-    renamed = carry.select(F.col(_PID).alias("_c_pid"),
+    """Join carries on group and block, null-safe on the group columns."""
+    renamed = carry.select(F.col(_BLOCK).alias("_c_block"),
                            *[F.col(g).alias(f"_c_{g}") for g in group],
-                           *[c for c in carry.columns if c not in (_PID, *group)])
-    cond = F.col(_PID) == F.col("_c_pid")
+                           *[c for c in carry.columns if c not in (_BLOCK, *group)])
+    cond = F.col(_BLOCK).eqNullSafe(F.col("_c_block"))
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
-    joined = local.join(renamed, cond, "left")
-    return joined.drop("_c_pid", *[f"_c_{g}" for g in group])
+    return local.join(renamed, cond, "left").drop("_c_block", *[f"_c_{g}" for g in group])
 
 
-def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str],
+def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column,
                 value: Column, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the group's rows up to and
-    including this one, in ``order``. Order keys must be unique in a group."""
-    ranged = _ranged(df, group, order).withColumn("_v", value)
-    w = Window.partitionBy(_PID, *group).orderBy(*_cols(order))
-    local = ranged.withColumn(
+    including this one, in ``order`` (unique within a group). ``block`` must
+    not decrease along ``order`` within a group."""
+    blocked = df.withColumn(_BLOCK, block).withColumn("_v", value)
+    w = Window.partitionBy(*group, _BLOCK).orderBy(*_cols(order))
+    local = blocked.withColumn(
         "_local", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_part = local.groupBy(_PID, *group).agg(F.sum("_v").alias("_part_sum"))
-    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_part.select(_PID, *group, F.sum("_part_sum").over(before).alias("_offset"))
+    per_block = blocked.groupBy(*group, _BLOCK).agg(F.sum("_v").alias("_block_sum"))
+    before = (Window.partitionBy(*group).orderBy(_BLOCK)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_block.select(*group, _BLOCK, F.sum("_block_sum").over(before).alias("_offset"))
     out = _join_carry(local, carry, group)
     return (out.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-            .drop(_PID, "_v", "_local", "_offset"))
+            .drop(_BLOCK, "_v", "_local", "_offset"))
 
 
-def positions(df: DataFrame, group: Sequence[str], order: Sequence[str],
+def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column,
               name: str = "position") -> DataFrame:
     """Adds ``name``: 1, 2, ... within each group in ``order`` (keys unique)."""
-    return running_sum(df, group, order, F.lit(1).cast("long"), name)
+    return running_sum(df, group, order, block, F.lit(1).cast("long"), name)
 
 
-def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str],
+def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column,
                  carried: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Adds ``prefix + c`` for each carried column: its value on the group's
     previous row in ``order`` (null on the group's first row)."""
-    ranged = _ranged(df, group, order)
-    w = Window.partitionBy(_PID, *group).orderBy(*_cols(order))
+    blocked = df.withColumn(_BLOCK, block)
+    w = Window.partitionBy(*group, _BLOCK).orderBy(*_cols(order))
     row = F.struct(*_cols(carried))
-    local = ranged.withColumn("_prev", F.lag(row).over(w))
-    last = F.max_by(row, F.struct(*_cols(order)))
-    per_part = local.groupBy(_PID, *group).agg(last.alias("_last"))
-    carry = per_part.select(
-        _PID, *group,
-        F.lag("_last").over(Window.partitionBy(*group).orderBy(_PID)).alias("_carry"))
+    local = blocked.withColumn("_prev", F.lag(row).over(w))
+    per_block = blocked.groupBy(*group, _BLOCK).agg(
+        F.max_by(row, F.struct(*_cols(order))).alias("_last"))
+    carry = per_block.select(
+        *group, _BLOCK,
+        F.lag("_last").over(Window.partitionBy(*group).orderBy(_BLOCK)).alias("_carry"))
     out = _join_carry(local, carry, group)
-    first_in_part = F.col("_prev").isNull()
-    prev = F.when(first_in_part, F.col("_carry")).otherwise(F.col("_prev"))
-    out = out.withColumn("_p", prev)
-    return (out.select(*[c for c in df.columns],
-                       *[F.col(f"_p.{c}").alias(prefix + c) for c in carried]))
+    prev = F.when(F.col("_prev").isNull(), F.col("_carry")).otherwise(F.col("_prev"))
+    return out.withColumn("_p", prev).select(
+        *df.columns, *[F.col(f"_p.{c}").alias(prefix + c) for c in carried])
 
 
 def ranks(df: DataFrame, group: Sequence[str], value: str, tiebreak: Sequence[str],
-          name: str = "rank") -> DataFrame:
+          block: Column, name: str = "rank") -> DataFrame:
     """Adds ``name``: rank of ``value`` within the group, ascending, where equal
     values share a rank and the next rank skips (1, 1, 3). ``tiebreak`` makes
-    the order unique; it does not change ranks."""
-    numbered = positions(df, group, [value, *tiebreak], "_pos")
+    the order unique without changing ranks; ``block`` must not decrease with
+    ``value`` and must be equal for equal values."""
+    numbered = positions(df, group, [value, *tiebreak], block, "_pos")
     first = numbered.groupBy(*group, value).agg(F.min("_pos").alias(name))
     return numbered.join(first, [*group, value]).drop("_pos")
+
+
+def hour_block(ts: Column) -> Column:
+    """Block of a time-ordered row: its hour since the epoch."""
+    return F.floor(F.unix_seconds(ts) / 3600)
+
+
+def bucket_block(value: Column, width: float) -> Column:
+    """Block of a numerically ordered row: its bucket of ``width``."""
+    return F.floor(value / F.lit(width))

@@ -27,6 +27,8 @@ from roadpulse.operators import sequence
 RAW_KEY = list(schemas.RAW_KEY)
 COUNT_KEY = list(schemas.COUNT_KEY)
 RAW_VALUES = ["lat", "lon", "speed", "eventtype"]
+# Width of the count buckets that split a travel's stored counts into blocks.
+COUNT_BLOCK = 4096
 
 
 def storage_columns(events: DataFrame) -> DataFrame:
@@ -150,10 +152,12 @@ def event_order(raw: DataFrame) -> DataFrame:
     datex, timex as binary text) and, for rows naming a real instant, in time
     order (instant, then travelid)."""
     keyed = raw.select(*RAW_KEY)
-    by_text = sequence.positions(keyed, ["driverid"], ["travelid", "datex", "timex"], "position")
+    by_text = sequence.positions(keyed, ["driverid"], ["travelid", "datex", "timex"],
+                                 F.col("travelid"), "position")
     timed = (keyed.withColumn("_t", codec.event_instant(F.col("datex"), F.col("timex")))
              .where(F.col("_t").isNotNull()))
-    by_time = sequence.positions(timed, ["driverid"], ["_t", "travelid"], "time_position")
+    by_time = sequence.positions(timed, ["driverid"], ["_t", "travelid"],
+                                 sequence.hour_block(F.col("_t")), "time_position")
     return (by_text.join(by_time.select(*RAW_KEY, "time_position"), RAW_KEY, "left")
             .select(*RAW_KEY, "position", "time_position"))
 
@@ -162,7 +166,8 @@ def count_order(counts: DataFrame) -> DataFrame:
     """Each travel's stored counts numbered by totalcount, then recorddate; the
     highest position is the travel's peak."""
     keyed = counts.select(*COUNT_KEY)
-    numbered = sequence.positions(keyed, ["travelid"], ["totalcount", "recorddate"], "position")
+    numbered = sequence.positions(keyed, ["travelid"], ["totalcount", "recorddate"],
+                                  sequence.bucket_block(F.col("totalcount"), COUNT_BLOCK), "position")
     size = keyed.groupBy("travelid").agg(F.count(F.lit(1)).alias("_n"))
     return (numbered.join(size, "travelid")
             .select(*COUNT_KEY, "position", (F.col("position") == F.col("_n")).alias("is_peak")))

@@ -157,12 +157,12 @@ GROUP BY ALL HAVING count(*) >= 5
 # Behaviour shares per driver.
 DRIVER_EVENT_RATES = _with("""
 SELECT driver_id, count(*)::BIGINT AS events,
-  round(count(*) FILTER (WHERE event_type = 'Hard Braking') / count(*), 12) AS braking_share,
-  round(count(*) FILTER (WHERE event_type IN ('Aggressive Right', 'Aggressive Left')) / count(*), 12)
+  count(*) FILTER (WHERE event_type = 'Hard Braking') / count(*) AS braking_share,
+  count(*) FILTER (WHERE event_type IN ('Aggressive Right', 'Aggressive Left')) / count(*)
     AS turning_share,
-  round(count(*) FILTER (WHERE event_type = 'Sudden Acceleration') / count(*), 12) AS acceleration_share,
-  round(count(*) FILTER (WHERE event_type IN ('Hard Braking', 'Aggressive Right', 'Aggressive Left',
-                                                'Sudden Acceleration')) / count(*), 12) AS manoeuvre_share
+  count(*) FILTER (WHERE event_type = 'Sudden Acceleration') / count(*) AS acceleration_share,
+  count(*) FILTER (WHERE event_type IN ('Hard Braking', 'Aggressive Right', 'Aggressive Left',
+                                        'Sudden Acceleration')) / count(*) AS manoeuvre_share
 FROM valid_events GROUP BY driver_id
 """)
 
@@ -184,6 +184,224 @@ SELECT driver_id AS driverid, travel_id AS travelid, date_x AS datex, time_x AS
 FROM valid_events GROUP BY ALL
 """)
 
+# Expiring totals stamped with their UTC day.
+TOTAL_RECORDS = EXPIRING_TOTALS.replace(
+    "SELECT travel_id, event_type, to_timestamp(end_s) AS emitted_at,",
+    "SELECT travel_id, event_type, strftime(to_timestamp(end_s), '%Y-%m-%d') AS record_date,"
+    " to_timestamp(end_s) AS emitted_at,")
+
+# Sliding counts stamped with their UTC day.
+WINDOW_RECORDS = _with("""
+SELECT travel_id, event_type, count(*)::BIGINT AS total_count,
+       to_timestamp((epoch(event_time)::BIGINT // 10 + i) * 10) AS emitted_at,
+       strftime(to_timestamp((epoch(event_time)::BIGINT // 10 + i) * 10), '%Y-%m-%d') AS record_date
+FROM valid_events, range(1, 7) AS slides(i)
+GROUP BY ALL
+""")
+
+# The newest expiring total per key.
+CURRENT_TOTALS = "SELECT travel_id, event_type, arg_max(total_count, emitted_at) AS total_count, " \
+    "max(emitted_at) AS emitted_at FROM (" + EXPIRING_TOTALS + ") GROUP BY ALL"
+
+# Busiest minute per key.
+TRAVEL_PEAK_WINDOWS = "SELECT travel_id, event_type, max(total_count) AS peak_count, " \
+    "min(emitted_at) FILTER (WHERE total_count = pk) AS first_peak_end, count(*)::BIGINT AS windows " \
+    "FROM (SELECT *, max(total_count) OVER (PARTITION BY travel_id, event_type) AS pk FROM (" \
+    + SLIDING_COUNTS + ")) GROUP BY ALL"
+
+# Composite key of every valid event.
+EVENT_KEYS = _with("SELECT seq, travel_id, event_type FROM valid_events")
+
+# Valid events under the stored column names.
+STORAGE_COLUMNS = _with("""
+SELECT seq, driver_id AS driverid, travel_id AS travelid, date_x AS datex, time_x AS timex,
+       lat, lon, speed, event_type AS eventtype FROM valid_events
+""")
+
+# Events that reached the topic more than 60 s after they happened.
+LATE_ARRIVALS = _with("""
+SELECT seq, travel_id, driver_id, event_time, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS lateness_s
+FROM valid_events WHERE (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 > 60
+""")
+
+# Daily activity per driver.
+DRIVER_DAILY_SUMMARY = _with(f"""
+SELECT driver_id, CAST(event_time AS DATE) AS day, count(DISTINCT travel_id)::BIGINT AS travels,
+       count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE event_type IN {MANOEUVRE_LIST})::BIGINT AS manoeuvres,
+       count(*) FILTER (WHERE event_type = 'Hard Braking')::BIGINT AS hard_brakings
+FROM valid_events GROUP BY ALL
+""")
+
+# Fleet-wide daily mix of event types.
+FLEET_DAILY_EVENT_MIX = _with("""
+SELECT CAST(event_time AS DATE) AS day, event_type, count(*)::BIGINT AS events,
+       count(DISTINCT travel_id)::BIGINT AS travels, count(DISTINCT driver_id)::BIGINT AS drivers
+FROM valid_events GROUP BY ALL
+""")
+
+# Speed histogram per event type.
+SPEED_HISTOGRAM_BY_TYPE = _with("""
+SELECT event_type, (floor(speed / 10) * 10)::BIGINT AS bucket, count(*)::BIGINT AS events
+FROM valid_events GROUP BY ALL
+""")
+
+# Raw keys written by two or more events.
+SAME_SECOND_COLLISIONS = _with("""
+SELECT driver_id, travel_id, date_x, time_x, count(*)::BIGINT AS events,
+       count(DISTINCT event_type)::BIGINT AS distinct_types, max((arrived_at, seq))[2] AS kept_seq
+FROM valid_events GROUP BY ALL HAVING count(*) >= 2
+""")
+
+# Pauses of more than an hour between consecutive events of a travel.
+IDLE_GAPS = _with("""
+SELECT travel_id, gap_start, gap_end, gap_s FROM (
+  SELECT travel_id, lag(event_time) OVER w AS gap_start, event_time AS gap_end,
+         (epoch(event_time) - epoch(lag(event_time) OVER w))::BIGINT AS gap_s
+  FROM valid_events WINDOW w AS (PARTITION BY travel_id ORDER BY event_time, seq)
+) WHERE gap_s > 3600
+""")
+
+# Driving sessions of each travel.
+TRAVEL_SESSIONS = _with("""
+SELECT travel_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*)::BIGINT AS events
+FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch(event_time) - epoch(prev) > 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY travel_id ORDER BY event_time, seq)::BIGINT AS session_no
+  FROM (SELECT *, lag(event_time) OVER (PARTITION BY travel_id ORDER BY event_time, seq) AS prev
+        FROM valid_events)
+) GROUP BY ALL
+""")
+
+# Decoding outcome per day of arrival.
+DECODE_QUALITY_REPORT = _with("""
+SELECT CAST(arrived_at AS DATE) AS day, coalesce(reason, 'ok') AS outcome, count(*)::BIGINT AS records
+FROM decoded_records GROUP BY ALL
+""")
+
+# Feed health per minute of arrival.
+INGEST_RATE_MONITOR = _with("""
+SELECT time_bucket(INTERVAL 1 MINUTE, arrived_at) AS minute, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected
+FROM decoded_records GROUP BY ALL
+""")
+
+# Redelivered payloads.
+REDELIVERED_MESSAGES = _with("""
+SELECT min(seq) AS first_seq, count(*)::BIGINT AS copies, min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival, bool_or(reason IS NULL) AS valid
+FROM decoded_records GROUP BY payload HAVING count(*) >= 2
+""")
+
+# Alert windows merged into episodes.
+DANGER_EPISODES = "SELECT driver_id, travel_id, min(window_start) AS episode_start, " \
+    "max(window_end) AS episode_end, max(manoeuvres) AS peak_manoeuvres, count(*)::BIGINT AS windows " \
+    "FROM (SELECT *, sum(CASE WHEN seen IS NULL OR window_start > seen THEN 1 ELSE 0 END) OVER " \
+    "(PARTITION BY driver_id, travel_id ORDER BY window_start, window_end) AS ep FROM (SELECT *, " \
+    "max(window_end) OVER (PARTITION BY driver_id, travel_id ORDER BY window_start, window_end " \
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM (" + DANGER_ALERTS + "))) " \
+    "GROUP BY driver_id, travel_id, ep"
+
+# Drivers ranked by manoeuvre share and banded.
+DRIVER_RANKING = "SELECT driver_id, manoeuvre_share, " \
+    "(rank() OVER (ORDER BY manoeuvre_share))::BIGINT AS rank, " \
+    "CASE WHEN manoeuvre_share < 0.2 THEN 'safe' WHEN manoeuvre_share >= 0.3 THEN 'unsafe' " \
+    "ELSE 'moderate' END AS category FROM (" + DRIVER_EVENT_RATES + ")"
+
+# Landing copies.
+DUPLICATE_LANDING_ROWS = """
+SELECT msg_id, count(*)::BIGINT AS copies FROM vehicle_messages GROUP BY msg_id HAVING count(*) > 1
+"""
+
+# Offset audit per topic partition.
+OFFSET_AUDIT = """
+SELECT topic, kafka_partition, count(DISTINCT kafka_offset)::BIGINT AS records,
+       min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+       (max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset))::BIGINT AS missing,
+       (count(*) - count(DISTINCT kafka_offset))::BIGINT AS repeated_rows
+FROM vehicle_messages GROUP BY ALL
+"""
+
+# Stored count rows with their derived day.
+RECORD_DATES = """
+SELECT 'totals' AS source, travelid, totalcount, recorddate,
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS derived_date,
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') = recorddate AS agrees
+FROM total_counts_store
+UNION ALL
+SELECT 'windows', travelid, totalcount, recorddate,
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d'),
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') = recorddate
+FROM window_counts_store
+"""
+
+# Latest stored total per travel and type.
+STORED_CURRENT_TOTALS = """
+SELECT travelid, eventtype, arg_max(totalcount, ("timestamp", totalcount)) AS totalcount,
+       max("timestamp") AS "timestamp", arg_max(recorddate, ("timestamp", totalcount)) AS recorddate
+FROM total_counts_store WHERE eventtype IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+# A driver's stored events (the shared fleet account).
+EVENTS_BY_DRIVER = "SELECT * FROM travel_store WHERE driverid = '40417730'"
+
+# Stored totals and windows of one event type.
+TOTALS_BY_EVENT_TYPE = "SELECT * FROM total_counts_store WHERE eventtype = 'Hard Braking'"
+WINDOWS_BY_EVENT_TYPE = "SELECT * FROM window_counts_store WHERE eventtype = 'Hard Braking'"
+
+
+def _busiest_travel(table: str) -> str:
+    return (f"SELECT * FROM {table} WHERE travelid = (SELECT travelid FROM {table} "
+            f"WHERE travelid IS NOT NULL GROUP BY travelid ORDER BY count(*) DESC, travelid LIMIT 1)")
+
+
+EVENTS_BY_TRAVEL = _busiest_travel("travel_store")
+TOTALS_BY_TRAVEL = _busiest_travel("total_counts_store")
+WINDOWS_BY_TRAVEL = _busiest_travel("window_counts_store")
+
+# Stored rows numbered per driver in text order and in time order.
+EVENT_ORDER = """
+WITH t AS (
+  SELECT driverid, travelid, datex, timex,
+    CASE WHEN regexp_full_match(datex, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+          AND regexp_full_match(timex, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(datex || ' ' || timex, '%d/%m/%Y %H:%M:%S') END AS ts
+  FROM travel_store
+)
+SELECT driverid, travelid, datex, timex,
+  (row_number() OVER (PARTITION BY driverid ORDER BY travelid , datex ,
+                       timex ))::BIGINT AS position,
+  CASE WHEN ts IS NOT NULL THEN (row_number() OVER (PARTITION BY driverid, ts IS NULL
+                                                    ORDER BY ts, travelid ))::BIGINT END
+    AS time_position
+FROM t
+"""
+
+# Stored totals per travel ordered by count and day.
+COUNT_ORDER = """
+SELECT travelid, totalcount, recorddate,
+  (row_number() OVER (PARTITION BY travelid ORDER BY totalcount, recorddate ))::BIGINT AS position,
+  row_number() OVER (PARTITION BY travelid ORDER BY totalcount, recorddate )
+    = count(*) OVER (PARTITION BY travelid) AS is_peak
+FROM total_counts_store
+"""
+
+# The old raw export typed, rows naming a real instant only.
+LEGACY_STORE_MIGRATION = """
+SELECT * FROM (
+  SELECT driverid AS driver_id, travelid AS travel_id, datex AS date_x, timex AS time_x,
+    CASE WHEN regexp_full_match(datex, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+          AND regexp_full_match(timex, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN timezone('UTC', try_strptime(datex || ' ' || timex, '%d/%m/%Y %H:%M:%S')) END AS event_time,
+    lat, lon, speed, eventtype AS event_type
+  FROM travel_store
+) WHERE event_time IS NOT NULL
+"""
+
+
 REFERENCE_SQL = {
     "decode_events": _with("SELECT * FROM valid_events"),
     "interval_counts": INTERVAL_COUNTS,
@@ -195,4 +413,35 @@ REFERENCE_SQL = {
     "driver_event_rates": DRIVER_EVENT_RATES,
     "last_positions": LAST_POSITIONS,
     "raw_upsert": RAW_UPSERT,
+    "total_records": TOTAL_RECORDS,
+    "window_records": WINDOW_RECORDS,
+    "current_totals": CURRENT_TOTALS,
+    "travel_peak_windows": TRAVEL_PEAK_WINDOWS,
+    "event_keys": EVENT_KEYS,
+    "storage_columns": STORAGE_COLUMNS,
+    "late_arrivals": LATE_ARRIVALS,
+    "driver_daily_summary": DRIVER_DAILY_SUMMARY,
+    "fleet_daily_event_mix": FLEET_DAILY_EVENT_MIX,
+    "speed_histogram_by_type": SPEED_HISTOGRAM_BY_TYPE,
+    "same_second_collisions": SAME_SECOND_COLLISIONS,
+    "idle_gaps": IDLE_GAPS,
+    "travel_sessions": TRAVEL_SESSIONS,
+    "decode_quality_report": DECODE_QUALITY_REPORT,
+    "ingest_rate_monitor": INGEST_RATE_MONITOR,
+    "redelivered_messages": REDELIVERED_MESSAGES,
+    "danger_episodes": DANGER_EPISODES,
+    "driver_ranking": DRIVER_RANKING,
+    "duplicate_landing_rows": DUPLICATE_LANDING_ROWS,
+    "offset_audit": OFFSET_AUDIT,
+    "record_dates": RECORD_DATES,
+    "stored_current_totals": STORED_CURRENT_TOTALS,
+    "events_by_driver": EVENTS_BY_DRIVER,
+    "events_by_travel": EVENTS_BY_TRAVEL,
+    "totals_by_travel": TOTALS_BY_TRAVEL,
+    "windows_by_travel": WINDOWS_BY_TRAVEL,
+    "totals_by_event_type": TOTALS_BY_EVENT_TYPE,
+    "windows_by_event_type": WINDOWS_BY_EVENT_TYPE,
+    "event_order": EVENT_ORDER,
+    "count_order": COUNT_ORDER,
+    "legacy_store_migration": LEGACY_STORE_MIGRATION,
 }
