@@ -1,8 +1,8 @@
 """JSON codec of driving events, written as built-in Spark expressions.
 
-Decoding stays inside the JVM: the payload is parsed once into a Variant,
-checked, and projected to typed columns, so the whole step is one codegen'd
-projection with no Python on the executors.
+Decoding stays inside the JVM: the payload is parsed once by ``from_json``
+into the eight wire fields, checked, and projected to typed columns, so the
+whole step is one projection with no Python on the executors.
 
 A payload is classified by the first rule that applies:
 
@@ -61,28 +61,42 @@ def event_time_text(ts: Column) -> Column:
     return F.date_format(ts, schemas.EVENT_TIME_FORMAT)
 
 
+_WIRE_STRUCT = ", ".join(f"{f} string" for f in schemas.WIRE_FIELDS) + ", _corrupt string"
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
+                  "columnNameOfCorruptRecord": "_corrupt"}
+
+
 def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Parse each payload; adds ``text``, ``doc`` (Variant) and ``is_object``.
+    """Parse each payload; adds ``text``, ``rec`` (the wire fields as text),
+    ``_keys`` and ``is_object``.
 
-    ``is_object`` is true for valid UTF-8 holding one flat JSON object.
+    ``is_object`` is true for valid UTF-8 holding one flat JSON object with
+    no repeated field name. A payload with no bracket after its opening brace
+    can only be a flat object, so only the rare other payloads pay for a
+    Variant parse to walk their shape.
     """
     text = F.col("text")
-    doc = F.col("doc")
-    # Text with no bracket after its opening brace can only parse to a flat
-    # object; only other texts pay for walking the parsed value's shape.
-    plain = text.rlike(r"^\s*\{[^\[{]*$")
-    shape = F.schema_of_variant(doc)
-    nested_ok = shape.startswith("OBJECT<") & ~F.substring(shape, 8, 1 << 30).rlike("OBJECT<|ARRAY<")
-    flat_object = doc.isNotNull() & F.when(plain, F.lit(True)).otherwise(nested_ok)
+    first_brace = F.instr(text, "{")
+    plain = ((first_brace > 0) & (F.instr(text, "[") == 0)
+             & (F.position(F.lit("{"), text, first_brace + 1) == 0))
+    shape = F.schema_of_variant(F.try_parse_json(text))
+    flat = shape.startswith("OBJECT<") & ~F.substring(shape, 8, 1 << 30).rlike("OBJECT<|ARRAY<")
+    keys = F.col("_keys")
+    rec = F.col("rec")
+    well_formed = (F.is_valid_utf8(text) & keys.isNotNull()
+                   & (F.size(F.array_distinct(keys)) == F.size(keys))
+                   & rec.isNotNull() & rec["_corrupt"].isNull()
+                   & F.when(plain, F.lit(True)).otherwise(F.coalesce(flat, F.lit(False))))
     return (messages
             .withColumn("text", F.col("payload").cast("string"))
-            .withColumn("doc", F.try_parse_json(F.col("text")))
-            .withColumn("is_object", F.coalesce(F.is_valid_utf8(text) & flat_object, F.lit(False))))
+            .withColumn("_keys", F.json_object_keys(F.col("text")))
+            .withColumn("rec", F.from_json(F.col("text"), _WIRE_STRUCT, _PARSE_OPTIONS))
+            .withColumn("is_object", F.coalesce(well_formed, F.lit(False))))
 
 
 def _field_text(field: str) -> Column:
     """Exact text of a field: strings as parsed, numbers as written."""
-    as_string = F.variant_get(F.col("doc"), f"$.{field}", "string")
+    as_string = F.col("rec")[field]
     literal = F.regexp_extract(F.col("text"), rf'"{field}"\s*:\s*({_NUMBER})', 1)
     return F.when(F.col("has_number") & (literal != ""), literal).otherwise(as_string)
 
@@ -99,13 +113,12 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     parsed = parsed.withColumn(
         "has_number", F.col("text").rlike(rf'"(?:{text_fields})"\s*:\s*-?[0-9]'))
     cols = {schemas.WIRE_TO_COLUMN[f]: _field_text(f) for f in TEXT_FIELDS}
-    speed_text = F.variant_get(F.col("doc"), "$.speed", "string")
+    speed_text = F.col("rec")["speed"]
     speed = F.when(speed_text.isNull(), F.lit(0.0)).otherwise(speed_text.try_cast("double"))
     decoded = parsed.select(
         "*",
         *[c.alias(name) for name, c in cols.items()],
         speed.alias("speed"),
-        F.json_object_keys(F.col("text")).alias("_keys"),
     ).withColumn("event_time", event_instant(F.col("date_x"), F.col("time_x")))
 
     missing_key = F.lit(False)
@@ -116,7 +129,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
               .when(F.col("speed").isNull(), F.lit("bad_speed"))
               .when(missing_key, F.lit("missing_key"))
               .when(F.col("event_time").isNull(), F.lit("bad_time")))
-    return decoded.withColumn("reason", reason).drop("doc", "has_number", "_keys")
+    return decoded.withColumn("reason", reason).drop("rec", "has_number", "_keys")
 
 
 EVENT_COLUMNS = ("seq", "driver_id", "travel_id", "date_x", "time_x", "event_time",
