@@ -207,9 +207,10 @@ def travel_distance(events: DataFrame, tracks: DataFrame) -> DataFrame:
                     F.coalesce("distance_km", F.lit(0.0)).alias("distance_km")))
 
 
-def travel_summary(events: DataFrame, distances: DataFrame) -> DataFrame:
+def travel_summary(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """One line per travel: driver (of the earliest event), first and last
-    event, duration_s, events, manoeuvres, max_speed and distance_km."""
+    event, duration_s, events, manoeuvres, max_speed and distance_km (the sum
+    of its track legs, 0 without any)."""
     first_driver = F.min_by(F.col("driver_id"), F.struct("event_time", "seq"))
     per_travel = (events.groupBy("travel_id")
                   .agg(first_driver.alias("driver_id"),
@@ -218,7 +219,8 @@ def travel_summary(events: DataFrame, distances: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).alias("events"),
                        F.count_if(is_manoeuvre(F.col("event_type"))).alias("manoeuvres"),
                        F.max("speed").alias("max_speed")))
-    return (per_travel.join(distances.select("travel_id", "distance_km"), "travel_id", "left")
+    distances = tracks.groupBy("travel_id").agg(F.sum("distance_km").alias("distance_km"))
+    return (per_travel.join(distances, "travel_id", "left")
             .select("travel_id", "driver_id", "first_event", "last_event",
                     (F.unix_seconds("last_event") - F.unix_seconds("first_event"))
                     .alias("duration_s"),

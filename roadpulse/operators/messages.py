@@ -26,7 +26,7 @@ def records(messages: DataFrame) -> DataFrame:
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per landed record: identical landing copies collapse."""
-    return records(messages).dropDuplicates(["seq"])
+    return records(messages).distinct()
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -34,21 +34,25 @@ def decoded(messages: DataFrame) -> DataFrame:
     return codec.decode_payloads(records(messages))
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
+def valid_events(messages: DataFrame, columns=codec.EVENT_COLUMNS) -> DataFrame:
     """Typed driving events, one per distinct valid record.
 
-    Columns: seq, driver_id, travel_id, date_x, time_x, event_time, lat, lon,
-    speed, event_type, arrived_at.
+    Columns: ``seq`` plus the requested event columns (by default all of
+    seq, driver_id, travel_id, date_x, time_x, event_time, lat, lon, speed,
+    event_type, arrived_at).
 
-    The validity filter sits above the de-duplication on purpose: a filter
-    directly on the decoded columns would be pushed below the decoding
-    projection and evaluate the whole decoding twice per record.
+    Copies of a record are identical, so they collapse in a hash aggregate
+    keyed by the kept columns: it runs map-side before the shuffle and moves
+    only the columns the job needs. Validity travels through the aggregate as
+    a number and is filtered above it; a filter on the decoded columns
+    themselves would be pushed below the decoding and evaluate it twice.
     """
+    keep = ["seq", *[c for c in columns if c != "seq"]]
     return (decoded(messages)
-            .select(*codec.EVENT_COLUMNS, "reason")
-            .dropDuplicates(["seq"])
-            .where(F.col("reason").isNull())
-            .drop("reason"))
+            .select(*keep, F.col("reason").isNull().cast("int").alias("_ok"))
+            .groupBy(*keep).agg(F.max("_ok").alias("_ok"))
+            .where(F.col("_ok") == 1)
+            .drop("_ok"))
 
 
 def events_from_decoded(decoded_df: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """Records that cannot become events: seq, payload text and the first reason."""
     return (decoded(messages)
             .select("seq", F.col("payload").cast("string").alias("payload"), "reason")
-            .dropDuplicates(["seq"])
+            .distinct()
             .where(F.col("reason").isNotNull()))
 
 
@@ -74,11 +78,11 @@ def message_values(messages: DataFrame) -> DataFrame:
     """Each distinct record's payload as text, key dropped: seq, value."""
     return (records(messages)
             .select("seq", F.col("payload").cast("string").alias("value"))
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def outcomes(messages: DataFrame) -> DataFrame:
     """One row per distinct record: seq, arrived_at and outcome ('ok' or a reason)."""
     return (decoded(messages)
             .select("seq", "arrived_at", F.coalesce("reason", F.lit("ok")).alias("outcome"))
-            .dropDuplicates(["seq"]))
+            .distinct())

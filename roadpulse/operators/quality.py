@@ -23,7 +23,7 @@ def redelivered_messages(landed: DataFrame) -> DataFrame:
     """
     dec = (messages.decoded(landed)
            .select("seq", "payload", "arrived_at", F.col("reason").isNull().alias("valid"))
-           .dropDuplicates(["seq"]))
+           .distinct())
     grouped = (dec.groupBy("payload")
                .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
                     F.min("arrived_at").alias("first_arrival"),

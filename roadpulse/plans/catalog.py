@@ -31,8 +31,12 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_messages(spark, folder)
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.valid_events(_messages(spark, folder))
+KEY_TIME = ("travel_id", "event_type", "event_time")
+
+
+def _events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Valid events with only ``columns`` (all event columns when none)."""
+    return messages.valid_events(_messages(spark, folder), columns or codec.EVENT_COLUMNS)
 
 
 def _busiest_value(df: DataFrame, col: str) -> str | None:
@@ -74,14 +78,14 @@ def encode_events(spark: SparkSession, folder: str) -> DataFrame:
 def event_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Date and time text of each JSON-object record and the instant they name."""
     dec = messages.decoded(_messages(spark, folder))
-    return (dec.where(F.col("is_object") & F.col("date_x").isNotNull() & F.col("time_x").isNotNull())
-            .select("seq", "date_x", "time_x", "event_time")
-            .dropDuplicates(["seq"]))
+    named = F.col("is_object") & F.col("date_x").isNotNull() & F.col("time_x").isNotNull()
+    return (dec.select("seq", "date_x", "time_x", "event_time", named.alias("_named"))
+            .distinct().where(F.col("_named")).drop("_named"))
 
 
 def event_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The (travel, event type) key of every valid event."""
-    return _events(spark, folder).select("seq", "travel_id", "event_type")
+    return _events(spark, folder, "travel_id", "event_type").select("seq", "travel_id", "event_type")
 
 
 def storage_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,54 +95,54 @@ def storage_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events that reached the topic more than a minute after they happened."""
-    return insights.late_arrivals(_events(spark, folder))
+    return insights.late_arrivals(_events(spark, folder, "travel_id", "driver_id", "event_time", "arrived_at"))
 
 
 # Counts ----------------------------------------------------------------------
 
 def interval_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events per travel and type in each 5 s interval."""
-    return counts.interval_counts(_events(spark, folder))
+    return counts.interval_counts(_events(spark, folder, *KEY_TIME))
 
 
 def travel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Events per travel and type since the travel began."""
-    return counts.travel_totals(_events(spark, folder))
+    return counts.travel_totals(_events(spark, folder, "travel_id", "event_type"))
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per travel and type at the end of each interval."""
-    return counts.running_totals(_events(spark, folder))
+    return counts.running_totals(_events(spark, folder, *KEY_TIME))
 
 
 def expiring_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running count that restarts after an idle hour."""
-    return counts.expiring_totals(_events(spark, folder))
+    return counts.expiring_totals(_events(spark, folder, *KEY_TIME))
 
 
 def sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per travel and type over the last minute, every 10 s."""
-    return counts.sliding_counts(_events(spark, folder))
+    return counts.sliding_counts(_events(spark, folder, *KEY_TIME))
 
 
 def total_records(spark: SparkSession, folder: str) -> DataFrame:
     """Expiring totals stamped with their day, ready to store."""
-    return counts.with_record_date(counts.expiring_totals(_events(spark, folder)))
+    return counts.with_record_date(counts.expiring_totals(_events(spark, folder, *KEY_TIME)))
 
 
 def window_records(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding window counts stamped with their day, ready to store."""
-    return counts.with_record_date(counts.sliding_counts(_events(spark, folder)))
+    return counts.with_record_date(counts.sliding_counts(_events(spark, folder, *KEY_TIME)))
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The latest expiring total per travel and type."""
-    return counts.current_totals(counts.expiring_totals(_events(spark, folder)))
+    return counts.current_totals(counts.expiring_totals(_events(spark, folder, *KEY_TIME)))
 
 
 def travel_peak_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest minute per travel and type."""
-    return counts.peak_windows(counts.sliding_counts(_events(spark, folder)))
+    return counts.peak_windows(counts.sliding_counts(_events(spark, folder, *KEY_TIME)))
 
 
 # Keyed tables ------------------------------------------------------------------
@@ -150,13 +154,13 @@ def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Expiring totals stored under (travel, count, day)."""
-    recs = counts.with_record_date(counts.expiring_totals(_events(spark, folder)))
+    recs = counts.with_record_date(counts.expiring_totals(_events(spark, folder, *KEY_TIME)))
     return tables.count_upsert(recs)
 
 
 def window_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding window counts stored under (travel, count, day)."""
-    recs = counts.with_record_date(counts.sliding_counts(_events(spark, folder)))
+    recs = counts.with_record_date(counts.sliding_counts(_events(spark, folder, *KEY_TIME)))
     return tables.count_upsert(recs)
 
 
@@ -255,7 +259,7 @@ def store_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_second_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-table keys hit by more than one event."""
-    return tables.key_collisions(_events(spark, folder))
+    return tables.key_collisions(_events(spark, folder, "driver_id", "travel_id", "date_x", "time_x", "event_type", "arrived_at"))
 
 
 def raw_vs_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,105 +272,105 @@ def raw_vs_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def danger_alerts(spark: SparkSession, folder: str, threshold: int = 5) -> DataFrame:
     """Minutes in which a driver's travel has at least ``threshold`` manoeuvres."""
-    return insights.danger_alerts(_events(spark, folder), threshold)
+    return insights.danger_alerts(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time"), threshold)
 
 
 def danger_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping alert windows merged into one episode each."""
-    return insights.danger_episodes(insights.danger_alerts(_events(spark, folder), 5))
+    return insights.danger_episodes(insights.danger_alerts(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time"), 5))
 
 
 def driver_event_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver, shares of braking, turning and acceleration."""
-    return insights.driver_event_rates(_events(spark, folder))
+    return insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type"))
 
 
 def driver_ranking(spark: SparkSession, folder: str, cut_safe: float = 0.2,
                    cut_unsafe: float = 0.3) -> DataFrame:
     """Drivers ranked by manoeuvre share and banded."""
-    rates = insights.driver_event_rates(_events(spark, folder))
+    rates = insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type"))
     return insights.driver_ranking(rates, cut_safe, cut_unsafe)
 
 
 def weekly_driver_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Driver ranking per calendar week."""
-    return insights.weekly_driver_ranking(_events(spark, folder))
+    return insights.weekly_driver_ranking(_events(spark, folder, "driver_id", "event_type", "event_time"))
 
 
 def last_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest GPS fix of every travel."""
-    return insights.last_positions(_events(spark, folder))
+    return insights.last_positions(_events(spark, folder, "travel_id", "driver_id", "event_time", "lat", "lon", "speed", "event_type"))
 
 
 def travel_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Distance and bearing between consecutive GPS fixes of each travel."""
-    return insights.travel_tracks(_events(spark, folder))
+    return insights.travel_tracks(_events(spark, folder, "travel_id", "event_type", "event_time", "lat", "lon"))
 
 
 def travel_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Total distance per travel along its GPS track."""
-    ev = _events(spark, folder)
+    ev = _events(spark, folder, "travel_id", "event_type", "event_time", "lat", "lon")
     return insights.travel_distance(ev, insights.travel_tracks(ev))
 
 
 def travel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard line per travel."""
-    ev = _events(spark, folder)
-    return insights.travel_summary(ev, insights.travel_distance(ev, insights.travel_tracks(ev)))
+    ev = _events(spark, folder, "travel_id", "driver_id", "event_time", "event_type", "speed", "lat", "lon")
+    return insights.travel_summary(ev, insights.travel_tracks(ev))
 
 
 def driver_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver and day: travels, events, manoeuvres, hard brakings."""
-    return insights.driver_daily_summary(_events(spark, folder))
+    return insights.driver_daily_summary(_events(spark, folder, "driver_id", "travel_id", "event_time", "event_type"))
 
 
 def fleet_daily_event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet-wide events per day and type, with travels and drivers."""
-    return insights.fleet_daily_event_mix(_events(spark, folder))
+    return insights.fleet_daily_event_mix(_events(spark, folder, "event_time", "event_type", "travel_id", "driver_id"))
 
 
 def hotspot_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Manoeuvres per 0.01-degree map cell and type."""
-    return insights.hotspot_grid_counts(_events(spark, folder))
+    return insights.hotspot_grid_counts(_events(spark, folder, "driver_id", "event_type", "lat", "lon"))
 
 
 def idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Pauses of more than an hour inside a travel."""
-    return insights.idle_gaps(_events(spark, folder))
+    return insights.idle_gaps(_events(spark, folder, "travel_id", "event_time"))
 
 
 def travel_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Driving sessions of each travel, split at idle hours."""
-    return insights.travel_sessions(_events(spark, folder))
+    return insights.travel_sessions(_events(spark, folder, "travel_id", "event_time"))
 
 
 def speed_profile_by_travel(spark: SparkSession, folder: str) -> DataFrame:
     """Speed statistics per travel."""
-    return insights.speed_profile_by_travel(_events(spark, folder))
+    return insights.speed_profile_by_travel(_events(spark, folder, "travel_id", "speed"))
 
 
 def speed_histogram_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Speed distribution per event type in 10-unit buckets."""
-    return insights.speed_histogram_by_type(_events(spark, folder))
+    return insights.speed_histogram_by_type(_events(spark, folder, "event_type", "speed"))
 
 
 def current_travels(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Travels still going at ``as_of`` (default: the latest arrival)."""
     as_of = as_of or _latest_arrival(spark, folder)
-    return insights.current_travels(_events(spark, folder), as_of)
+    return insights.current_travels(_events(spark, folder, "travel_id", "driver_id", "event_time"), as_of)
 
 
 def current_window_counts(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Counts of the latest complete minute window at ``as_of``."""
     as_of = as_of or _latest_arrival(spark, folder)
-    return insights.current_window_counts(_events(spark, folder), as_of)
+    return insights.current_window_counts(_events(spark, folder, *KEY_TIME), as_of)
 
 
 def dangerous_now(spark: SparkSession, folder: str, as_of: str | None = None,
                   threshold: int = 5) -> DataFrame:
     """Travels manoeuvring dangerously in the latest complete minute at ``as_of``."""
     as_of = as_of or _latest_arrival(spark, folder)
-    return insights.dangerous_now(_events(spark, folder), as_of, threshold)
+    return insights.dangerous_now(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time"), as_of, threshold)
 
 
 # Feed health ---------------------------------------------------------------------
@@ -400,40 +404,40 @@ def decode_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_travels_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct travels per day."""
-    return approx.distinct_travels_daily(_events(spark, folder))
+    return approx.distinct_travels_daily(_events(spark, folder, "event_time", "travel_id"))
 
 
 def approx_active_drivers_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct drivers per hour."""
-    return approx.active_drivers_hourly(_events(spark, folder))
+    return approx.active_drivers_hourly(_events(spark, folder, "event_time", "driver_id"))
 
 
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate speed percentiles per event type."""
-    return approx.speed_quantiles(_events(spark, folder))
+    return approx.speed_quantiles(_events(spark, folder, "event_type", "speed"))
 
 
 def approx_heavy_travels(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty travels that sent the most events."""
-    return approx.heavy_travels(_events(spark, folder), 20)
+    return approx.heavy_travels(_events(spark, folder, "travel_id"), 20)
 
 
 # Driver profiles -----------------------------------------------------------------
 
 def driver_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers with at least 100 events in three behaviour profiles."""
-    return profiles.driver_clusters(insights.driver_event_rates(_events(spark, folder)))
+    return profiles.driver_clusters(insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type")))
 
 
 def driver_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """A safety rating predicted for every driver from behaviour and manual ratings."""
-    rates = insights.driver_event_rates(_events(spark, folder))
+    rates = insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type"))
     return profiles.predict_ratings(rates, profiles.latest_ratings(src.read_assessments(spark, folder)))
 
 
 def driver_rating_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fit and save the rating model; one row per rating class describes it."""
-    rates = insights.driver_event_rates(_events(spark, folder))
+    rates = insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type"))
     ratings = profiles.latest_ratings(src.read_assessments(spark, folder))
     model = profiles.fit_rating_model(rates, ratings)
     path = model_path or work_dir(spark, "driver-rating-model")
@@ -442,4 +446,4 @@ def driver_rating_model(spark: SparkSession, folder: str, model_path: str | None
 
 def fuzzy_driver_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy degrees of safe, moderate and unsafe driving per driver."""
-    return profiles.fuzzy_scores(insights.driver_event_rates(_events(spark, folder)))
+    return profiles.fuzzy_scores(insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type")))

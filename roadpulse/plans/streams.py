@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import counts, messages, tables
-from roadpulse.session import use_utc, work_dir
+from roadpulse.functions import codec
+from roadpulse.session import materialize, use_utc, work_dir
 from roadpulse.sources import changelog, topic
 from roadpulse.sources import tables as src
 from roadpulse.streaming import jobs
@@ -194,7 +195,10 @@ def history_backfill(spark: SparkSession, folder: str, output_root: str | None =
     use_utc(spark)
     root = output_root or work_dir(spark, "backfill")
     landed = src.read_messages(spark, folder)
-    events = messages.valid_events(landed)
+    # Decode once: the four outputs read the same decoded records.
+    decoded = materialize(messages.decoded(landed)
+                          .select(*codec.EVENT_COLUMNS, "payload", "reason").distinct())
+    events = messages.events_from_decoded(decoded)
     raw_store, totals_store, windows_store = _stores(spark, folder)
     outputs = {
         "raw": tables.merge_raw(raw_store, events),
@@ -202,7 +206,7 @@ def history_backfill(spark: SparkSession, folder: str, output_root: str | None =
             counts.with_record_date(counts.expiring_totals(events)))),
         "windows": tables.merge_counts(windows_store, tables.count_upsert(
             counts.with_record_date(counts.sliding_counts(events)))),
-        "quarantine": messages.rejected_messages(landed),
+        "quarantine": messages.rejects_from_decoded(decoded),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(os.path.join(root, name))

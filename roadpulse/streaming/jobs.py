@@ -224,7 +224,7 @@ def start_raw_ingest(stream: DataFrame, loc: Locations, quarantine: str,
                           .groupBy(*tables.RAW_KEY).agg(last.alias("r"))
                           .select(*tables.RAW_KEY, "r.*"))
             batch_rows.write.mode("overwrite").parquet(os.path.join(loc.output, part))
-            (messages.rejects_from_decoded(df).dropDuplicates(["seq"])
+            (messages.rejects_from_decoded(df).distinct()
              .write.mode("overwrite").parquet(os.path.join(quarantine, part)))
         finally:
             df.unpersist()
