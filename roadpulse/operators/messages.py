@@ -26,7 +26,7 @@ def records(messages: DataFrame) -> DataFrame:
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per landed record: identical landing copies collapse."""
-    return records(messages).distinct()
+    return records(messages).dropDuplicates(["seq"])
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -41,18 +41,20 @@ def valid_events(messages: DataFrame, columns=codec.EVENT_COLUMNS) -> DataFrame:
     seq, driver_id, travel_id, date_x, time_x, event_time, lat, lon, speed,
     event_type, arrived_at).
 
-    Copies of a record are identical, so they collapse in a hash aggregate
-    keyed by the kept columns: it runs map-side before the shuffle and moves
-    only the columns the job needs. Validity travels through the aggregate as
-    a number and is filtered above it; a filter on the decoded columns
-    themselves would be pushed below the decoding and evaluate it twice.
+    Copies of a record collapse in an aggregate on ``seq`` whose other columns
+    are aggregate values, applied map-side before the shuffle; only the
+    columns the job needs are carried. Keeping the decoded columns out of the
+    grouping key matters: a predicate on a grouping key (validity here, or the
+    not-null filters Catalyst infers) would be pushed below the decoding and
+    make every record decode twice. The validity filter therefore sits above
+    the aggregate, where it cannot be pushed down.
     """
     keep = ["seq", *[c for c in columns if c != "seq"]]
     return (decoded(messages)
-            .select(*keep, F.col("reason").isNull().cast("int").alias("_ok"))
-            .groupBy(*keep).agg(F.max("_ok").alias("_ok"))
-            .where(F.col("_ok") == 1)
-            .drop("_ok"))
+            .select(*keep, "reason")
+            .dropDuplicates(["seq"])
+            .where(F.col("reason").isNull())
+            .drop("reason"))
 
 
 def events_from_decoded(decoded_df: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """Records that cannot become events: seq, payload text and the first reason."""
     return (decoded(messages)
             .select("seq", F.col("payload").cast("string").alias("payload"), "reason")
-            .distinct()
+            .dropDuplicates(["seq"])
             .where(F.col("reason").isNotNull()))
 
 
@@ -78,11 +80,11 @@ def message_values(messages: DataFrame) -> DataFrame:
     """Each distinct record's payload as text, key dropped: seq, value."""
     return (records(messages)
             .select("seq", F.col("payload").cast("string").alias("value"))
-            .distinct())
+            .dropDuplicates(["seq"]))
 
 
 def outcomes(messages: DataFrame) -> DataFrame:
     """One row per distinct record: seq, arrived_at and outcome ('ok' or a reason)."""
     return (decoded(messages)
             .select("seq", "arrived_at", F.coalesce("reason", F.lit("ok")).alias("outcome"))
-            .distinct())
+            .dropDuplicates(["seq"]))

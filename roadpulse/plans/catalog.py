@@ -80,7 +80,7 @@ def event_clock(spark: SparkSession, folder: str) -> DataFrame:
     dec = messages.decoded(_messages(spark, folder))
     named = F.col("is_object") & F.col("date_x").isNotNull() & F.col("time_x").isNotNull()
     return (dec.select("seq", "date_x", "time_x", "event_time", named.alias("_named"))
-            .distinct().where(F.col("_named")).drop("_named"))
+            .dropDuplicates(["seq"]).where(F.col("_named")).drop("_named"))
 
 
 def event_keys(spark: SparkSession, folder: str) -> DataFrame:

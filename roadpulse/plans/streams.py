@@ -197,7 +197,8 @@ def history_backfill(spark: SparkSession, folder: str, output_root: str | None =
     landed = src.read_messages(spark, folder)
     # Decode once: the four outputs read the same decoded records.
     decoded = materialize(messages.decoded(landed)
-                          .select(*codec.EVENT_COLUMNS, "payload", "reason").distinct())
+                          .select(*codec.EVENT_COLUMNS, "payload", "reason")
+                          .dropDuplicates(["seq"]))
     events = messages.events_from_decoded(decoded)
     raw_store, totals_store, windows_store = _stores(spark, folder)
     outputs = {
