@@ -85,7 +85,8 @@ def event_clock(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The (travel, event type) key of every valid event."""
-    return _events(spark, folder, "travel_id", "event_type").select("seq", "travel_id", "event_type")
+    ev = _events(spark, folder, "travel_id", "event_type")
+    return ev.select("seq", "travel_id", "event_type")
 
 
 def storage_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,8 @@ def storage_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events that reached the topic more than a minute after they happened."""
-    return insights.late_arrivals(_events(spark, folder, "travel_id", "driver_id", "event_time", "arrived_at"))
+    ev = _events(spark, folder, "travel_id", "driver_id", "event_time", "arrived_at")
+    return insights.late_arrivals(ev)
 
 
 # Counts ----------------------------------------------------------------------
@@ -259,7 +261,9 @@ def store_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_second_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-table keys hit by more than one event."""
-    return tables.key_collisions(_events(spark, folder, "driver_id", "travel_id", "date_x", "time_x", "event_type", "arrived_at"))
+    ev = _events(spark, folder,
+                 "driver_id", "travel_id", "date_x", "time_x", "event_type", "arrived_at")
+    return tables.key_collisions(ev)
 
 
 def raw_vs_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,12 +276,14 @@ def raw_vs_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def danger_alerts(spark: SparkSession, folder: str, threshold: int = 5) -> DataFrame:
     """Minutes in which a driver's travel has at least ``threshold`` manoeuvres."""
-    return insights.danger_alerts(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time"), threshold)
+    ev = _events(spark, folder, "driver_id", "travel_id", "event_type", "event_time")
+    return insights.danger_alerts(ev, threshold)
 
 
 def danger_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping alert windows merged into one episode each."""
-    return insights.danger_episodes(insights.danger_alerts(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time"), 5))
+    ev = _events(spark, folder, "driver_id", "travel_id", "event_type", "event_time")
+    return insights.danger_episodes(insights.danger_alerts(ev, 5))
 
 
 def driver_event_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,17 +300,21 @@ def driver_ranking(spark: SparkSession, folder: str, cut_safe: float = 0.2,
 
 def weekly_driver_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Driver ranking per calendar week."""
-    return insights.weekly_driver_ranking(_events(spark, folder, "driver_id", "event_type", "event_time"))
+    ev = _events(spark, folder, "driver_id", "event_type", "event_time")
+    return insights.weekly_driver_ranking(ev)
 
 
 def last_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest GPS fix of every travel."""
-    return insights.last_positions(_events(spark, folder, "travel_id", "driver_id", "event_time", "lat", "lon", "speed", "event_type"))
+    ev = _events(spark, folder,
+                 "travel_id", "driver_id", "event_time", "lat", "lon", "speed", "event_type")
+    return insights.last_positions(ev)
 
 
 def travel_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Distance and bearing between consecutive GPS fixes of each travel."""
-    return insights.travel_tracks(_events(spark, folder, "travel_id", "event_type", "event_time", "lat", "lon"))
+    ev = _events(spark, folder, "travel_id", "event_type", "event_time", "lat", "lon")
+    return insights.travel_tracks(ev)
 
 
 def travel_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,23 +325,28 @@ def travel_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard line per travel."""
-    ev = _events(spark, folder, "travel_id", "driver_id", "event_time", "event_type", "speed", "lat", "lon")
+    ev = _events(spark, folder,
+                 "travel_id", "driver_id", "event_time", "event_type", "speed", "lat", "lon")
+    ev = ev
     return insights.travel_summary(ev, insights.travel_tracks(ev))
 
 
 def driver_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver and day: travels, events, manoeuvres, hard brakings."""
-    return insights.driver_daily_summary(_events(spark, folder, "driver_id", "travel_id", "event_time", "event_type"))
+    ev = _events(spark, folder, "driver_id", "travel_id", "event_time", "event_type")
+    return insights.driver_daily_summary(ev)
 
 
 def fleet_daily_event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet-wide events per day and type, with travels and drivers."""
-    return insights.fleet_daily_event_mix(_events(spark, folder, "event_time", "event_type", "travel_id", "driver_id"))
+    ev = _events(spark, folder, "event_time", "event_type", "travel_id", "driver_id")
+    return insights.fleet_daily_event_mix(ev)
 
 
 def hotspot_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Manoeuvres per 0.01-degree map cell and type."""
-    return insights.hotspot_grid_counts(_events(spark, folder, "driver_id", "event_type", "lat", "lon"))
+    ev = _events(spark, folder, "driver_id", "event_type", "lat", "lon")
+    return insights.hotspot_grid_counts(ev)
 
 
 def idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +372,8 @@ def speed_histogram_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def current_travels(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Travels still going at ``as_of`` (default: the latest arrival)."""
     as_of = as_of or _latest_arrival(spark, folder)
-    return insights.current_travels(_events(spark, folder, "travel_id", "driver_id", "event_time"), as_of)
+    ev = _events(spark, folder, "travel_id", "driver_id", "event_time")
+    return insights.current_travels(ev, as_of)
 
 
 def current_window_counts(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
@@ -370,7 +386,8 @@ def dangerous_now(spark: SparkSession, folder: str, as_of: str | None = None,
                   threshold: int = 5) -> DataFrame:
     """Travels manoeuvring dangerously in the latest complete minute at ``as_of``."""
     as_of = as_of or _latest_arrival(spark, folder)
-    return insights.dangerous_now(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time"), as_of, threshold)
+    ev = _events(spark, folder, "driver_id", "travel_id", "event_type", "event_time")
+    return insights.dangerous_now(ev, as_of, threshold)
 
 
 # Feed health ---------------------------------------------------------------------
@@ -426,7 +443,8 @@ def approx_heavy_travels(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers with at least 100 events in three behaviour profiles."""
-    return profiles.driver_clusters(insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type")))
+    ev = _events(spark, folder, "driver_id", "event_type")
+    return profiles.driver_clusters(insights.driver_event_rates(ev))
 
 
 def driver_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,4 +464,5 @@ def driver_rating_model(spark: SparkSession, folder: str, model_path: str | None
 
 def fuzzy_driver_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy degrees of safe, moderate and unsafe driving per driver."""
-    return profiles.fuzzy_scores(insights.driver_event_rates(_events(spark, folder, "driver_id", "event_type")))
+    ev = _events(spark, folder, "driver_id", "event_type")
+    return profiles.fuzzy_scores(insights.driver_event_rates(ev))

@@ -16,7 +16,9 @@ of their arrival bypass the watermark (they are still counted, but cannot
 drag the watermark hours into the future and make on-time events of every
 other vehicle look late). Landing copies of a record are removed with
 ``dropDuplicatesWithinWatermark``; the few clock-ahead events use a plain
-de-duplication, whose state is as small as that stream.
+de-duplication, whose state is as small as that stream. The running totals
+keep their own per-key state and use an arrival-time watermark instead (see
+:mod:`roadpulse.streaming.state`).
 """
 
 from __future__ import annotations
@@ -95,6 +97,20 @@ def event_stream(stream: DataFrame, lateness_s: int = LATENESS_S,
     return on_time.unionByName(ahead)
 
 
+def arrival_event_stream(stream: DataFrame) -> DataFrame:
+    """Valid events, each landed record once, with an arrival-time watermark.
+
+    Copies of a record land together, so de-duplicating on arrival time keeps
+    state for a bounded horizon, and no event is dropped for being late by its
+    own clock.
+    """
+    valid = (decoded_stream(stream)
+             .select(*codec.EVENT_COLUMNS, "reason")
+             .where(F.col("reason").isNull()).drop("reason"))
+    return (valid.withWatermark("arrived_at", DEDUP_HORIZON)
+            .dropDuplicatesWithinWatermark(["seq"]))
+
+
 def _start(df: DataFrame, writer, loc: Locations, mode: str, available_now: bool,
            name: str) -> StreamingQuery:
     w = (df.writeStream.outputMode(mode).foreachBatch(writer)
@@ -157,10 +173,10 @@ def start_running_totals(stream: DataFrame, loc: Locations, expire: bool,
                          available_now: bool = False) -> StreamingQuery:
     """Running count per key at every interval end; with ``expire`` the count
     restarts (and the key's state is dropped) after an idle hour."""
-    ev = event_stream(stream)
+    ev = arrival_event_stream(stream)
     interval_ms = schemas.INTERVAL_S * 1000
     rows = ev.select(
-        "travel_id", "event_type", "event_time",
+        "travel_id", "event_type", "arrived_at",
         ((F.floor(F.unix_millis("event_time") / interval_ms) + 1) * interval_ms).alias("end_ms"),
         F.unix_millis("arrived_at").alias("arrival_ms"))
     fn = state.running_count_function(schemas.INTERVAL_S,

@@ -14,14 +14,17 @@ Each trigger adds the new events to their intervals, recomputes the run
 totals from the base forward, and emits every interval whose total may have
 changed, so a slightly late event revises the totals after it. Intervals older
 than the lateness allowance, measured on arrival time, are folded into the
-base: an event that would land there arrived more than ``lateness_s`` after it
-happened, which the stream is allowed to leave out. Arrival time, not event
-time, sets this horizon, so a device whose clock runs ahead cannot freeze
-intervals that on-time events still need.
+base. Arrival time, not event time, sets this horizon, so a device whose
+clock runs ahead cannot freeze intervals that on-time events still need.
 
-With expiry, the state of a key is dropped once the event-time watermark is
-more than the idle timeout (plus the lateness allowance) past its newest
-interval: any event still to come would start a new run anyway.
+An event that belongs before the base arrived more than ``lateness_s`` after
+it happened. Without expiry it is added to the base total (and the newest
+totals are emitted again), so the latest total of a key always counts every
+event. With expiry it is left out, since its run can no longer be known.
+
+With expiry, the state of a key is dropped once the arrival watermark is more
+than the idle timeout (plus the lateness allowance) past its newest interval:
+any event still to come would start a new run anyway.
 """
 
 from __future__ import annotations
@@ -60,22 +63,28 @@ def running_count_function(interval_s: int, idle_timeout_s: int | None, lateness
             recent = dict(zip(ends, cnts))
         else:
             base_end, base_total, recent, max_arrival = _NONE, 0, {}, _NONE
-        new_ends = []
+        new_ends, folded = [], 0
         for pdf in batches:
             if pdf.empty:
                 continue
             max_arrival = max(max_arrival, int(pdf["arrival_ms"].max()))
-            keep = pdf["end_ms"].to_numpy(dtype=np.int64)
-            keep = keep[keep > base_end]
-            uniq, n = np.unique(keep, return_counts=True)
+            ends = pdf["end_ms"].to_numpy(dtype=np.int64)
+            folded += int((ends <= base_end).sum())
+            uniq, n = np.unique(ends[ends > base_end], return_counts=True)
             for e, c in zip(uniq.tolist(), n.tolist()):
                 recent[e] = recent.get(e, 0) + c
                 new_ends.append(e)
-        if not new_ends:
+        if timeout_ms is not None:
+            folded = 0
+        if not new_ends and not folded:
             return
-        first_changed = min(new_ends)
+        base_total += folded
+        first_changed = base_end if folded else min(new_ends)
         prev, total = base_end, base_total
         out_e, out_t, totals = [], [], {}
+        if folded:
+            out_e.append(base_end)
+            out_t.append(base_total)
         for e in sorted(recent):
             c = recent[e]
             restart = prev == _NONE or (timeout_ms is not None and e - prev > timeout_ms)

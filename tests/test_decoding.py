@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-import reference_decoder
+import plain_decoder
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -62,7 +62,7 @@ def _frame(spark, payloads):
 def test_payload_case(spark, label, payload, reason):
     row = codec.decode_payloads(messages.records(_frame(spark, [payload]))).first()
     assert row.reason == reason
-    assert reference_decoder.decode(payload)[0] == reason
+    assert plain_decoder.decode(payload)[0] == reason
 
 
 def test_numbers_keep_their_written_text(spark):
@@ -110,7 +110,7 @@ def test_whole_table_agrees_with_plain_python(spark, folder):
         "seq", "payload", "reason", "driver_id", "travel_id", "lat", "lon", "speed", "event_type"
     ).dropDuplicates(["seq"]).collect()}
     for seq, r in got.items():
-        reason, fields = reference_decoder.decode(r.payload)
+        reason, fields = plain_decoder.decode(r.payload)
         assert reason == r.reason, (seq, r.payload[:120])
         if fields:
             assert (r.driver_id, r.travel_id, r.lat, r.lon, r.speed, r.event_type) == (

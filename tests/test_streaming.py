@@ -77,3 +77,15 @@ def test_processor_equals_backfill(spark, scratch):
     streamed = streams.telemetry_processor(spark, folder, output_root=os.path.join(scratch, "s"))
     batch = streams.history_backfill(spark, folder, output_root=os.path.join(scratch, "b"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_late_event_still_counts_in_running_totals(spark, scratch):
+    rows = message_rows()
+    late = list(rows[0])
+    late[0], late[3] = 50, 50
+    late[4] = rows[-1][4]            # an 12:00:01 fix arriving after 13:00:16
+    rows = rows + [tuple(late)]
+    landed = _land(spark, os.path.join(scratch, "in"), rows, [(0, 3), (3, 5), (5, 7), (7, 8)])
+    got = streams.resume_after_stop(spark, landed, glob="*.parquet", stops=1)
+    expected = counts.travel_totals(_batch_events(spark, rows))
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
