@@ -28,7 +28,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.conf.get("spark.master", "").startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

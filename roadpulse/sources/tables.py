@@ -39,10 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     at scale. The spread is round-robin, so it cannot concentrate copies of
     one record in one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (e.g. remote clients) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
