@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import codec
 from roadpulse.operators import approx, counts, insights, messages, profiles, quality, tables
-from roadpulse.session import use_utc, work_dir
+from roadpulse.session import materialize, use_utc, work_dir
 from roadpulse.sources import tables as src
 
 EXAMPLE_DRIVER = "40417730"
@@ -39,6 +39,17 @@ def _events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return messages.valid_events(_messages(spark, folder), columns or codec.EVENT_COLUMNS)
 
 
+def _shared_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Valid events for a job that reads them in more than one branch.
+
+    Each branch would otherwise decode the topic again (they prune the copy
+    removal differently, so Spark cannot reuse one exchange); writing the slim
+    event table once to the checkpoint folder is far cheaper than a second
+    JSON pass.
+    """
+    return materialize(_events(spark, folder, *columns))
+
+
 def _busiest_value(df: DataFrame, col: str) -> str | None:
     row = tables.busiest(df, col).first()
     return row[0] if row else None
@@ -268,7 +279,7 @@ def same_second_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_vs_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per travel, counted events versus rows the raw table kept."""
-    ev = _events(spark, folder)
+    ev = _shared_events(spark, folder)
     return tables.reconcile_raw_with_counts(ev, tables.raw_upsert(ev))
 
 
@@ -319,15 +330,14 @@ def travel_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Total distance per travel along its GPS track."""
-    ev = _events(spark, folder, "travel_id", "event_type", "event_time", "lat", "lon")
+    ev = _shared_events(spark, folder, "travel_id", "event_type", "event_time", "lat", "lon")
     return insights.travel_distance(ev, insights.travel_tracks(ev))
 
 
 def travel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard line per travel."""
-    ev = _events(spark, folder,
-                 "travel_id", "driver_id", "event_time", "event_type", "speed", "lat", "lon")
-    ev = ev
+    ev = _shared_events(spark, folder, "travel_id", "driver_id", "event_time", "event_type",
+                        "speed", "lat", "lon")
     return insights.travel_summary(ev, insights.travel_tracks(ev))
 
 
