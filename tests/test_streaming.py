@@ -89,3 +89,28 @@ def test_late_event_still_counts_in_running_totals(spark, scratch):
     got = streams.resume_after_stop(spark, landed, glob="*.parquet", stops=1)
     expected = counts.travel_totals(_batch_events(spark, rows))
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_table_jobs_equal_batch_merges(spark):
+    from roadpulse.operators import tables
+    from roadpulse.sources import tables as src
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    events = _batch_from_folder(spark, folder)
+    raw = streams.raw_event_ingest(spark, folder)
+    expected = tables.merge_raw(src.read_raw_store(spark, folder), events)
+    assert _rows(raw, expected.columns) == _rows(expected, expected.columns)
+    key = ["travelid", "totalcount", "recorddate"]
+    totals = streams.travel_totals_job(spark, folder)
+    expected = tables.merge_counts(src.read_totals_store(spark, folder), tables.count_upsert(
+        counts.with_record_date(counts.expiring_totals(events))))
+    cols = key + ["timestamp"]
+    assert _rows(totals, cols) == _rows(expected, cols)
+    windows = streams.travel_windows_job(spark, folder)
+    expected = tables.merge_counts(src.read_windows_store(spark, folder), tables.count_upsert(
+        counts.with_record_date(counts.sliding_counts(events))))
+    assert _rows(windows, cols) == _rows(expected, cols)
+
+
+def _batch_from_folder(spark, folder):
+    from roadpulse.sources import tables as src
+    return messages.valid_events(src.read_messages(spark, folder))
