@@ -50,6 +50,15 @@ def _shared_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame
     return materialize(_events(spark, folder, *columns))
 
 
+def _stored(df: DataFrame, name: str, output: str | None) -> DataFrame:
+    """Write ``df`` as table ``name`` (overwrite, so a rerun leaves the same
+    table) and return the table as read back. Without ``output`` it goes to a
+    new folder under the shared checkpoint folder."""
+    path = output or work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _busiest_value(df: DataFrame, col: str) -> str | None:
     row = tables.busiest(df, col).first()
     return row[0] if row else None
@@ -67,9 +76,10 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
     return _events(spark, folder)
 
 
-def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined records with the first reason they were rejected for."""
-    return messages.rejected_messages(_messages(spark, folder))
+def rejected_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Quarantine: records with the first reason they were rejected for,
+    written to the quarantine table."""
+    return _stored(messages.rejected_messages(_messages(spark, folder)), "quarantine", output)
 
 
 def message_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,21 +170,21 @@ def travel_peak_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # Keyed tables ------------------------------------------------------------------
 
-def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw event table: last write per (driver, travel, date, time)."""
-    return tables.raw_upsert(_events(spark, folder))
+def raw_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The raw event table: last write per (driver, travel, date, time), written."""
+    return _stored(tables.raw_upsert(_events(spark, folder)), "raw_events", output)
 
 
-def totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Expiring totals stored under (travel, count, day)."""
+def totals_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Expiring totals stored under (travel, count, day), written."""
     recs = counts.with_record_date(counts.expiring_totals(_events(spark, folder, *KEY_TIME)))
-    return tables.count_upsert(recs)
+    return _stored(tables.count_upsert(recs), "travel_totals", output)
 
 
-def window_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding window counts stored under (travel, count, day)."""
+def window_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sliding window counts stored under (travel, count, day), written."""
     recs = counts.with_record_date(counts.sliding_counts(_events(spark, folder, *KEY_TIME)))
-    return tables.count_upsert(recs)
+    return _stored(tables.count_upsert(recs), "window_counts", output)
 
 
 def events_by_driver(spark: SparkSession, folder: str, driver: str = EXAMPLE_DRIVER,
@@ -257,11 +267,16 @@ def export_counts_json(spark: SparkSession, folder: str) -> DataFrame:
     return tables.export_counts_json(src.read_totals_store(spark, folder))
 
 
-def legacy_store_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """The old raw-event export typed as events with a real instant."""
+def legacy_store_migration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The old raw-event export typed as events with a real instant, written;
+    rows whose date or time text names no real instant go to a quarantine
+    table beside it."""
     use_utc(spark)
+    root = output or work_dir(spark, "legacy_migration")
     typed = tables.legacy_events(src.read_raw_store(spark, folder))
-    return typed.where(F.col("event_time").isNotNull()).select(*tables.LEGACY_COLUMNS)
+    readable = F.col("event_time").isNotNull()
+    _stored(typed.where(~readable).drop("event_time"), "quarantine", root + "/quarantine")
+    return _stored(typed.where(readable).select(*tables.LEGACY_COLUMNS), "events", root + "/events")
 
 
 def store_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
