@@ -138,28 +138,51 @@ def _stores(spark: SparkSession, folder: str):
             src.read_windows_store(spark, folder))
 
 
+def start_telemetry_processor(spark: SparkSession, topic_folder: str, store_folder: str,
+                              root: str, glob: str | None = None, max_files: int | None = None,
+                              available_now: bool = False):
+    """Start the whole streaming job and return its three queries.
+
+    Settings taken at start: the landed topic (``topic_folder`` and ``glob``),
+    the folder of the existing stores, and ``root``, which holds each
+    output's change log and checkpoint (and the quarantine). Without
+    ``available_now`` the queries trigger every 5 seconds and run until
+    stopped; restarted with the same ``root`` they resume where they stopped.
+    """
+    use_utc(spark)
+    raw_loc, tot_loc, win_loc = (Locations.under(root, n) for n in ("raw", "totals", "windows"))
+    quarantine = os.path.join(root, "quarantine")
+    return [
+        jobs.start_raw_ingest(_stream(spark, topic_folder, glob, max_files), raw_loc, quarantine,
+                              available_now),
+        jobs.start_running_totals(_stream(spark, topic_folder, glob, max_files), tot_loc, True,
+                                  available_now),
+        jobs.start_sliding_counts(_stream(spark, topic_folder, glob, max_files), win_loc,
+                                  available_now),
+    ]
+
+
+def telemetry_tables(spark: SparkSession, store_folder: str, root: str):
+    """The raw, totals and window tables as the processor has kept them so far."""
+    raw_store, totals_store, windows_store = _stores(spark, store_folder)
+    raw_loc, tot_loc, win_loc = (Locations.under(root, n) for n in ("raw", "totals", "windows"))
+    return (jobs.raw_table(spark, raw_loc, raw_store),
+            jobs.count_table(jobs.resolved_counts(spark, tot_loc.output), totals_store),
+            jobs.count_table(jobs.resolved_counts(spark, win_loc.output), windows_store))
+
+
 def telemetry_processor(spark: SparkSession, folder: str, glob: str | None = None,
                         max_files: int | None = None, output_root: str | None = None) -> DataFrame:
-    """The whole streaming job: raw table with quarantine, expiring totals and
-    window counts from one topic, merged into the existing stores.
+    """The whole streaming job over everything landed so far: raw table with
+    quarantine, expiring totals and window counts from one topic, merged into
+    the existing stores.
 
     Returns one row per table: table_name, row_count, count_sum.
     """
     root = output_root or work_dir(spark, "telemetry")
-    raw_loc, tot_loc, win_loc = (Locations.under(root, n) for n in ("raw", "totals", "windows"))
-    quarantine = os.path.join(root, "quarantine")
-    queries = [
-        jobs.start_raw_ingest(_stream(spark, folder, glob, max_files), raw_loc, quarantine, True),
-        jobs.start_running_totals(_stream(spark, folder, glob, max_files), tot_loc, True, True),
-        jobs.start_sliding_counts(_stream(spark, folder, glob, max_files), win_loc, True),
-    ]
-    for q in queries:
+    for q in start_telemetry_processor(spark, folder, folder, root, glob, max_files, True):
         jobs.await_done(q)
-    raw_store, totals_store, windows_store = _stores(spark, folder)
-    raw = jobs.raw_table(spark, raw_loc, raw_store)
-    totals = jobs.count_table(jobs.resolved_counts(spark, tot_loc.output), totals_store)
-    windows = jobs.count_table(jobs.resolved_counts(spark, win_loc.output), windows_store)
-    return tables.table_summary(raw, totals, windows)
+    return tables.table_summary(*telemetry_tables(spark, folder, root))
 
 
 def raw_event_ingest(spark: SparkSession, folder: str, glob: str | None = None,
@@ -228,3 +251,24 @@ def event_publisher(spark: SparkSession, folder: str, output: str | None = None)
                        doc.driverId.alias("driverid"), doc.travelId.alias("travelid"),
                        doc.dateX.alias("datex"), doc.timeX.alias("timex"))
 
+
+
+def main(argv=None) -> None:
+    """Run the streaming job until stopped: ``--topic``, ``--store`` and
+    ``--checkpoint`` folders are taken at start."""
+    import argparse
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--topic", required=True, help="landed topic folder")
+    parser.add_argument("--glob", default="*.parquet", help="file name pattern in the topic folder")
+    parser.add_argument("--store", required=True, help="folder of the existing stored tables")
+    parser.add_argument("--checkpoint", required=True, help="shared folder for logs and checkpoints")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("telemetry-processor").getOrCreate()
+    queries = start_telemetry_processor(spark, args.topic, args.store, args.checkpoint, args.glob)
+    spark.streams.awaitAnyTermination()
+    for q in queries:
+        q.stop()
+
+
+if __name__ == "__main__":
+    main()
