@@ -63,9 +63,22 @@ def merge_raw(store: DataFrame, events: DataFrame) -> DataFrame:
             .select(*RAW_KEY, *[F.col(f"r.{c}").alias(c) for c in RAW_VALUES]))
 
 
-def count_upsert(records: DataFrame) -> DataFrame:
+LOSSLESS_COUNT_KEY = ["travelid", "eventtype", "timestamp"]
+
+
+def count_upsert(records: DataFrame, lossless: bool = False) -> DataFrame:
     """Count table under (travelid, totalcount, recorddate): per key the record
-    with the latest emitted_at gives eventtype and timestamp."""
+    with the latest emitted_at gives eventtype and timestamp.
+
+    With ``lossless`` the key is (travelid, eventtype, timestamp) instead, so
+    no record of another type or an earlier write is overwritten.
+    """
+    if lossless:
+        return records.select(F.col("travel_id").alias("travelid"),
+                              F.col("event_type").alias("eventtype"),
+                              F.col("total_count").alias("totalcount"),
+                              F.col("emitted_at").alias("timestamp"),
+                              F.col("record_date").alias("recorddate"))
     last = F.max_by(F.struct("event_type", "emitted_at"), F.col("emitted_at"))
     return (records.groupBy(F.col("travel_id").alias("travelid"),
                             F.col("total_count").alias("totalcount"),
@@ -75,14 +88,16 @@ def count_upsert(records: DataFrame) -> DataFrame:
                     F.col("r.emitted_at").alias("timestamp"), "recorddate"))
 
 
-def merge_counts(store: DataFrame, upserts: DataFrame) -> DataFrame:
+def merge_counts(store: DataFrame, upserts: DataFrame, lossless: bool = False) -> DataFrame:
     """Stored count table merged with later rows of the same key layout."""
     cols = [f.name for f in schemas.COUNT_TABLE_SCHEMA.fields]
+    key = LOSSLESS_COUNT_KEY if lossless else COUNT_KEY
+    values = [c for c in cols if c not in key]
     new = upserts.select(F.lit(1).alias("_src"), *cols)
     old = store.select(F.lit(0).alias("_src"), *cols)
-    last = F.max_by(F.struct("eventtype", "timestamp"), F.struct("_src", "timestamp"))
-    return (new.unionByName(old).groupBy(*COUNT_KEY).agg(last.alias("r"))
-            .select("travelid", "r.eventtype", "totalcount", "r.timestamp", "recorddate"))
+    last = F.max_by(F.struct(*values), F.struct("_src", "timestamp"))
+    return (new.unionByName(old).groupBy(*key).agg(last.alias("r"))
+            .select(*[F.col(c) if c in key else F.col(f"r.{c}").alias(c) for c in cols]))
 
 
 def table_summary(raw: DataFrame, totals: DataFrame, windows: DataFrame) -> DataFrame:
