@@ -98,7 +98,7 @@ def _rating_text(prediction: Column) -> Column:
     return F.element_at(F.array(*[F.lit(r) for r in RATINGS]), prediction.cast("int") + 1)
 
 
-def rating_pipeline() -> Pipeline:
+def rating_estimator() -> Pipeline:
     """Scaled behaviour shares -> multinomial logistic regression."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
@@ -110,7 +110,7 @@ def rating_pipeline() -> Pipeline:
 def fit_rating_model(rates: DataFrame, ratings: DataFrame) -> PipelineModel:
     """Fit the rating model on every labelled driver."""
     train = rates.join(ratings, "driver_id").withColumn("label", _label(F.col("rating")))
-    return rating_pipeline().fit(train)
+    return rating_estimator().fit(train)
 
 
 def _predict(model: PipelineModel, drivers: DataFrame) -> DataFrame:
@@ -131,12 +131,12 @@ def predict_ratings(rates: DataFrame, ratings: DataFrame, folds: int = 4) -> Dat
     rates = materialize(rates)
     labelled = materialize(rates.join(ratings, "driver_id")
                            .withColumn("label", _label(F.col("rating"))).withColumn("_fold", fold))
-    full = rating_pipeline().fit(labelled)
+    full = rating_estimator().fit(labelled)
     out = _predict(full, rates.join(ratings, "driver_id", "left_anti"))
     for k in range(folds):
         train = labelled.where(F.col("_fold") != k)
         test = labelled.where(F.col("_fold") == k)
-        model = rating_pipeline().fit(train) if train.select("label").distinct().count() > 1 else full
+        model = rating_estimator().fit(train) if train.select("label").distinct().count() > 1 else full
         out = out.unionByName(_predict(model, test))
     return out
 
