@@ -61,19 +61,17 @@ def event_time_text(ts: Column) -> Column:
     return F.date_format(ts, schemas.EVENT_TIME_FORMAT)
 
 
-_WIRE_STRUCT = ", ".join(f"{f} string" for f in schemas.WIRE_FIELDS) + ", _corrupt string"
-_PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
-                  "columnNameOfCorruptRecord": "_corrupt"}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Parse each payload; adds ``text``, ``rec`` (the wire fields as text),
-    ``_keys`` and ``is_object``.
+    """Parse each payload once into a map of field name to field text; adds
+    ``text``, ``rec`` (that map), ``_keys`` and ``is_object``.
 
-    ``is_object`` is true for valid UTF-8 holding one flat JSON object with
-    no repeated field name. A payload with no bracket after its opening brace
-    can only be a flat object, so only the rare other payloads pay for a
-    Variant parse to walk their shape.
+    ``is_object`` is true for valid UTF-8 holding one flat JSON object that
+    names no field twice. A payload with no bracket after its
+    opening brace can only be a flat object, so only the rare other payloads
+    pay for a Variant parse to walk their shape.
     """
     text = F.col("text")
     first_brace = F.instr(text, "{")
@@ -82,15 +80,13 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     shape = F.schema_of_variant(F.try_parse_json(text))
     flat = shape.startswith("OBJECT<") & ~F.substring(shape, 8, 1 << 30).rlike("OBJECT<|ARRAY<")
     keys = F.col("_keys")
-    rec = F.col("rec")
-    well_formed = (F.is_valid_utf8(text) & keys.isNotNull()
+    well_formed = (F.is_valid_utf8(text) & F.col("rec").isNotNull()
                    & (F.size(F.array_distinct(keys)) == F.size(keys))
-                   & rec.isNotNull() & rec["_corrupt"].isNull()
                    & F.when(plain, F.lit(True)).otherwise(F.coalesce(flat, F.lit(False))))
     return (messages
             .withColumn("text", F.col("payload").cast("string"))
-            .withColumn("_keys", F.json_object_keys(F.col("text")))
-            .withColumn("rec", F.from_json(F.col("text"), _WIRE_STRUCT, _PARSE_OPTIONS))
+            .withColumn("rec", F.from_json(F.col("text"), "map<string,string>", _PARSE_OPTIONS))
+            .withColumn("_keys", F.map_keys(F.col("rec")))
             .withColumn("is_object", F.coalesce(well_formed, F.lit(False))))
 
 

@@ -50,6 +50,8 @@ CASES = [
     ("invalid utf-8", GOOD.replace("65440984", "6544").encode()[:20] + b"\xff\xfe" + GOOD.encode()[20:],
      "malformed"),
     ("pretty printed", GOOD.replace(",", ",\n  ").encode(), None),
+    ("field named twice", GOOD.replace('"GPS"}', '"GPS","eventType":"Hard Braking"}').encode(),
+     "malformed"),
 ]
 
 
