@@ -145,20 +145,30 @@ def start_telemetry_processor(spark: SparkSession, topic_folder: str, store_fold
 
     Settings taken at start: the landed topic (``topic_folder`` and ``glob``),
     the folder of the existing stores, and ``root``, which holds each
-    output's change log and checkpoint (and the quarantine). Without
-    ``available_now`` the queries trigger every 5 seconds and run until
-    stopped; restarted with the same ``root`` they resume where they stopped.
+    output's change log and checkpoint, the quarantine and the event table.
+    The first query decodes the topic once: it keeps the raw table and the
+    quarantine and appends the valid events to the event table, which the
+    totals and window queries stream from. Without ``available_now`` the
+    queries trigger every 5 seconds and run until stopped; with it the first
+    runs to the end before the other two start. Restarted with the same
+    ``root`` they resume where they stopped.
     """
     use_utc(spark)
     raw_loc, tot_loc, win_loc = (Locations.under(root, n) for n in ("raw", "totals", "windows"))
     quarantine = os.path.join(root, "quarantine")
+    events_table = os.path.join(root, "events")
+    # Create the (empty) event table first, so its readers can start at once.
+    spark.createDataFrame([], jobs.EVENT_TABLE_SCHEMA).write.mode("append").parquet(events_table)
+    ingest = jobs.start_raw_ingest(_stream(spark, topic_folder, glob, max_files), raw_loc,
+                                   quarantine, available_now, events_table)
+    if available_now:
+        jobs.await_done(ingest)
     return [
-        jobs.start_raw_ingest(_stream(spark, topic_folder, glob, max_files), raw_loc, quarantine,
-                              available_now),
-        jobs.start_running_totals(_stream(spark, topic_folder, glob, max_files), tot_loc, True,
-                                  available_now),
-        jobs.start_sliding_counts(_stream(spark, topic_folder, glob, max_files), win_loc,
-                                  available_now),
+        ingest,
+        jobs.start_running_totals(jobs.event_table_stream(spark, events_table), tot_loc, True,
+                                  available_now, events=True),
+        jobs.start_sliding_counts(jobs.event_table_stream(spark, events_table), win_loc,
+                                  available_now, events=True),
     ]
 
 

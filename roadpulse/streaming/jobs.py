@@ -83,12 +83,17 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     return messages.decoded(stream)
 
 
-def event_stream(stream: DataFrame, lateness_s: int = LATENESS_S,
-                 clock_skew_s: int = CLOCK_SKEW_S) -> DataFrame:
-    """Valid events, each landed record once, with an event-time watermark."""
-    valid = (decoded_stream(stream)
-             .select(*codec.EVENT_COLUMNS, "reason")
-             .where(F.col("reason").isNull()).drop("reason"))
+def valid_stream(stream: DataFrame) -> DataFrame:
+    """Valid events of a message stream (stateless decoding)."""
+    return (decoded_stream(stream)
+            .select(*codec.EVENT_COLUMNS, "reason")
+            .where(F.col("reason").isNull()).drop("reason"))
+
+
+def watermarked_events(valid: DataFrame, lateness_s: int = LATENESS_S,
+                       clock_skew_s: int = CLOCK_SKEW_S) -> DataFrame:
+    """Valid events, each record once, with an event-time watermark that
+    events far ahead of their arrival cannot move."""
     on_clock = F.col("event_time") <= F.col("arrived_at") + F.expr(f"INTERVAL {clock_skew_s} SECONDS")
     on_time = (valid.where(on_clock)
                .withWatermark("event_time", f"{lateness_s + clock_skew_s} seconds")
@@ -97,20 +102,30 @@ def event_stream(stream: DataFrame, lateness_s: int = LATENESS_S,
     return on_time.unionByName(ahead)
 
 
-def arrival_event_stream(stream: DataFrame) -> DataFrame:
-    """Valid events, each landed record once, with an arrival-time watermark.
+def arrival_deduplicated(valid: DataFrame) -> DataFrame:
+    """Valid events, each record once, with an arrival-time watermark.
 
     Copies of a record land together, so de-duplicating on arrival time keeps
     state for a bounded horizon, and no event is dropped for being late by its
     own clock.
     """
-    valid = (decoded_stream(stream)
-             .select(*codec.EVENT_COLUMNS, "reason")
-             .where(F.col("reason").isNull()).drop("reason"))
     return (valid.withWatermark("arrived_at", DEDUP_HORIZON)
             .dropDuplicatesWithinWatermark(["seq"]))
 
 
+def event_stream(stream: DataFrame, lateness_s: int = LATENESS_S,
+                 clock_skew_s: int = CLOCK_SKEW_S) -> DataFrame:
+    """Valid events of a message stream, each landed record once, with an
+    event-time watermark."""
+    return watermarked_events(valid_stream(stream), lateness_s, clock_skew_s)
+
+
+def arrival_event_stream(stream: DataFrame) -> DataFrame:
+    """Valid events of a message stream, each landed record once, with an
+    arrival-time watermark."""
+    return arrival_deduplicated(valid_stream(stream))
+
+
 def _start(df: DataFrame, writer, loc: Locations, mode: str, available_now: bool,
            name: str) -> StreamingQuery:
     w = (df.writeStream.outputMode(mode).foreachBatch(writer)
@@ -156,11 +171,12 @@ def start_interval_counts(stream: DataFrame, loc: Locations,
                   "interval_counts")
 
 
-def start_sliding_counts(stream: DataFrame, loc: Locations,
-                         available_now: bool = False) -> StreamingQuery:
+def start_sliding_counts(stream: DataFrame, loc: Locations, available_now: bool = False,
+                         events: bool = False) -> StreamingQuery:
     """Events per key over 60 s windows every 10 s; window state is evicted
-    behind the watermark."""
-    ev = event_stream(stream)
+    behind the watermark. ``events`` marks a stream of valid events (the
+    event table) rather than messages."""
+    ev = watermarked_events(stream) if events else event_stream(stream)
     w = F.window("event_time", f"{schemas.WINDOW_S} seconds", f"{schemas.SLIDE_S} seconds")
     agg = (ev.groupBy("travel_id", "event_type", w.alias("w")).count()
            .select("travel_id", "event_type", F.col("w.end").alias("emitted_at"),
@@ -170,10 +186,11 @@ def start_sliding_counts(stream: DataFrame, loc: Locations,
 
 
 def start_running_totals(stream: DataFrame, loc: Locations, expire: bool,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False, events: bool = False) -> StreamingQuery:
     """Running count per key at every interval end; with ``expire`` the count
-    restarts (and the key's state is dropped) after an idle hour."""
-    ev = arrival_event_stream(stream)
+    restarts (and the key's state is dropped) after an idle hour. ``events``
+    marks a stream of valid events (the event table) rather than messages."""
+    ev = arrival_deduplicated(stream) if events else arrival_event_stream(stream)
     interval_ms = schemas.INTERVAL_S * 1000
     rows = ev.select(
         "travel_id", "event_type", "arrived_at",
@@ -220,11 +237,14 @@ def start_last_positions(stream: DataFrame, loc: Locations,
 # Tables -----------------------------------------------------------------------------
 
 def start_raw_ingest(stream: DataFrame, loc: Locations, quarantine: str,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False, events_table: str | None = None) -> StreamingQuery:
     """Raw event table and quarantine from one decode per micro-batch.
 
     Each batch keeps, per raw key, its last event in arrival order; rejects go
-    to the quarantine log with their reason.
+    to the quarantine log with their reason. With ``events_table`` the batch's
+    valid events are also appended there, so later stages read typed events
+    instead of parsing the JSON again; a replayed batch may append a record
+    twice, which those stages remove by ``seq``.
     """
     dec = decoded_stream(stream).select(*codec.EVENT_COLUMNS, "payload", "reason")
 
@@ -242,12 +262,27 @@ def start_raw_ingest(stream: DataFrame, loc: Locations, quarantine: str,
             batch_rows.write.mode("overwrite").parquet(os.path.join(loc.output, part))
             (messages.rejects_from_decoded(df).distinct()
              .write.mode("overwrite").parquet(os.path.join(quarantine, part)))
+            if events_table:
+                events.write.mode("append").parquet(events_table)
         finally:
             df.unpersist()
 
     return _start(dec, write, loc, "append", available_now, "raw_events")
 
 
+EVENT_TABLE_SCHEMA = _schema(("seq", LongType()), ("driver_id", StringType()),
+                             ("travel_id", StringType()), ("date_x", StringType()),
+                             ("time_x", StringType()), ("event_time", TimestampType()),
+                             ("lat", StringType()), ("lon", StringType()),
+                             ("speed", DoubleType()), ("event_type", StringType()),
+                             ("arrived_at", TimestampType()))
+
+
+def event_table_stream(spark, path: str) -> DataFrame:
+    """Stream the event table written by :func:`start_raw_ingest`."""
+    return spark.readStream.schema(EVENT_TABLE_SCHEMA).parquet(path)
+
+
 def raw_table(spark, loc: Locations, store: DataFrame) -> DataFrame:
     """The raw table after a run: the store merged with every logged batch."""
     log = changelog.read_log(spark, loc.output, RAW_LOG_SCHEMA)
