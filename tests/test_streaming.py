@@ -114,3 +114,21 @@ def test_table_jobs_equal_batch_merges(spark):
 def _batch_from_folder(spark, folder):
     from roadpulse.sources import tables as src
     return messages.valid_events(src.read_messages(spark, folder))
+
+
+def test_continuous_processor_equals_backfill(spark, scratch):
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    root = os.path.join(scratch, "live")
+    queries = streams.start_telemetry_processor(spark, folder, folder, root,
+                                                "vehicle_messages.parquet")
+    try:
+        for _ in range(2):
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    from roadpulse.operators import tables
+    live = tables.table_summary(*streams.telemetry_tables(spark, folder, root))
+    batch = streams.history_backfill(spark, folder, output_root=os.path.join(scratch, "b"))
+    assert sorted(live.collect()) == sorted(batch.collect())
