@@ -99,3 +99,17 @@ def test_held_out_rating_predictions(spark):
     assert joined
     assert sum(r.predicted_rating == r.rating for r in joined) / len(joined) >= 0.6
     assert pred.count() == rates.count()
+
+
+def test_kept_rating_model_reloads_and_predicts(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    from roadpulse.plans import catalog
+    summary = catalog.driver_rating_model(spark, data_dir("sf0.01"),
+                                          model_path=scratch + "/model").collect()
+    assert {r.rating for r in summary} <= set(profiles.RATINGS)
+    model = PipelineModel.load(summary[0].model_path)
+    rates = insights.driver_event_rates(_events(spark))
+    scored = model.transform(rates).select("prediction").collect()
+    assert len(scored) == rates.count()
+    assert {int(r.prediction) for r in scored} <= {0, 1, 2}
