@@ -44,6 +44,7 @@ CLOCK_SKEW_S = 60
 DEDUP_HORIZON = "1 hour"
 TRIGGER = "5 seconds"
 
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
 
@@ -84,10 +85,18 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
 
 
 def valid_stream(stream: DataFrame) -> DataFrame:
-    """Valid events of a message stream (stateless decoding)."""
+    """Valid events of a message stream (stateless decoding).
+
+    Catalyst would push the validity filter below the decoding projection and
+    evaluate the decoding twice per record. The projection therefore also
+    carries the task id, a non-deterministic value that the filter reads:
+    filters are never pushed through such a projection, so each record is
+    decoded once.
+    """
     return (decoded_stream(stream)
-            .select(*codec.EVENT_COLUMNS, "reason")
-            .where(F.col("reason").isNull()).drop("reason"))
+            .select(*codec.EVENT_COLUMNS, "reason", F.spark_partition_id().alias("_task"))
+            .where(F.col("reason").isNull() & (F.col("_task") >= 0))
+            .drop("reason", "_task"))
 
 
 def watermarked_events(valid: DataFrame, lateness_s: int = LATENESS_S,
@@ -224,8 +233,7 @@ def start_last_positions(stream: DataFrame, loc: Locations,
                          available_now: bool = False) -> StreamingQuery:
     """Latest GPS fix per travel; a late fix wins only if newer by event time,
     then seq. Copies of a record are harmless here, so no de-duplication."""
-    valid = (decoded_stream(stream).select(*codec.EVENT_COLUMNS, "reason")
-             .where(F.col("reason").isNull() & (F.col("event_type") == schemas.GPS)))
+    valid = valid_stream(stream).where(F.col("event_type") == schemas.GPS)
     fix = F.struct("event_time", "seq", "driver_id", "lat", "lon", "speed")
     agg = (valid.groupBy("travel_id").agg(F.max(fix).alias("p"))
            .select("travel_id", "p.driver_id", "p.seq", "p.event_time", "p.lat", "p.lon",
