@@ -402,6 +402,43 @@ SELECT * FROM (
 """
 
 
+# Date and time text of every record holding a flat JSON object, and their instant.
+EVENT_CLOCK = _with("""
+SELECT seq, date_x, time_x, event_time FROM decoded_records
+WHERE is_object AND date_x IS NOT NULL AND time_x IS NOT NULL
+""")
+
+# The "as of" instant of the live views: the latest arrival on the topic.
+_AS_OF = "(SELECT max(arrived_at) FROM vehicle_messages)"
+_BOUNDARY = f"to_timestamp((epoch({_AS_OF})::DOUBLE // 10)::BIGINT * 10)"
+
+# Travels whose latest event up to the instant is at most an hour old.
+CURRENT_TRAVELS = _with(f"""
+SELECT travel_id, arg_max(driver_id, (event_time, seq)) AS driver_id,
+       max(event_time) AS last_event_time, count(*)::BIGINT AS events
+FROM valid_events WHERE event_time <= {_AS_OF}
+GROUP BY travel_id
+HAVING epoch({_AS_OF}) - epoch(max(event_time)) <= 3600
+""")
+
+# Counts of the latest complete minute window at the instant.
+CURRENT_WINDOW_COUNTS = _with(f"""
+SELECT travel_id, event_type, {_BOUNDARY} AS window_end, count(*)::BIGINT AS total_count
+FROM valid_events
+WHERE event_time >= {_BOUNDARY} - INTERVAL 60 SECOND AND event_time < {_BOUNDARY}
+GROUP BY ALL
+""")
+
+# Travels with at least five manoeuvres in that window.
+DANGEROUS_NOW = _with(f"""
+SELECT driver_id, travel_id, {_BOUNDARY} AS window_end, count(*)::BIGINT AS manoeuvres
+FROM valid_events
+WHERE event_time >= {_BOUNDARY} - INTERVAL 60 SECOND AND event_time < {_BOUNDARY}
+  AND event_type IN {MANOEUVRE_LIST}
+GROUP BY ALL HAVING count(*) >= 5
+""")
+
+
 REFERENCE_SQL = {
     "decode_events": _with("SELECT * FROM valid_events"),
     "interval_counts": INTERVAL_COUNTS,
@@ -444,4 +481,8 @@ REFERENCE_SQL = {
     "event_order": EVENT_ORDER,
     "count_order": COUNT_ORDER,
     "legacy_store_migration": LEGACY_STORE_MIGRATION,
+    "event_clock": EVENT_CLOCK,
+    "current_travels": CURRENT_TRAVELS,
+    "current_window_counts": CURRENT_WINDOW_COUNTS,
+    "dangerous_now": DANGEROUS_NOW,
 }
