@@ -439,6 +439,24 @@ GROUP BY ALL HAVING count(*) >= 5
 """)
 
 
+# Manoeuvres with a usable position per 0.01-degree cell and type.
+HOTSPOT_GRID_COUNTS = _with(f"""
+, located AS (
+  SELECT driver_id, event_type,
+         CAST(lat AS DECIMAL(38, 20)) AS la, CAST(lon AS DECIMAL(38, 20)) AS lo
+  FROM valid_events
+  WHERE event_type IN {MANOEUVRE_LIST}
+    AND regexp_full_match(lat, '-?[0-9]+(\\.[0-9]+)?')
+    AND regexp_full_match(lon, '-?[0-9]+(\\.[0-9]+)?')
+)
+SELECT floor(la * 100)::BIGINT AS cell_lat, floor(lo * 100)::BIGINT AS cell_lon, event_type,
+       count(*)::BIGINT AS events, count(DISTINCT driver_id)::BIGINT AS drivers
+FROM located
+WHERE la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180 AND NOT (la = 0 AND lo = 0)
+GROUP BY ALL
+""")
+
+
 REFERENCE_SQL = {
     "decode_events": _with("SELECT * FROM valid_events"),
     "interval_counts": INTERVAL_COUNTS,
@@ -485,4 +503,5 @@ REFERENCE_SQL = {
     "current_travels": CURRENT_TRAVELS,
     "current_window_counts": CURRENT_WINDOW_COUNTS,
     "dangerous_now": DANGEROUS_NOW,
+    "hotspot_grid_counts": HOTSPOT_GRID_COUNTS,
 }
