@@ -457,6 +457,46 @@ GROUP BY ALL
 """)
 
 
+# Driver ranking per calendar week (weeks start on Monday).
+WEEKLY_DRIVER_RANKING = _with(f"""
+, weekly AS (
+  SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, driver_id,
+         count(*)::BIGINT AS events,
+         count(*) FILTER (WHERE event_type IN {MANOEUVRE_LIST}) / count(*) AS manoeuvre_share
+  FROM valid_events GROUP BY ALL
+)
+SELECT week_start, driver_id, events, manoeuvre_share,
+       (rank() OVER (PARTITION BY week_start ORDER BY manoeuvre_share))::BIGINT AS rank,
+       CASE WHEN manoeuvre_share < 0.2 THEN 'safe' WHEN manoeuvre_share >= 0.3 THEN 'unsafe'
+            ELSE 'moderate' END AS category
+FROM weekly
+""")
+
+# Speed statistics per travel.
+SPEED_PROFILE_BY_TRAVEL = _with("""
+SELECT travel_id, count(*)::BIGINT AS events, min(speed) AS min_speed, max(speed) AS max_speed,
+       avg(speed) AS avg_speed, stddev_samp(speed) AS std_speed
+FROM valid_events GROUP BY travel_id
+""")
+
+# Keys the old store and the new raw table both hold.
+STORE_OVERLAP_AUDIT = "SELECT s.driverid, s.travelid, s.datex, s.timex, " \
+    "(s.lat IS NOT DISTINCT FROM t.lat AND s.lon IS NOT DISTINCT FROM t.lon " \
+    "AND s.speed IS NOT DISTINCT FROM t.speed AND s.eventtype IS NOT DISTINCT FROM t.eventtype) " \
+    "AS same, s.eventtype AS store_eventtype, t.eventtype AS topic_eventtype " \
+    "FROM travel_store s JOIN (" + RAW_UPSERT + ") t USING (driverid, travelid, datex, timex)"
+
+# Counted events versus stored raw rows per travel.
+RAW_VS_TOTALS_RECONCILIATION = "SELECT coalesce(c.travel_id, r.travelid) AS travel_id, " \
+    "coalesce(c.n, 0)::BIGINT AS counted, coalesce(r.n, 0)::BIGINT AS stored, " \
+    "(coalesce(c.n, 0) - coalesce(r.n, 0))::BIGINT AS collapsed FROM (" \
+    + TRAVEL_TOTALS.replace("SELECT travel_id, event_type, count(*)::BIGINT AS total_count "
+                            "FROM valid_events GROUP BY ALL",
+                            "SELECT travel_id, count(*) AS n FROM valid_events GROUP BY ALL") \
+    + ") c FULL JOIN (SELECT travelid, count(*) AS n FROM (" + RAW_UPSERT + ") GROUP BY travelid) r " \
+    "ON c.travel_id = r.travelid"
+
+
 REFERENCE_SQL = {
     "decode_events": _with("SELECT * FROM valid_events"),
     "interval_counts": INTERVAL_COUNTS,
@@ -504,4 +544,8 @@ REFERENCE_SQL = {
     "current_window_counts": CURRENT_WINDOW_COUNTS,
     "dangerous_now": DANGEROUS_NOW,
     "hotspot_grid_counts": HOTSPOT_GRID_COUNTS,
+    "weekly_driver_ranking": WEEKLY_DRIVER_RANKING,
+    "speed_profile_by_travel": SPEED_PROFILE_BY_TRAVEL,
+    "store_overlap_audit": STORE_OVERLAP_AUDIT,
+    "raw_vs_totals_reconciliation": RAW_VS_TOTALS_RECONCILIATION,
 }
