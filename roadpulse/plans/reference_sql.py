@@ -497,6 +497,26 @@ RAW_VS_TOTALS_RECONCILIATION = "SELECT coalesce(c.travel_id, r.travelid) AS trav
     "ON c.travel_id = r.travelid"
 
 
+# The stored raw table merged with the topic's events (the topic's later writes win).
+RAW_EVENT_INGEST = _with("""
+, writes AS (
+  SELECT driverid, travelid, datex, timex, lat, lon, speed, eventtype,
+         0 AS src, NULL::TIMESTAMPTZ AS arrived_at, NULL::BIGINT AS seq
+  FROM travel_store
+  UNION ALL
+  SELECT driver_id, travel_id, date_x, time_x, lat, lon, speed, event_type, 1, arrived_at, seq
+  FROM valid_events
+)
+SELECT driverid, travelid, datex, timex,
+       arg_max(lat, (src, coalesce(arrived_at, '1970-01-01'::TIMESTAMPTZ), coalesce(seq, 0))) AS lat,
+       arg_max(lon, (src, coalesce(arrived_at, '1970-01-01'::TIMESTAMPTZ), coalesce(seq, 0))) AS lon,
+       arg_max(speed, (src, coalesce(arrived_at, '1970-01-01'::TIMESTAMPTZ), coalesce(seq, 0))) AS speed,
+       arg_max(eventtype, (src, coalesce(arrived_at, '1970-01-01'::TIMESTAMPTZ), coalesce(seq, 0)))
+         AS eventtype
+FROM writes GROUP BY ALL
+""")
+
+
 REFERENCE_SQL = {
     "decode_events": _with("SELECT * FROM valid_events"),
     "interval_counts": INTERVAL_COUNTS,
@@ -548,4 +568,5 @@ REFERENCE_SQL = {
     "speed_profile_by_travel": SPEED_PROFILE_BY_TRAVEL,
     "store_overlap_audit": STORE_OVERLAP_AUDIT,
     "raw_vs_totals_reconciliation": RAW_VS_TOTALS_RECONCILIATION,
+    "raw_event_ingest": RAW_EVENT_INGEST,
 }

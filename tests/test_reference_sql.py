@@ -6,7 +6,7 @@ import pytest
 from compare import duckdb_rows, spark_rows
 from conftest import data_dir
 
-from roadpulse.plans import catalog
+from roadpulse.plans import catalog, streams
 from roadpulse.plans.reference_sql import REFERENCE_SQL
 
 
@@ -14,5 +14,6 @@ from roadpulse.plans.reference_sql import REFERENCE_SQL
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_equals_reference(spark, name, folder):
     path = data_dir(folder)
-    df = getattr(catalog, name)(spark, path)
+    job = getattr(catalog, name, None) or getattr(streams, name)
+    df = job(spark, path)
     assert spark_rows(df) == duckdb_rows(path, REFERENCE_SQL[name], df.columns)
