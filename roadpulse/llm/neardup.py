@@ -97,17 +97,17 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
 def _groups(signed: DataFrame, percent: int) -> DataFrame:
     """``digest`` and ``first`` (smallest row id) of each distinct set, and the ``group`` it belongs to."""
     firsts = keep(signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "distinct-sets")
-    apart = signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-
-    keyed = apart.select("id", F.explode("keys").alias("key"))
+    # The joins below have a large side at any size, so they always sort and merge instead of changing with the input.
+    ids = firsts.select(F.col("first").alias("id")).hint("merge")
+    keyed = signed.select("id", "keys").join(ids, "id", "left_semi").select("id", F.explode("keys").alias("key"))
     met = keep(keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b"),
                "shared-keys")
-    family = keep(components(keyed.join(met, "key").select(F.col("id").alias("a"), "b")), "families")
+    family = keep(components(keyed.join(met.hint("merge"), "key").select(F.col("id").alias("a"), "b")), "families")
 
     blocks = F.ceil(F.col("size") / BLOCK)
     sized = family.join(family.groupBy("component").agg(F.count("*").alias("size")), "component").select(
         F.col("node").alias("id"), "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))
-    paired = (apart.select("id", "text").join(sized, "id")
+    paired = (signed.select("id", "text").join(sized.hint("merge"), "id")
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "text"))
     links = paired.groupBy("component", "i", "j").applyInArrow(lambda t: _links(t, percent), "a bigint, b bigint")
