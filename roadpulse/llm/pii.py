@@ -32,7 +32,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE = re.compile(r"[0-9](?:[ ()./-]{0,2}[0-9]){6,}|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+")
 SPANS = "array<struct<kind:int,start:int,stop:int>>"
 #: Log potentials of equal labels: distant mentions of the same thing, and direct neighbours.
-SKIP, CHAIN = 4.0, 0.2
+SKIP, CHAIN = 5.0, 0.1
 ROUNDS = 12
 
 
@@ -129,17 +129,23 @@ def infer(labels: list[int], votes: np.ndarray, keys: list[str]) -> np.ndarray:
     return own / own.sum(axis=1, keepdims=True)
 
 
-def _votes(nodes: DataFrame, prior: float) -> dict[str, list[float]]:
-    """Log share of each label among all nodes of a form; a few dozen forms, whatever the input."""
+def _votes(nodes: DataFrame, unsure: float = 0.7, prior: float = 1.0) -> dict[str, list[float]]:
+    """Log chance of no label and of each kind by form.
+
+    The kinds share what ``unsure`` leaves, as they share the patterned spans
+    of the form, so a form alone never makes a mention personal. There are a
+    few dozen forms, whatever the input.
+    """
     counts = nodes.select(F.explode(F.arrays_zip("nodes.kind", "forms")).alias("n")).groupBy("n.forms", "n.kind").count()
     table: dict[str, list[float]] = {}
     for form, kind, n in counts.collect():
-        table.setdefault(form, [prior] * (len(KINDS) + 1))[kind + 1] += n
-    return {form: [float(np.log(x / sum(row))) for x in row] for form, row in table.items()}
+        own = table.setdefault(form, [prior] * len(KINDS))
+        if kind >= 0:
+            own[kind] += n
+    return {form: np.log([unsure, *((1 - unsure) * np.array(own) / sum(own))]).tolist() for form, own in table.items()}
 
 
-def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, sure: float = 0.9,
-         prior: float = 1.0) -> DataFrame:
+def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, sure: float = 0.9) -> DataFrame:
     """Personal data in every whole text, one row for each input row.
 
     ``found`` are the patterned spans, ``spans`` those and what the field adds
@@ -163,7 +169,7 @@ def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, su
 
     scanned = keep(body.mapInArrow(scan, with_fields(
         body, ["row"], f"found {SPANS}, nodes {SPANS}, forms array<string>, keys array<string>")), "mentions")
-    votes = _votes(scanned, prior)
+    votes = _votes(scanned)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

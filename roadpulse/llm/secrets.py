@@ -79,25 +79,25 @@ def labelled_runs(scanned: DataFrame) -> DataFrame:
             .unionByName(scanned.select(F.explode("runs").alias("s")).select("s.run", F.lit(False).alias("random"))))
 
 
-def train(samples: DataFrame, prior: float = 0.5) -> list[float]:
-    """Log-likelihood ratio of each pair of characters, random over ordinary, row by row.
+def train(samples: DataFrame, weight: float = 10.0) -> list[float]:
+    """Log-likelihood ratio of each character after each other, random over ordinary, row by row.
 
     ``samples`` has ``run`` and ``random``. Spark counts the pairs of all
     samples; the driver gets the counts alone, at most two for each pair of the
-    alphabet. ``prior`` is added to every count, so unseen pairs and empty
-    samples lean to neither side.
+    alphabet. Pairs seen rarely lean on how frequent their second character is,
+    as if ``weight`` more had been seen, so empty samples lean to neither side.
     """
-    clean = samples.select("random", F.regexp_extract("run", r"[A-Za-z0-9+/_=-]+", 0).alias("run"))
-    pairs = clean.select("random", "run", F.explode(F.when(F.length("run") > 1, F.sequence(
-        F.lit(1), F.length("run") - 1))).alias("i")).select("random", F.substring("run", F.col("i"), F.lit(2)).alias("pair"))
-    counts = {(r["random"], r["pair"]): r["n"] for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
-    table = []
-    for a in ALPHABET:
-        of = {label: [counts.get((label, a + b), 0) + prior for b in ALPHABET] for label in (True, False)}
-        total = {label: sum(of[label]) for label in of}
-        table += [math.log(x / total[True]) - math.log(y / total[False])
-                  for x, y in zip(of[True], of[False], strict=True)]
-    return table
+    own = samples.select("random", F.regexp_extract("run", r"[A-Za-z0-9+/_=-]+", 0).alias("run")).where(F.length("run") > 1)
+    pairs = own.select("random", "run", F.explode(F.sequence(F.lit(1), F.length("run") - 1)).alias("i")).groupBy(
+        "random", F.substring("run", F.col("i"), F.lit(2)).alias("pair")).agg(F.count("*").alias("n"))
+    counts = {(r["random"], r["pair"]): r["n"] for r in pairs.collect()}
+
+    def chances(label: bool) -> list[float]:
+        seen = [[counts.get((label, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        each = [1 + sum(column) for column in zip(*seen, strict=True)]
+        return [(n + weight * each[k] / sum(each)) / (sum(row) + weight) for row in seen for k, n in enumerate(row)]
+
+    return [math.log(x / y) for x, y in zip(chances(True), chances(False), strict=True)]
 
 
 def score(run: Column, model: list[float]) -> Column:

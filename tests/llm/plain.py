@@ -45,3 +45,45 @@ def licenses(text):
     starts = [i for i, _ in found]
     return (len(words), len(found), min(starts, default=None), max(starts, default=None),
             ",".join(sorted({x for _, x in found})))
+
+
+def shingles(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text or ""))
+    width = min(5, len(words))
+    return frozenset(tuple(words[i:i + width]) for i in range(len(words) - width + 1)) if words else frozenset()
+
+
+def groups(texts):
+    """Of each text: set size and the smallest place reachable over pairs that overlap by 85 percent."""
+    sets = [shingles(t) for t in texts]
+    root = list(range(len(sets)))
+
+    def top(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                x, y = top(i), top(j)
+                root[max(x, y)] = min(x, y)
+    return [(len(s), top(k)) for k, s in enumerate(sets)]
+
+
+def personal(text):
+    """Counts by kind, and all spans as text, by the plain patterns."""
+    text = text or ""
+
+    def luhn(d):
+        own = [int(x) for x in d[::-1]]
+        return sum(x if k % 2 == 0 else x * 2 - 9 * (x > 4) for k, x in enumerate(own)) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+              if all(int(x) <= 255 for x in m[0].split("."))]
+    found += [("card", m) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
+    found += [("phone", m) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+    spans = ",".join(f"{k}:{m.start()}:{m.end()}" for k, m in found)
+    return tuple(sum(k == x for k, _ in found) for x in ("email", "ip", "card", "phone")), spans
