@@ -31,6 +31,10 @@ KEY_FIELDS = ("driverId", "travelId", "dateX", "timeX", "eventType")
 
 # A JSON number literal, as the JSON grammar writes it.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Speed text that names a number.
+_SPEED_RE = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+# A flat object at the start of a payload, without what follows it.
+_FIRST_OBJECT = r'^\s*+\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}'
 _DATE_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 EVENT_CLOCK_PATTERN = f"{schemas.EVENT_DATE_FORMAT} {schemas.EVENT_TIME_FORMAT}"
@@ -61,15 +65,15 @@ def event_time_text(ts: Column) -> Column:
     return F.date_format(ts, schemas.EVENT_TIME_FORMAT)
 
 
-_PARSE_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Parse each payload once into a map of field name to field text; adds
-    ``text``, ``rec`` (that map), ``_keys`` and ``is_object``.
+    ``text``, ``rec`` (that map), ``_keys``, ``is_object`` and ``is_flat``.
 
-    ``is_object`` is true for valid UTF-8 holding one flat JSON object that
-    names no field twice. A payload with no bracket after its
+    ``is_object`` is true for valid UTF-8 that begins with a JSON object, and
+    ``is_flat`` if that also holds no nested value and names no field twice. A payload with no bracket after its
     opening brace can only be a flat object, so only the rare other payloads
     pay for a Variant parse to walk their shape.
     """
@@ -80,20 +84,21 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     shape = F.schema_of_variant(F.try_parse_json(text))
     flat = shape.startswith("OBJECT<") & ~F.substring(shape, 8, 1 << 30).rlike("OBJECT<|ARRAY<")
     keys = F.col("_keys")
-    well_formed = (F.is_valid_utf8(text) & F.col("rec").isNotNull()
-                   & (F.size(F.array_distinct(keys)) == F.size(keys))
+    an_object = F.is_valid_utf8(text) & F.col("rec").isNotNull() & text.rlike(r"^\s*\{")
+    well_formed = (an_object & (F.size(F.array_distinct(keys)) == F.size(keys))
                    & F.when(plain, F.lit(True)).otherwise(F.coalesce(flat, F.lit(False))))
     return (messages
             .withColumn("text", F.col("payload").cast("string"))
             .withColumn("rec", F.from_json(F.col("text"), "map<string,string>", _PARSE_OPTIONS))
             .withColumn("_keys", F.map_keys(F.col("rec")))
-            .withColumn("is_object", F.coalesce(well_formed, F.lit(False))))
+            .withColumn("is_object", F.coalesce(an_object, F.lit(False)))
+            .withColumn("is_flat", F.coalesce(well_formed, F.lit(False))))
 
 
 def _field_text(field: str) -> Column:
     """Exact text of a field: strings as parsed, numbers as written."""
     as_string = F.col("rec")[field]
-    literal = F.regexp_extract(F.col("text"), rf'"{field}"\s*:\s*({_NUMBER})', 1)
+    literal = F.regexp_extract(F.col("first_object"), rf'"{field}"\s*:\s*({_NUMBER})', 1)
     return F.when(F.col("has_number") & (literal != ""), literal).otherwise(as_string)
 
 
@@ -107,10 +112,12 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     parsed = parse_payloads(messages)
     text_fields = "|".join(TEXT_FIELDS)
     parsed = parsed.withColumn(
-        "has_number", F.col("text").rlike(rf'"(?:{text_fields})"\s*:\s*-?[0-9]'))
+        "has_number", F.col("text").rlike(rf'"(?:{text_fields})"\s*:\s*-?[0-9]')).withColumn(
+        "first_object", F.when(F.col("has_number"), F.regexp_extract("text", _FIRST_OBJECT, 0)))
     cols = {schemas.WIRE_TO_COLUMN[f]: _field_text(f) for f in TEXT_FIELDS}
     speed_text = F.col("rec")["speed"]
-    speed = F.when(speed_text.isNull(), F.lit(0.0)).otherwise(speed_text.try_cast("double"))
+    speed = F.when(speed_text.isNull(), F.lit(0.0)).when(
+        speed_text.rlike(_SPEED_RE), speed_text.try_cast("double"))
     decoded = parsed.select(
         "*",
         *[c.alias(name) for name, c in cols.items()],
@@ -120,12 +127,12 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     missing_key = F.lit(False)
     for f in KEY_FIELDS:
         missing_key = missing_key | F.col(schemas.WIRE_TO_COLUMN[f]).isNull()
-    reason = (F.when(~F.col("is_object"), F.lit("malformed"))
+    reason = (F.when(~F.col("is_flat"), F.lit("malformed"))
               .when(F.size(F.array_except(F.col("_keys"), _known_keys())) > 0, F.lit("unknown_field"))
               .when(F.col("speed").isNull(), F.lit("bad_speed"))
               .when(missing_key, F.lit("missing_key"))
               .when(F.col("event_time").isNull(), F.lit("bad_time")))
-    return decoded.withColumn("reason", reason).drop("rec", "has_number", "_keys")
+    return decoded.withColumn("reason", reason).drop("rec", "has_number", "first_object", "is_flat", "_keys")
 
 
 EVENT_COLUMNS = ("seq", "driver_id", "travel_id", "date_x", "time_x", "event_time",

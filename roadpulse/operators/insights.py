@@ -87,7 +87,7 @@ def current_travels(events: DataFrame, as_of: str, idle_s: int = schemas.IDLE_TI
     last = F.max_by(F.struct("event_time", "driver_id"), F.struct("event_time", "seq"))
     return (events.where(F.col("event_time") <= t)
             .groupBy("travel_id").agg(last.alias("l"), F.count(F.lit(1)).alias("events"))
-            .where(F.unix_seconds(t) - F.unix_seconds(F.col("l.event_time")) <= idle_s)
+            .where(F.unix_micros(t) - F.unix_micros(F.col("l.event_time")) <= idle_s * 1_000_000)
             .select("travel_id", F.col("l.driver_id").alias("driver_id"),
                     F.col("l.event_time").alias("last_event_time"), "events"))
 
@@ -285,8 +285,13 @@ def speed_profile_by_travel(events: DataFrame) -> DataFrame:
 
 
 def speed_histogram_by_type(events: DataFrame, bucket_width: int = 10) -> DataFrame:
-    """Events per event type and speed bucket of ``bucket_width`` units."""
-    bucket = (F.floor(F.col("speed") / bucket_width) * bucket_width).cast("long")
+    """Events per event type and speed bucket of ``bucket_width`` units.
+
+    Speeds beyond what a bucket number can hold count in the outermost buckets.
+    """
+    most = float(2 ** 62)
+    speed = F.greatest(F.lit(-most), F.least(F.lit(most), F.col("speed")))
+    bucket = (F.floor(speed / bucket_width) * bucket_width).cast("long")
     return (events.groupBy("event_type", bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("events")))
 

@@ -40,13 +40,12 @@ def _centres(assigned: DataFrame, k: int) -> list[tuple[float, ...]] | None:
     return [by[i] for i in range(k)]
 
 
-def driver_clusters(rates: DataFrame, k: int = 3, min_events: int = 100, seed: int = 7,
-                    max_rounds: int = 50) -> DataFrame:
+def driver_clusters(rates: DataFrame, k: int = 3, min_events: int = 100, seed: int = 7) -> DataFrame:
     """Drivers with at least ``min_events`` events grouped into ``k`` behaviour
     profiles by their braking, turning and acceleration shares.
 
-    Spark ML's k-means finds the profiles; a few Lloyd rounds then run to a
-    fixed point, so every centre is exactly the mean of its members and every
+    Spark ML's k-means finds the profiles; Lloyd rounds then run until no
+    driver moves, so every centre is exactly the mean of its members and every
     driver sits with its nearest centre. Only the ``k`` centres ever reach the
     driver program. Columns: driver_id, cluster, c_braking, c_turning,
     c_acceleration.
@@ -56,7 +55,7 @@ def driver_clusters(rates: DataFrame, k: int = 3, min_events: int = 100, seed: i
     model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-7, featuresCol="features").fit(features)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     assigned = _assign(points, centres)
-    for _ in range(max_rounds):
+    while True:
         means = _centres(assigned, k)
         if means is None:
             break
@@ -124,6 +123,7 @@ def predict_ratings(rates: DataFrame, ratings: DataFrame, folds: int = 4) -> Dat
     Labelled drivers are predicted by cross-fitting: they are split into
     ``folds`` groups by a hash of their id, and each group is predicted by a
     model fitted without it, so no driver's own label shapes its prediction.
+    If the others all have one rating, that is predicted.
     Unlabelled drivers use the model fitted on all labels.
     Columns: driver_id, predicted_rating.
     """
@@ -136,8 +136,9 @@ def predict_ratings(rates: DataFrame, ratings: DataFrame, folds: int = 4) -> Dat
     for k in range(folds):
         train = labelled.where(F.col("_fold") != k)
         test = labelled.where(F.col("_fold") == k)
-        model = rating_estimator().fit(train) if train.select("label").distinct().count() > 1 else full
-        out = out.unionByName(_predict(model, test))
+        known = [r.rating for r in train.select("rating").distinct().limit(2).collect()]
+        out = out.unionByName(_predict(rating_estimator().fit(train), test) if len(known) > 1 else test.select(
+            "driver_id", F.lit(known[0] if known else RATINGS[0]).alias("predicted_rating")))
     return out
 
 

@@ -65,8 +65,8 @@ def _busiest_value(df: DataFrame, col: str) -> str | None:
 
 
 def _latest_arrival(spark: SparkSession, folder: str) -> str:
-    row = _messages(spark, folder).agg(F.max("arrived_at").alias("t")).first()
-    return row.t.strftime("%Y-%m-%d %H:%M:%S.%f") if row and row.t else "1970-01-01 00:00:00"
+    latest = F.date_format(F.max("arrived_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return _messages(spark, folder).agg(latest).first()[0] or "1970-01-01 00:00:00"
 
 
 # Decoding ---------------------------------------------------------------------

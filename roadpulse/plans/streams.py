@@ -11,6 +11,7 @@ use :mod:`roadpulse.streaming.jobs` directly with a processing-time trigger.
 
 from __future__ import annotations
 
+import argparse
 import os
 import time
 
@@ -44,8 +45,7 @@ def stream_ingest(spark: SparkSession, folder: str, glob: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Every landed record once, read as a stream from the earliest record."""
     loc = _run(spark, folder, "stream_ingest", jobs.start_ingest, glob, max_files)
-    log = changelog.read_log(spark, loc.output, jobs.RECORD_LOG_SCHEMA)
-    return log.drop(changelog.BATCH_COL)
+    return jobs.ingested(spark, loc)
 
 
 def interval_counts_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -138,71 +138,64 @@ def _stores(spark: SparkSession, folder: str):
             src.read_windows_store(spark, folder))
 
 
-def start_telemetry_processor(spark: SparkSession, topic_folder: str, store_folder: str,
-                              root: str, glob: str | None = None, max_files: int | None = None,
-                              available_now: bool = False):
-    """Start the whole streaming job and return its three queries.
-
-    Settings taken at start: the landed topic (``topic_folder`` and ``glob``),
-    the folder of the existing stores, and ``root``, which holds each
-    output's change log and checkpoint, the quarantine and the event table.
-    The first query decodes the topic once: it keeps the raw table and the
-    quarantine and appends the valid events to the event table, which the
-    totals and window queries stream from. Without ``available_now`` the
-    queries trigger every 5 seconds and run until stopped; with it the first
-    runs to the end before the other two start. Restarted with the same
-    ``root`` they resume where they stopped.
+def start_telemetry_processor(spark: SparkSession, topic_folder: str, root: str,
+                              glob: str | None = None, max_files: int | None = None,
+                              available_now: bool = False, kafka: dict[str, str] | None = None):
+    """Start the whole streaming job and return its query.
+
+    Settings taken at start: the landed topic (``topic_folder`` and ``glob``)
+    or the options of a Kafka source, and ``root``, which holds each output's
+    change log, the event table and the checkpoint. The topic is decoded once
+    for all outputs. Without ``available_now`` the query triggers every 5
+    seconds and runs until stopped. Restarted with the same ``root`` it
+    resumes where it stopped.
     """
     use_utc(spark)
-    raw_loc, tot_loc, win_loc = (Locations.under(root, n) for n in ("raw", "totals", "windows"))
-    quarantine = os.path.join(root, "quarantine")
-    events_table = os.path.join(root, "events")
-    # Create the (empty) event table first, so its readers can start at once.
-    spark.createDataFrame([], jobs.EVENT_TABLE_SCHEMA).write.mode("append").parquet(events_table)
-    ingest = jobs.start_raw_ingest(_stream(spark, topic_folder, glob, max_files), raw_loc,
-                                   quarantine, available_now, events_table)
-    if available_now:
-        jobs.await_done(ingest)
-    return [
-        ingest,
-        jobs.start_running_totals(jobs.event_table_stream(spark, events_table), tot_loc, True,
-                                  available_now, events=True),
-        jobs.start_sliding_counts(jobs.event_table_stream(spark, events_table), win_loc,
-                                  available_now, events=True),
-    ]
+    stream = (topic.kafka_stream(spark, **kafka) if kafka
+              else _stream(spark, topic_folder, glob, max_files))
+    return jobs.start_tables(stream, root, available_now)
 
 
 def telemetry_tables(spark: SparkSession, store_folder: str, root: str):
     """The raw, totals and window tables as the processor has kept them so far."""
     raw_store, totals_store, windows_store = _stores(spark, store_folder)
-    raw_loc, tot_loc, win_loc = (Locations.under(root, n) for n in ("raw", "totals", "windows"))
-    return (jobs.raw_table(spark, raw_loc, raw_store),
-            jobs.count_table(jobs.resolved_counts(spark, tot_loc.output), totals_store),
-            jobs.count_table(jobs.resolved_counts(spark, win_loc.output), windows_store))
+    raw, totals, windows = (os.path.join(root, n) for n in ("raw", "totals", "windows"))
+    return (jobs.raw_table(spark, raw, raw_store),
+            jobs.count_table(jobs.resolved_counts(spark, totals), totals_store),
+            jobs.count_table(jobs.resolved_counts(spark, windows), windows_store))
+
+
+def write_tables(spark: SparkSession, store_folder: str, root: str) -> dict[str, DataFrame]:
+    """The existing stores merged with everything processed so far, written as a
+    new version under ``root`` and read back; older versions stay readable."""
+    version = os.path.join(root, "tables", f"version-{time.time_ns()}")
+    written = {}
+    for name, df in zip(("raw", "totals", "windows"), telemetry_tables(spark, store_folder, root)):
+        path = os.path.join(version, name)
+        df.write.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
+    return written
 
 
 def telemetry_processor(spark: SparkSession, folder: str, glob: str | None = None,
                         max_files: int | None = None, output_root: str | None = None) -> DataFrame:
     """The whole streaming job over everything landed so far: raw table with
     quarantine, expiring totals and window counts from one topic, merged into
-    the existing stores.
+    the existing stores and written.
 
     Returns one row per table: table_name, row_count, count_sum.
     """
     root = output_root or work_dir(spark, "telemetry")
-    for q in start_telemetry_processor(spark, folder, folder, root, glob, max_files, True):
-        jobs.await_done(q)
-    return tables.table_summary(*telemetry_tables(spark, folder, root))
+    jobs.await_done(start_telemetry_processor(spark, folder, root, glob, max_files, True))
+    return tables.table_summary(*write_tables(spark, folder, root).values())
 
 
 def raw_event_ingest(spark: SparkSession, folder: str, glob: str | None = None,
                      max_files: int | None = None) -> DataFrame:
     """Stream messages into the raw table merged with the stored one."""
     root = work_dir(spark, "raw_ingest")
-    loc = Locations.under(root, "raw")
-    jobs.await_done(jobs.start_raw_ingest(_stream(spark, folder, glob, max_files), loc,
-                                          os.path.join(root, "quarantine"), True))
-    return jobs.raw_table(spark, loc, src.read_raw_store(spark, folder))
+    jobs.await_done(jobs.start_tables(_stream(spark, folder, glob, max_files), root, True, with_counts=False))
+    return jobs.raw_table(spark, os.path.join(root, "raw"), src.read_raw_store(spark, folder))
 
 
 def travel_totals_job(spark: SparkSession, folder: str, glob: str | None = None,
@@ -262,22 +255,28 @@ def event_publisher(spark: SparkSession, folder: str, output: str | None = None)
                        doc.dateX.alias("datex"), doc.timeX.alias("timex"))
 
 
-
 def main(argv=None) -> None:
-    """Run the streaming job until stopped: ``--topic``, ``--store`` and
-    ``--checkpoint`` folders are taken at start."""
-    import argparse
+    """Run the streaming job until stopped, writing the merged tables at intervals.
+
+    ``--topic`` (or ``--servers`` and ``--subscribe`` for Kafka), ``--store``
+    and ``--checkpoint`` are taken at start.
+    """
     parser = argparse.ArgumentParser(description=main.__doc__)
-    parser.add_argument("--topic", required=True, help="landed topic folder")
+    parser.add_argument("--topic", help="landed topic folder")
     parser.add_argument("--glob", default="*.parquet", help="file name pattern in the topic folder")
+    parser.add_argument("--servers", help="Kafka bootstrap servers")
+    parser.add_argument("--subscribe", help="Kafka topic")
     parser.add_argument("--store", required=True, help="folder of the existing stored tables")
-    parser.add_argument("--checkpoint", required=True, help="shared folder for logs and checkpoints")
+    parser.add_argument("--checkpoint", required=True, help="shared folder for logs, tables and checkpoints")
+    parser.add_argument("--write-every", type=int, default=3600, help="seconds between written table versions")
     args = parser.parse_args(argv)
+    if not args.topic and not (args.servers and args.subscribe):
+        parser.error("name a landed topic folder, or Kafka servers and a topic")
     spark = SparkSession.builder.appName("telemetry-processor").getOrCreate()
-    queries = start_telemetry_processor(spark, args.topic, args.store, args.checkpoint, args.glob)
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.stop()
+    kafka = {"bootstrap_servers": args.servers, "topic": args.subscribe} if args.servers else None
+    query = start_telemetry_processor(spark, args.topic, args.checkpoint, args.glob, kafka=kafka)
+    while not query.awaitTermination(args.write_every):
+        write_tables(spark, args.store, args.checkpoint)
 
 
 if __name__ == "__main__":

@@ -31,11 +31,14 @@ def batch_writer(path: str, prepare=None):
     return write
 
 
+def create(spark: SparkSession, path: str, schema: StructType) -> None:
+    """An empty first batch, so that the log can be read before any other; harmless on a restart."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}=-1"))
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batches of a change log, with their ``batch_id``; empty if none yet."""
+    """All batches of a change log, with their ``batch_id``."""
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
-    if "://" not in path and not os.path.isdir(path):
-        return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
 

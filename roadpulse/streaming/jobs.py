@@ -3,22 +3,19 @@
 Every job reads the message stream, decodes it with the same expressions as
 the batch jobs, and writes a change log per output through ``foreachBatch``
 (see :mod:`roadpulse.sources.changelog`), so replays and restarts rewrite the
-same batch folders and change nothing. Offsets and state live in each query's
-checkpoint folder, so a stopped job resumes where it left off.
-
-Event time and late data
-------------------------
-Counts are timed by each event's own clock. The watermark follows event time
-minus ``lateness_s + clock_skew_s``, so an event that reaches the topic within
-``lateness_s`` of happening is never dropped, and window state older than the
-watermark is evicted. Events whose clock runs more than ``clock_skew_s`` ahead
-of their arrival bypass the watermark (they are still counted, but cannot
-drag the watermark hours into the future and make on-time events of every
-other vehicle look late). Landing copies of a record are removed with
-``dropDuplicatesWithinWatermark``; the few clock-ahead events use a plain
-de-duplication, whose state is as small as that stream. The running totals
-keep their own per-key state and use an arrival-time watermark instead (see
-:mod:`roadpulse.streaming.state`).
+same batch folders and change nothing. Offsets live in each query's checkpoint
+folder, so a stopped job resumes where it left off.
+
+Late data
+---------
+Vehicles buffer events while offline and deliver them up to days later, in any
+order. No watermark could tell these from the last ones, so the jobs keep their
+valid events in a table instead of counts in operator state. Each micro-batch
+appends its events and counts again the travels it touches, with the batch
+operators: the outputs equal those of a batch run however late or often an
+event arrives, and no state grows in memory. The first batch of every travel
+is kept too, so a micro-batch reads the table from the oldest travel it touches
+on, which is minutes to hours of events unless one comes late.
 """
 
 from __future__ import annotations
@@ -29,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -37,11 +33,7 @@ from roadpulse import schemas
 from roadpulse.functions import codec
 from roadpulse.operators import counts, insights, messages, tables
 from roadpulse.sources import changelog
-from roadpulse.streaming import state
 
-LATENESS_S = 60
-CLOCK_SKEW_S = 60
-DEDUP_HORIZON = "1 hour"
 TRIGGER = "5 seconds"
 
 
@@ -65,6 +57,11 @@ RECORD_LOG_SCHEMA = _schema(("seq", LongType()), ("topic", StringType()),
                             ("payload", BinaryType()))
 RAW_LOG_SCHEMA = StructType(list(schemas.RAW_TABLE_SCHEMA.fields)
                             + [StructField("seq", LongType()), StructField("arrived_at", TimestampType())])
+EVENT_TABLE_SCHEMA = _schema(("seq", LongType()), ("driver_id", StringType()),
+                             ("travel_id", StringType()), ("event_time", TimestampType()),
+                             ("lat", StringType()), ("lon", StringType()),
+                             ("speed", DoubleType()), ("event_type", StringType()))
+TRAVEL_SCHEMA = _schema(("travel_id", StringType()))
 REJECT_LOG_SCHEMA = _schema(("seq", LongType()), ("payload", StringType()), ("reason", StringType()))
 
 
@@ -99,45 +96,9 @@ def valid_stream(stream: DataFrame) -> DataFrame:
             .drop("reason", "_task"))
 
 
-def watermarked_events(valid: DataFrame, lateness_s: int = LATENESS_S,
-                       clock_skew_s: int = CLOCK_SKEW_S) -> DataFrame:
-    """Valid events, each record once, with an event-time watermark that
-    events far ahead of their arrival cannot move."""
-    on_clock = F.col("event_time") <= F.col("arrived_at") + F.expr(f"INTERVAL {clock_skew_s} SECONDS")
-    on_time = (valid.where(on_clock)
-               .withWatermark("event_time", f"{lateness_s + clock_skew_s} seconds")
-               .dropDuplicatesWithinWatermark(["seq"]))
-    ahead = valid.where(~on_clock).dropDuplicates(["seq"])
-    return on_time.unionByName(ahead)
-
-
-def arrival_deduplicated(valid: DataFrame) -> DataFrame:
-    """Valid events, each record once, with an arrival-time watermark.
-
-    Copies of a record land together, so de-duplicating on arrival time keeps
-    state for a bounded horizon, and no event is dropped for being late by its
-    own clock.
-    """
-    return (valid.withWatermark("arrived_at", DEDUP_HORIZON)
-            .dropDuplicatesWithinWatermark(["seq"]))
-
-
-def event_stream(stream: DataFrame, lateness_s: int = LATENESS_S,
-                 clock_skew_s: int = CLOCK_SKEW_S) -> DataFrame:
-    """Valid events of a message stream, each landed record once, with an
-    event-time watermark."""
-    return watermarked_events(valid_stream(stream), lateness_s, clock_skew_s)
-
-
-def arrival_event_stream(stream: DataFrame) -> DataFrame:
-    """Valid events of a message stream, each landed record once, with an
-    arrival-time watermark."""
-    return arrival_deduplicated(valid_stream(stream))
-
-
-def _start(df: DataFrame, writer, loc: Locations, mode: str, available_now: bool,
+def _start(df: DataFrame, writer, loc: Locations, available_now: bool,
            name: str) -> StreamingQuery:
-    w = (df.writeStream.outputMode(mode).foreachBatch(writer)
+    w = (df.writeStream.outputMode("append").foreachBatch(writer)
          .option("checkpointLocation", loc.checkpoint).queryName(name))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER)
     return w.start()
@@ -156,144 +117,139 @@ def await_done(query: StreamingQuery, timeout_s: int = 1800) -> None:
 # Records -----------------------------------------------------------------------------
 
 def start_ingest(stream: DataFrame, loc: Locations, available_now: bool = False) -> StreamingQuery:
-    """Land each record once, in the fixed record layout with ``seq``."""
-    deduped = (messages.records(stream)
-               .withWatermark("arrived_at", DEDUP_HORIZON)
-               .dropDuplicatesWithinWatermark(["seq"])
-               .select("seq", "topic", "kafka_partition", "kafka_offset", "arrived_at",
-                       "msg_key", "payload"))
-    return _start(deduped, changelog.batch_writer(loc.output), loc, "append", available_now,
-                  "stream_ingest")
+    """Land every record in the fixed record layout with ``seq``; copies of a
+    record are removed on read (see :func:`ingested`)."""
+    changelog.create(stream.sparkSession, loc.output, RECORD_LOG_SCHEMA)
+    rows = messages.records(stream).select(*RECORD_LOG_SCHEMA.names)
+    return _start(rows, changelog.batch_writer(loc.output), loc, available_now, "stream_ingest")
+
+
+def ingested(spark, loc: Locations) -> DataFrame:
+    """The landed records, each once."""
+    return (changelog.read_log(spark, loc.output, RECORD_LOG_SCHEMA)
+            .drop(changelog.BATCH_COL).dropDuplicates(["seq"]))
 
 
 # Counts -----------------------------------------------------------------------------
 
+def touched_events(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Adds a batch's valid events to the event table under ``root`` and
+    returns all events so far of the travels it touches, each once."""
+    spark = batch.sparkSession
+    events, travels = os.path.join(root, "events"), os.path.join(root, "travels")
+    part = f"{changelog.BATCH_COL}={batch_id}"
+    batch.select(*EVENT_TABLE_SCHEMA.names).write.mode("overwrite").parquet(os.path.join(events, part))
+    own = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(os.path.join(events, part))
+    touched = own.select("travel_id").distinct()
+    earlier = F.col(changelog.BATCH_COL) < batch_id
+    known = changelog.read_log(spark, travels, TRAVEL_SCHEMA).where(earlier)
+    touched.join(known, "travel_id", "left_anti").write.mode("overwrite").parquet(os.path.join(travels, part))
+    first = touched.join(known, "travel_id").agg(F.min(changelog.BATCH_COL)).first()[0]
+    history = changelog.read_log(spark, events, EVENT_TABLE_SCHEMA).where(
+        F.col(changelog.BATCH_COL).between(batch_id if first is None else first, batch_id))
+    return (history.join(touched, "travel_id", "left_semi")
+            .drop(changelog.BATCH_COL).dropDuplicates(["seq"]))
+
+
+def create_event_table(spark, root: str) -> None:
+    """The empty event table that :func:`touched_events` fills."""
+    changelog.create(spark, os.path.join(root, "events"), EVENT_TABLE_SCHEMA)
+    changelog.create(spark, os.path.join(root, "travels"), TRAVEL_SCHEMA)
+
+
+def _start_counts(stream: DataFrame, loc: Locations, count, schema: StructType,
+                  available_now: bool, name: str) -> StreamingQuery:
+    """Logs ``count`` (a batch operator on events) of the travels each batch touches."""
+    spark, root = stream.sparkSession, f"{loc.output}-history"
+    changelog.create(spark, loc.output, schema)
+    create_event_table(spark, root)
+    writer = changelog.batch_writer(loc.output, lambda df, n: count(touched_events(df, root, n)))
+    return _start(valid_stream(stream), writer, loc, available_now, name)
+
+
 def start_interval_counts(stream: DataFrame, loc: Locations,
                           available_now: bool = False) -> StreamingQuery:
-    """Events per key and 5 s interval, revised as events arrive (update mode)."""
-    ev = event_stream(stream)
-    w = F.window("event_time", f"{schemas.INTERVAL_S} seconds")
-    agg = (ev.groupBy("travel_id", "event_type", w.alias("w")).count()
-           .select("travel_id", "event_type", F.col("w.end").alias("interval_end"),
-                   F.col("count").alias("event_count")))
-    return _start(agg, changelog.batch_writer(loc.output), loc, "update", available_now,
-                  "interval_counts")
-
-
-def start_sliding_counts(stream: DataFrame, loc: Locations, available_now: bool = False,
-                         events: bool = False) -> StreamingQuery:
-    """Events per key over 60 s windows every 10 s; window state is evicted
-    behind the watermark. ``events`` marks a stream of valid events (the
-    event table) rather than messages."""
-    ev = watermarked_events(stream) if events else event_stream(stream)
-    w = F.window("event_time", f"{schemas.WINDOW_S} seconds", f"{schemas.SLIDE_S} seconds")
-    agg = (ev.groupBy("travel_id", "event_type", w.alias("w")).count()
-           .select("travel_id", "event_type", F.col("w.end").alias("emitted_at"),
-                   F.col("count").alias("total_count")))
-    return _start(agg, changelog.batch_writer(loc.output), loc, "update", available_now,
-                  "sliding_counts")
+    """Events per key and 5 s interval, revised as events arrive."""
+    return _start_counts(stream, loc, counts.interval_counts, INTERVAL_LOG_SCHEMA, available_now,
+                         "interval_counts")
+
+
+def start_sliding_counts(stream: DataFrame, loc: Locations,
+                         available_now: bool = False) -> StreamingQuery:
+    """Events per key over 60 s windows every 10 s, revised as events arrive."""
+    return _start_counts(stream, loc, counts.sliding_counts, COUNT_LOG_SCHEMA, available_now,
+                         "sliding_counts")
 
 
 def start_running_totals(stream: DataFrame, loc: Locations, expire: bool,
-                         available_now: bool = False, events: bool = False) -> StreamingQuery:
+                         available_now: bool = False) -> StreamingQuery:
     """Running count per key at every interval end; with ``expire`` the count
-    restarts (and the key's state is dropped) after an idle hour. ``events``
-    marks a stream of valid events (the event table) rather than messages."""
-    ev = arrival_deduplicated(stream) if events else arrival_event_stream(stream)
-    interval_ms = schemas.INTERVAL_S * 1000
-    rows = ev.select(
-        "travel_id", "event_type", "arrived_at",
-        ((F.floor(F.unix_millis("event_time") / interval_ms) + 1) * interval_ms).alias("end_ms"),
-        F.unix_millis("arrived_at").alias("arrival_ms"))
-    fn = state.running_count_function(schemas.INTERVAL_S,
-                                      schemas.IDLE_TIMEOUT_S if expire else None, LATENESS_S)
-    timeout = GroupStateTimeout.EventTimeTimeout if expire else GroupStateTimeout.NoTimeout
-    totals = (rows.groupBy("travel_id", "event_type")
-              .applyInPandasWithState(fn, state.OUTPUT_SCHEMA, state.STATE_SCHEMA, "update",
-                                      timeout))
-    name = "expiring_totals" if expire else "running_totals"
-    return _start(totals, changelog.batch_writer(loc.output), loc, "update", available_now, name)
+    restarts after an idle hour."""
+    count, name = ((counts.expiring_totals, "expiring_totals") if expire
+                   else (counts.running_totals, "running_totals"))
+    return _start_counts(stream, loc, count, COUNT_LOG_SCHEMA, available_now, name)
 
 
 def start_danger_alerts(stream: DataFrame, loc: Locations, threshold: int = 5,
                         available_now: bool = False) -> StreamingQuery:
     """Live alert table: (driver, travel, window) with at least ``threshold``
     manoeuvres, revised as the window fills."""
-    ev = event_stream(stream).where(insights.is_manoeuvre(F.col("event_type")))
-    w = F.window("event_time", f"{schemas.WINDOW_S} seconds", f"{schemas.SLIDE_S} seconds")
-    agg = (ev.groupBy("driver_id", "travel_id", w.alias("w")).count()
-           .where(F.col("count") >= threshold)
-           .select("driver_id", "travel_id", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), F.col("count").alias("manoeuvres")))
-    return _start(agg, changelog.batch_writer(loc.output), loc, "update", available_now,
-                  "danger_alerts")
+    return _start_counts(stream, loc, lambda ev: insights.danger_alerts(ev, threshold),
+                         ALERT_LOG_SCHEMA, available_now, "danger_alerts")
 
 
 def start_last_positions(stream: DataFrame, loc: Locations,
                          available_now: bool = False) -> StreamingQuery:
     """Latest GPS fix per travel; a late fix wins only if newer by event time,
-    then seq. Copies of a record are harmless here, so no de-duplication."""
-    valid = valid_stream(stream).where(F.col("event_type") == schemas.GPS)
-    fix = F.struct("event_time", "seq", "driver_id", "lat", "lon", "speed")
-    agg = (valid.groupBy("travel_id").agg(F.max(fix).alias("p"))
-           .select("travel_id", "p.driver_id", "p.seq", "p.event_time", "p.lat", "p.lon",
-                   "p.speed"))
-    return _start(agg, changelog.batch_writer(loc.output), loc, "update", available_now,
-                  "last_positions")
+    then seq."""
+    return _start_counts(stream, loc, insights.last_positions, POSITION_LOG_SCHEMA, available_now,
+                         "last_positions")
 
 
 # Tables -----------------------------------------------------------------------------
 
-def start_raw_ingest(stream: DataFrame, loc: Locations, quarantine: str,
-                     available_now: bool = False, events_table: str | None = None) -> StreamingQuery:
-    """Raw event table and quarantine from one decode per micro-batch.
+def start_tables(stream: DataFrame, root: str, available_now: bool = False,
+                 with_counts: bool = True) -> StreamingQuery:
+    """Keeps the raw table, the quarantine and, ``with_counts``, the expiring
+    totals and window counts, all from one decode per micro-batch.
 
-    Each batch keeps, per raw key, its last event in arrival order; rejects go
-    to the quarantine log with their reason. With ``events_table`` the batch's
-    valid events are also appended there, so later stages read typed events
-    instead of parsing the JSON again; a replayed batch may append a record
-    twice, which those stages remove by ``seq``.
+    Each output has its change log in a folder of ``root``. A batch keeps, per
+    raw key, its last event in arrival order; rejects go to the quarantine
+    with their reason.
     """
+    spark = stream.sparkSession
+    logs = {"raw": RAW_LOG_SCHEMA, "quarantine": REJECT_LOG_SCHEMA}
+    if with_counts:
+        logs |= {"totals": COUNT_LOG_SCHEMA, "windows": COUNT_LOG_SCHEMA}
+        create_event_table(spark, root)
+    for name, schema in logs.items():
+        changelog.create(spark, os.path.join(root, name), schema)
     dec = decoded_stream(stream).select(*codec.EVENT_COLUMNS, "payload", "reason")
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            part = f"{changelog.BATCH_COL}={batch_id}"
             events = messages.events_from_decoded(df)
+            stored = events.select(*[F.col(c).alias(s) for c, s in schemas.COLUMN_TO_STORED.items()],
+                                   "seq", "arrived_at")
             last = F.max_by(F.struct(*tables.RAW_VALUES, "seq", "arrived_at"),
                             F.struct("arrived_at", "seq"))
-            batch_rows = (tables.storage_columns(events.withColumnRenamed("arrived_at", "_a"))
-                          .join(events.select("seq", "arrived_at"), "seq")
-                          .groupBy(*tables.RAW_KEY).agg(last.alias("r"))
-                          .select(*tables.RAW_KEY, "r.*"))
-            batch_rows.write.mode("overwrite").parquet(os.path.join(loc.output, part))
-            (messages.rejects_from_decoded(df).distinct()
-             .write.mode("overwrite").parquet(os.path.join(quarantine, part)))
-            if events_table:
-                events.write.mode("append").parquet(events_table)
+            outputs = {"raw": stored.groupBy(*tables.RAW_KEY).agg(last.alias("r")).select(*tables.RAW_KEY, "r.*"),
+                       "quarantine": messages.rejects_from_decoded(df).distinct()}
+            if with_counts:
+                touched = touched_events(events, root, batch_id)
+                outputs |= {"totals": counts.expiring_totals(touched), "windows": counts.sliding_counts(touched)}
+            for name, rows in outputs.items():
+                changelog.batch_writer(os.path.join(root, name))(rows, batch_id)
         finally:
             df.unpersist()
 
-    return _start(dec, write, loc, "append", available_now, "raw_events")
-
-
-EVENT_TABLE_SCHEMA = _schema(("seq", LongType()), ("driver_id", StringType()),
-                             ("travel_id", StringType()), ("date_x", StringType()),
-                             ("time_x", StringType()), ("event_time", TimestampType()),
-                             ("lat", StringType()), ("lon", StringType()),
-                             ("speed", DoubleType()), ("event_type", StringType()),
-                             ("arrived_at", TimestampType()))
-
-
-def event_table_stream(spark, path: str) -> DataFrame:
-    """Stream the event table written by :func:`start_raw_ingest`."""
-    return spark.readStream.schema(EVENT_TABLE_SCHEMA).parquet(path)
+    return _start(dec, write, Locations(root, os.path.join(root, "checkpoint")), available_now, "tables")
 
 
-def raw_table(spark, loc: Locations, store: DataFrame) -> DataFrame:
+def raw_table(spark, path: str, store: DataFrame) -> DataFrame:
     """The raw table after a run: the store merged with every logged batch."""
-    log = changelog.read_log(spark, loc.output, RAW_LOG_SCHEMA)
+    log = changelog.read_log(spark, path, RAW_LOG_SCHEMA)
     events = log.select(*[F.col(s).alias(c) for c, s in schemas.COLUMN_TO_STORED.items()],
                         "seq", "arrived_at")
     return tables.merge_raw(store, events)

@@ -70,10 +70,8 @@ def decode(payload: bytes | None):
     if sp is None:
         speed = 0.0
     else:
-        try:
-            speed = float(str(sp).strip()) if not isinstance(sp, bool) else None
-        except ValueError:
-            speed = None
+        named = re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", str(sp))
+        speed = float(str(sp)) if named else None
         if speed is None:
             return "bad_speed", None
     if any(fields.get(k) is None for k in KEYS):

@@ -15,8 +15,8 @@ from roadpulse.operators import messages
 from roadpulse.sources import tables as src
 
 # A valid payload; every case below is made up for the test and changes one thing.
-GOOD = ('{"driverId":"65440984","travelId":"b2d63d93-d3f0-4139-acba-1331356b6e9c",'
-        '"dateX":"29/09/2019","timeX":"19:21:04","lat":"46.056946","lon":"14.505751",'
+GOOD = ('{"driverId":"10293847","travelId":"0f1e2d3c-4b5a-4697-8879-6a5b4c3d2e1f",'
+        '"dateX":"17/05/2031","timeX":"08:45:30","lat":"12.345678","lon":"98.765432",'
         '"speed":57.0,"eventType":"GPS"}')
 
 CASES = [
@@ -25,11 +25,17 @@ CASES = [
     ("speed null", GOOD.replace("57.0", "null").encode(), None),
     ("speed text", GOOD.replace("57.0", '"57.5"').encode(), None),
     ("speed word", GOOD.replace("57.0", '"fast"').encode(), "bad_speed"),
+    ("speed with a letter", GOOD.replace("57.0", '"57d"').encode(), "bad_speed"),
+    ("speed NaN text", GOOD.replace("57.0", '"NaN"').encode(), "bad_speed"),
+    ("speed bare NaN", GOOD.replace("57.0", "NaN").encode(), "malformed"),
+    ("second object", (GOOD.replace('"lat":"12.345678",', "") + ' {"lat": 9}').encode(), None),
+    ("key in a second object", (GOOD.replace('"driverId":"10293847",', "") + ' {"driverId": 9}').encode(),
+     "missing_key"),
     ("speed empty", GOOD.replace("57.0", '""').encode(), "bad_speed"),
     ("extra field", GOOD.replace('"GPS"}', '"GPS","fw":"1.2.3"}').encode(), "unknown_field"),
     ("lower-case key", GOOD.replace("travelId", "travelid").encode(), "unknown_field"),
-    ("driver number", GOOD.replace('"65440984"', "65440984").encode(), None),
-    ("lat number", GOOD.replace('"46.056946"', "46.50").encode(), None),
+    ("driver number", GOOD.replace('"10293847"', "10293847").encode(), None),
+    ("lat number", GOOD.replace('"12.345678"', "46.50").encode(), None),
     ("object value", GOOD.replace('"GPS"', '{"a":1}').encode(), "malformed"),
     ("truncated", GOOD[:40].encode(), "malformed"),
     ("null", b"null", "malformed"),
@@ -38,16 +44,16 @@ CASES = [
     ("single quotes", GOOD.replace('"', "'").encode(), "malformed"),
     ("trailing text", (GOOD + " #ok").encode(), None),
     ("extra brace", (GOOD + "}").encode(), None),
-    ("travel missing", GOOD.replace('"travelId":"b2d63d93-d3f0-4139-acba-1331356b6e9c",', "").encode(),
+    ("travel missing", GOOD.replace('"travelId":"0f1e2d3c-4b5a-4697-8879-6a5b4c3d2e1f",', "").encode(),
      "missing_key"),
     ("type null", GOOD.replace('"GPS"', "null").encode(), "missing_key"),
     ("empty object", b"{}", "missing_key"),
-    ("impossible date", GOOD.replace("29/09/2019", "31/02/2019").encode(), "bad_time"),
-    ("unpadded date", GOOD.replace("29/09/2019", "1/9/2019").encode(), "bad_time"),
-    ("iso date", GOOD.replace("29/09/2019", "2019-09-29").encode(), "bad_time"),
-    ("hour 24", GOOD.replace("19:21:04", "24:00:01").encode(), "bad_time"),
-    ("spaced time", GOOD.replace("19:21:04", "19: 21: 04").encode(), "bad_time"),
-    ("invalid utf-8", GOOD.replace("65440984", "6544").encode()[:20] + b"\xff\xfe" + GOOD.encode()[20:],
+    ("impossible date", GOOD.replace("17/05/2031", "31/02/2031").encode(), "bad_time"),
+    ("unpadded date", GOOD.replace("17/05/2031", "1/9/2019").encode(), "bad_time"),
+    ("iso date", GOOD.replace("17/05/2031", "2019-09-29").encode(), "bad_time"),
+    ("hour 24", GOOD.replace("08:45:30", "24:00:01").encode(), "bad_time"),
+    ("spaced time", GOOD.replace("08:45:30", "19: 21: 04").encode(), "bad_time"),
+    ("invalid utf-8", GOOD.replace("10293847", "6544").encode()[:20] + b"\xff\xfe" + GOOD.encode()[20:],
      "malformed"),
     ("pretty printed", GOOD.replace(",", ",\n  ").encode(), None),
     ("field named twice", GOOD.replace('"GPS"}', '"GPS","eventType":"Hard Braking"}').encode(),
@@ -68,9 +74,9 @@ def test_payload_case(spark, label, payload, reason):
 
 
 def test_numbers_keep_their_written_text(spark):
-    payload = GOOD.replace('"65440984"', "65440984").replace('"46.056946"', "46.50").encode()
+    payload = GOOD.replace('"10293847"', "10293847").replace('"12.345678"', "46.50").encode()
     row = messages.valid_events(_frame(spark, [payload])).first()
-    assert (row.driver_id, row.lat, row.speed) == ("65440984", "46.50", 57.0)
+    assert (row.driver_id, row.lat, row.speed) == ("10293847", "46.50", 57.0)
 
 
 def test_missing_speed_is_zero_and_text_speed_converts(spark):
@@ -98,7 +104,7 @@ def test_encoding_round_trips(spark):
 
 
 def test_null_fields_are_written(spark):
-    df = spark.createDataFrame([("d", None, "29/09/2019", "19:21:04", None, None, None, "GPS")],
+    df = spark.createDataFrame([("d", None, "17/05/2031", "08:45:30", None, None, None, "GPS")],
                                "a string, b string, c string, d string, e string, f string, "
                                "g double, h string")
     text = df.select(codec.encode_event(*[F.col(c) for c in "abcdefgh"]).alias("j")).first().j

@@ -119,16 +119,33 @@ def _batch_from_folder(spark, folder):
 def test_continuous_processor_equals_backfill(spark, scratch):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     root = os.path.join(scratch, "live")
-    queries = streams.start_telemetry_processor(spark, folder, folder, root,
-                                                "vehicle_messages.parquet")
+    query = streams.start_telemetry_processor(spark, folder, root, "vehicle_messages.parquet")
     try:
-        for _ in range(2):
-            for q in queries:
-                q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
     from roadpulse.operators import tables
     live = tables.table_summary(*streams.telemetry_tables(spark, folder, root))
     batch = streams.history_backfill(spark, folder, output_root=os.path.join(scratch, "b"))
     assert sorted(live.collect()) == sorted(batch.collect())
+
+
+def test_tables_are_complete_when_partitions_arrive_one_after_another(spark, scratch):
+    """Files hold one topic partition each, so most events come hours late."""
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    messages_in = spark.read.parquet(f"{folder}/vehicle_messages.parquet")
+    for k in range(4):
+        (messages_in.where(f"kafka_partition % 4 = {k}").coalesce(1)
+         .write.parquet(os.path.join(scratch, "in", f"chunk-{k}")))
+    landed, root = os.path.join(scratch, "in", "*"), os.path.join(scratch, "out")
+    query = streams.start_telemetry_processor(spark, landed, root, "*.parquet", 1, True)
+    query.awaitTermination()
+    from roadpulse.operators import tables
+    written = streams.write_tables(spark, folder, root)
+    batch = streams.history_backfill(spark, folder, output_root=os.path.join(scratch, "b"))
+    assert sorted(tables.table_summary(*written.values()).collect()) == sorted(batch.collect())
+    got = streams.stream_ingest(spark, landed, "*.parquet", 1)
+    assert sorted(r.seq for r in got.collect()) == sorted(r.msg_id for r in messages_in.select("msg_id").distinct().collect())
+    resumed = streams.resume_after_stop(spark, landed, "*.parquet", stops=2)
+    expected = counts.travel_totals(_batch_from_folder(spark, folder))
+    assert _rows(resumed, expected.columns) == _rows(expected, expected.columns)
