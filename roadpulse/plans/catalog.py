@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import codec
-from roadpulse.operators import approx, counts, insights, messages, profiles, quality, tables
+from roadpulse.operators import approx, counts, followup, insights, messages, profiles, quality, tables
 from roadpulse.session import materialize, use_utc, work_dir
 from roadpulse.sources import tables as src
 
@@ -491,3 +491,28 @@ def fuzzy_driver_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy degrees of safe, moderate and unsafe driving per driver."""
     ev = _events(spark, folder, "driver_id", "event_type")
     return profiles.fuzzy_scores(insights.driver_event_rates(ev))
+
+
+# Follow-up ---------------------------------------------------------------------
+
+def travel_stop_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where a travel of either fleet stood still for several minutes, for the map."""
+    columns = ("travel_id", "driver_id", "event_time", "event_type", "speed", "lat", "lon")
+    fleets = [messages.valid_events(read, columns).withColumn("source", F.lit(name)) for name, read in (
+        (src.MESSAGES, _messages(spark, folder)), (src.DELIVERIES, src.read_messages(spark, folder, src.DELIVERIES)))]
+    return followup.stop_points(fleets[0].unionByName(fleets[1]))
+
+
+def driver_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of manoeuvres per driver and month, and its change, for training follow-up."""
+    return followup.monthly_trend(_events(spark, folder, "driver_id", "event_type", "event_time"))
+
+
+def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay of each alert window's last manoeuvre, to size the delay of live alerts."""
+    return followup.alert_latency(_events(spark, folder, "driver_id", "travel_id", "event_type", "event_time", "arrived_at"))
+
+
+def shared_driver_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Travels under way at once per driver id: shared ids distort driver profiles."""
+    return followup.shared_accounts(_events(spark, folder, "driver_id", "travel_id", "event_time"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 
 MESSAGES = "vehicle_messages"
+DELIVERIES = "delivery_messages"
 RAW_STORE = "travel_store"
 TOTALS_STORE = "total_counts_store"
 WINDOWS_STORE = "window_counts_store"
@@ -44,9 +45,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed topic as stored, landing copies included."""
-    return spread(_read(spark, table_path(folder, MESSAGES), schemas.MESSAGE_SCHEMA))
+def read_messages(spark: SparkSession, folder: str, name: str = MESSAGES) -> DataFrame:
+    """A landed topic as stored, landing copies included."""
+    return spread(_read(spark, table_path(folder, name), schemas.MESSAGE_SCHEMA))
 
 
 def read_raw_store(spark: SparkSession, folder: str) -> DataFrame:
