@@ -134,6 +134,7 @@ def distinct(docs: DataFrame, text: str = "text", percent: int = 85) -> DataFram
     """One document of each near-duplicate group, as it was; null and empty texts all stay."""
     others = [c for c in docs.columns if c != text]
     signed = keep(_sign(docs, text, others).withColumn("id", F.monotonically_increasing_id()), "signatures")
-    stay = _groups(signed, percent).where(F.col("first") == F.col("group")).select(F.col("first").alias("id"))
-    rows = signed.join(stay, "id", "left_semi").unionByName(signed.where("digest is null"))
+    own = signed.select("id", "digest").join(_groups(signed, percent), "digest")
+    copies = keep(own.where(F.col("id") != F.col("group")).select("id"), "copies")
+    rows = signed.join(copies, "id", "left_anti")
     return rows.select(*[F.col("text" if f.name == text else f"row.`{f.name}`").alias(f.name) for f in docs.schema])

@@ -116,15 +116,23 @@ def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, sa
     One row for each input row. Without ``samples`` the models learn from the
     documents' own runs.
     """
-    scanned = keep(scan(docs, text, carry), "secret-runs")
-    model = train(samples if samples is not None else labelled_runs(scanned))
+    scanned = scan(docs, text, carry)
+    if samples is None:
+        scanned = keep(scanned, "secret-runs")
+        samples = labelled_runs(scanned)
+    model = train(samples)
     random = F.filter("runs", lambda r: score(r["run"], model) >= least_score)
     return scanned.select("row", "found", F.array_sort(F.concat("found", random)).alias("spans"))
 
 
-def mask(docs: DataFrame, text: str = "text", size: str = "n_chars", **options) -> DataFrame:
-    """All documents, each secret replaced by a mark; same columns, ``size`` brought up to date."""
-    found = find(docs, text, None, **options)
+def mask(docs: DataFrame, text: str = "text", size: str = "n_chars", samples: DataFrame | None = None) -> DataFrame:
+    """All documents, each secret replaced by a mark; same columns, ``size`` brought up to date.
+
+    Without ``samples`` the texts are scanned twice rather than stored with their runs.
+    """
+    if samples is None:
+        samples = labelled_runs(scan(docs, text, []).drop("row"))
+    found = find(docs, text, None, samples)
     old = F.col(f"row.`{text}`")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
 

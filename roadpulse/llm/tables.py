@@ -24,7 +24,7 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def keep(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
