@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.shingles import mixed, powers_of
 from roadpulse.llm.tables import whole_row, with_fields
 
 #: Shortest run of words that counts as common.
@@ -68,23 +69,46 @@ def index(rows: list[tuple]) -> Items:
     return Items([i for i, _ in rows], codes, texts, np.array(runs, np.uint64), [owners[r] for r in runs])
 
 
+def _windows(codes: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and running hashes of all windows of ``size`` words that hold no marked word."""
+    powers, inverse = powers_of(1 << int(len(codes)).bit_length())
+    sums = np.r_[np.uint64(0), np.cumsum(mixed(codes.astype(np.uint64)) * powers[:len(codes)], dtype=np.uint64)]
+    marked = np.r_[0, np.cumsum(~free)]
+    at = np.flatnonzero(marked[size:] == marked[:len(marked) - size])
+    return at, (sums[at + size] - sums[at]) * inverse[at]
+
+
 def tile(item: np.ndarray, text: np.ndarray, least: int = RUN) -> int:
-    """Words of ``item`` covered by greedy tiles of at least ``least`` words common with ``text``."""
+    """Words of ``item`` covered by greedy tiles of at least ``least`` words common with ``text``.
+
+    Whoever shares a stretch of some length shares all shorter ones, so the
+    longest length still to mark is found by halving. Each length is hashed in
+    one pass over the words.
+    """
     free, open_ = np.ones(len(item), bool), np.ones(len(text), bool)
-    size = min(len(item), len(text))
-    while size >= least:
+    most = min(len(item), len(text))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            size = (low + high + 1) // 2
+            if np.isin(_windows(item, free, size)[1], _windows(text, open_, size)[1]).any():
+                low = size
+            else:
+                high = size - 1
+        if low < least:
+            break
         places = defaultdict(list)
-        for k, h in enumerate(_runs(item, size).tolist()):
+        for k, h in zip(*(x.tolist() for x in _windows(item, free, low)), strict=True):
             places[h].append(k)
-        windows = _runs(text, size)
-        hits = np.flatnonzero(np.isin(windows, np.fromiter(places, np.uint64, len(places))))
-        for at in hits.tolist():
-            for k in places[int(windows[at])]:
-                if (free[k:k + size].all() and open_[at:at + size].all()
-                        and (item[k:k + size] == text[at:at + size]).all()):
-                    free[k:k + size] = open_[at:at + size] = False
-                    break
-        size -= 1
+        at, hashes = _windows(text, open_, low)
+        shared = np.isin(hashes, np.fromiter(places, np.uint64, len(places)))
+        for t, h in zip(at[shared].tolist(), hashes[shared].tolist(), strict=True):
+            if open_[t:t + low].all():
+                for k in places[h]:
+                    if free[k:k + low].all() and (item[k:k + low] == text[t:t + low]).all():
+                        free[k:k + low] = open_[t:t + low] = False
+                        break
+        most = low - 1
     return int((~free).sum())
 
 

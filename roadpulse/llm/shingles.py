@@ -15,7 +15,7 @@ SLICE = 1 << 18
 
 
 @cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd number and of its inverse, modulo 2**64."""
     base = 0xD6E8FEB86659FD93
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, x, np.uint64)], dtype=np.uint64)
@@ -52,7 +52,7 @@ def word_hashes(text: bytes, blank: np.ndarray = BLANK) -> np.ndarray:
         edges = np.flatnonzero(np.diff(np.r_[True, blank[data], True]))
         if len(edges):
             size = 1 << max(10, int(len(data) - 1).bit_length())
-            powers, inverse = _powers(size)
+            powers, inverse = powers_of(size)
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
             found.append((sums[edges[1::2]] - sums[edges[::2]]) * inverse[edges[::2]])

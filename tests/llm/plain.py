@@ -87,3 +87,14 @@ def personal(text):
     found += [("phone", m) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
     spans = ",".join(f"{k}:{m.start()}:{m.end()}" for k, m in found)
     return tuple(sum(k == x for k, _ in found) for x in ("email", "ip", "card", "phone")), spans
+
+
+def tiled(item, text, least=5):
+    """Words of ``item`` covered by greedy tiles, the longest common stretches first."""
+    free, open_ = [True] * len(item), [True] * len(text)
+    for size in range(min(len(item), len(text)), least - 1, -1):
+        for t in range(len(text) - size + 1):
+            for k in range(len(item) - size + 1):
+                if all(open_[t:t + size]) and all(free[k:k + size]) and item[k:k + size] == text[t:t + size]:
+                    free[k:k + size] = open_[t:t + size] = [False] * size
+    return free.count(False)

@@ -132,6 +132,13 @@ def test_repeated_mentions_take_the_label_of_the_first(spark):
     assert [text[s["start"]:s["stop"]] for s in row["spans"]] == ["+49 30 5551234", "030) 555-1234"]
 
 
+def test_greedy_tiles():
+    pick = random.Random(7)
+    for _ in range(300):
+        item, text = ([pick.randint(1, pick.randint(1, 6)) for _ in range(pick.randint(0, n))] for n in (30, 40))
+        assert decontamination.tile(np.array(item, np.int64), np.array(text, np.int64)) == plain.tiled(item, text)
+
+
 def test_leaks_in_any_order(spark):
     item = " ".join(f"q{w}" for w in cases.prose(40).split())
     half = item.split()
