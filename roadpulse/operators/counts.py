@@ -11,15 +11,17 @@ Scale notes
   (map-side) hash aggregate. Everything ordered in time (running and expiring
   totals) works on those interval rows, so a key's window partition holds at
   most one row per 5 s of its life, however many events it sent.
-* Sliding windows use Spark's sliding ``window``: each event is expanded into
-  its six windows inside the codegen'd map stage and partially counted before
-  the single shuffle.
+* Sliding windows are sums of panes (10 s by default): events are dealt by key
+  once and counted per pane, and only panes, not events, are expanded into the
+  windows that hold them, in the same stage.
 * Running and expiring totals share one partitioning (travel, type) and one
   sort; the per-key window steps are stacked without another exchange.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,10 +104,15 @@ def totals_with_expiry(intervals: DataFrame,
 def sliding_counts(events: DataFrame, time_col: str = "event_time",
                    window_s: int = schemas.WINDOW_S, slide_s: int = schemas.SLIDE_S) -> DataFrame:
     """Events per key in each sliding window holding any: emitted_at (window end), total_count."""
-    w = F.window(F.col(time_col), _seconds(window_s), _seconds(slide_s))
-    return (events.groupBy(*KEY, w.alias("w")).count()
-            .select(*KEY, F.col("w.end").alias("emitted_at"),
-                    F.col("count").alias("total_count")))
+    pane_s = math.gcd(window_s, slide_s)
+    panes = (events.repartition(*KEY).groupBy(*KEY, F.window(time_col, _seconds(pane_s)).alias("p")).count()
+             .select(*KEY, F.unix_seconds("p.start").alias("pane"), "count"))
+    first = (F.floor(F.col("pane") / slide_s) + 1) * slide_s
+    ends = F.sequence(first, F.col("pane") + window_s, F.lit(slide_s).cast("bigint"))
+    return (panes.select(*KEY, "count", F.explode(ends).alias("end"))
+            .groupBy(*KEY, "end").agg(F.sum("count").alias("n"))
+            .select(*KEY, F.timestamp_seconds("end").alias("emitted_at"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("total_count")))
 
 
 def with_record_date(counts: DataFrame) -> DataFrame:
