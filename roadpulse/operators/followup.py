@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from roadpulse import schemas
 from roadpulse.functions import geo
-from roadpulse.operators import insights
+from roadpulse.operators import insights, sequence
 
 STOP_COLUMNS = ("source string, travel_id string, stop_start timestamp, stop_end timestamp, duration_s bigint, "
                 "fixes bigint, driver_id string, lat double, lon double")
@@ -31,7 +31,7 @@ def stop_points(events: DataFrame, radius_m: float = 50, shortest_s: int = 180)
         "source", "travel_id", "driver_id", "seq", "event_time", "speed", lat.cast("double").alias("lat"),
         lon.cast("double").alias("lon"))
     order = Window.partitionBy("source", "travel_id").orderBy("event_time", "seq")
-    standing = fixes.withColumn("stretch", F.count_if(F.col("speed") != 0).over(order)).where("speed = 0")
+    standing = fixes.withColumn("stretch", F.count_if(~F.col("speed").eqNullSafe(0.0)).over(order)).where("speed = 0")
     whole = Window.partitionBy("source", "travel_id", "stretch")
     lasted = F.unix_seconds(F.max("event_time").over(whole)) - F.unix_seconds(F.min("event_time").over(whole))
     long_enough = standing.withColumn("lasted", lasted).where(F.col("lasted") >= shortest_s).drop("lasted")
@@ -56,6 +56,31 @@ def stop_points(events: DataFrame, radius_m: float = 50, shortest_s: int = 180)
     return long_enough.groupBy("source", "travel_id", "stretch").applyInPandas(stops, STOP_COLUMNS)
 
 
+def map_playback(events: DataFrame, longest_s: int = 3600) -> DataFrame:
+    """Where every travel was at each full minute, by its latest position then.
+
+    A minute counts if the travel also has a later position, at most
+    ``longest_s`` after the earlier one. Each position and the one before it
+    give the minutes from the one to the other.
+    """
+    lat, lon = geo.coordinate(F.col("lat")), geo.coordinate(F.col("lon"))
+    known = ["event_time", "driver_id", "lat", "lon", "speed"]
+    fixes = (events.where((F.col("event_type") == schemas.GPS) & geo.usable(lat, lon))
+             .groupBy("travel_id", "event_time").agg(F.max_by(F.struct(*known[1:]), "seq").alias("fix"))
+             .select("travel_id", "event_time", "fix.*"))
+    paired = sequence.previous_row(fixes, ["travel_id"], ["event_time"], sequence.hour_block(F.col("event_time")), known)
+    at, before = F.unix_seconds("event_time"), F.unix_seconds("prev_event_time")
+    first = F.when(at - before <= longest_s, F.floor(before / 60) + 1).otherwise(F.ceil(at / 60))
+    last = F.floor(at / 60)
+    minutes = paired.withColumn("minute", F.explode(F.when(first <= last, F.sequence(first, last)))).withColumn(
+        "minute", F.timestamp_seconds(F.col("minute") * 60))
+    fix = F.when(F.col("minute") == F.col("event_time"), F.struct(*known)).otherwise(
+        F.struct(*[F.col(f"prev_{c}").alias(c) for c in known]))
+    return minutes.select("minute", "travel_id", fix.alias("fix")).select(
+        "minute", "travel_id", "fix.driver_id", "fix.lat", "fix.lon", "fix.speed",
+        (F.unix_seconds("minute") - F.unix_seconds("fix.event_time")).alias("age_s"))
+
+
 def monthly_trend(events: DataFrame) -> DataFrame:
     """Per driver and month the share of manoeuvres, and its change from the calendar month before."""
     months = (events.groupBy("driver_id", F.trunc("event_time", "month").alias("month"))

@@ -125,12 +125,11 @@ def driver_ranking(rates: DataFrame, cut_safe: float = 0.2, cut_unsafe: float =
     """Drivers ranked by ascending manoeuvre share (ties share a rank, the next
     skips) and banded safe / moderate / unsafe.
 
-    Ranks come from a range-partitioned numbering, so no single task has to
+    Only the distinct shares are ordered, in blocks, so no single task has to
     sort the whole fleet.
     """
     ranked = sequence.ranks(rates.select("driver_id", "manoeuvre_share"), [],
-                            "manoeuvre_share", ["driver_id"],
-                            sequence.bucket_block(F.col("manoeuvre_share"), SHARE_BLOCK))
+                            "manoeuvre_share", sequence.bucket_block(F.col("manoeuvre_share"), SHARE_BLOCK))
     return ranked.select("driver_id", "manoeuvre_share", F.col("rank").cast("long").alias("rank"),
                          _band(F.col("manoeuvre_share"), cut_safe, cut_unsafe).alias("category"))
 
@@ -141,7 +140,7 @@ def weekly_driver_ranking(events: DataFrame, cut_safe: float = 0.2,
     weekly = _shares(events.withColumn("week_start", F.to_date(F.date_trunc("week", "event_time"))),
                      ["week_start", "driver_id"])
     ranked = sequence.ranks(weekly.select("week_start", "driver_id", "events", "manoeuvre_share"),
-                            ["week_start"], "manoeuvre_share", ["driver_id"],
+                            ["week_start"], "manoeuvre_share",
                             sequence.bucket_block(F.col("manoeuvre_share"), SHARE_BLOCK))
     return ranked.select("week_start", "driver_id", "events", "manoeuvre_share",
                          F.col("rank").cast("long").alias("rank"),

@@ -88,15 +88,17 @@ def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], bloc
         *df.columns, *[F.col(f"_p.{c}").alias(prefix + c) for c in carried])
 
 
-def ranks(df: DataFrame, group: Sequence[str], value: str, tiebreak: Sequence[str],
-          block: Column, name: str = "rank") -> DataFrame:
+def ranks(df: DataFrame, group: Sequence[str], value: str, block: Column, name: str = "rank") -> DataFrame:
     """Adds ``name``: rank of ``value`` within the group, ascending, where equal
-    values share a rank and the next rank skips (1, 1, 3). ``tiebreak`` makes
-    the order unique without changing ranks; ``block`` must not decrease with
-    ``value`` and must be equal for equal values."""
-    numbered = positions(df, group, [value, *tiebreak], block, "_pos")
-    first = numbered.groupBy(*group, value).agg(F.min("_pos").alias(name))
-    return numbered.join(first, [*group, value]).drop("_pos")
+    values share a rank and the next rank skips (1, 1, 3).
+
+    Only the distinct values are ordered, each with its number of rows, so a
+    value that many rows share is never sorted in one task. ``block`` must not
+    decrease with ``value``.
+    """
+    sizes = df.groupBy(*group, value).agg(F.count("*").alias("_n"))
+    upto = running_sum(sizes, group, [value], block, F.col("_n"), "_upto")
+    return df.join(upto.select(*group, value, (F.col("_upto") - F.col("_n") + 1).alias(name)), [*group, value])
 
 
 def hour_block(ts: Column) -> Column:

@@ -503,6 +503,11 @@ def travel_stop_points(spark: SparkSession, folder: str) -> DataFrame:
     return followup.stop_points(fleets[0].unionByName(fleets[1]))
 
 
+def map_playback(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every vehicle was at each full minute, to replay past traffic on the map."""
+    return followup.map_playback(_events(spark, folder, "travel_id", "driver_id", "event_time", "event_type", "lat", "lon", "speed"))
+
+
 def driver_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Share of manoeuvres per driver and month, and its change, for training follow-up."""
     return followup.monthly_trend(_events(spark, folder, "driver_id", "event_type", "event_time"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import os
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,11 +216,9 @@ def travel_windows_job(spark: SparkSession, folder: str, glob: str | None = None
                             src.read_windows_store(spark, folder))
 
 
-def history_backfill(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """The whole processing once, in batch, over everything retained: writes the
-    raw, totals and window tables and the quarantine, then summarises them."""
+def _backfilled(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw, totals and window tables and the quarantine, from everything retained."""
     use_utc(spark)
-    root = output_root or work_dir(spark, "backfill")
     landed = src.read_messages(spark, folder)
     # Decode once: the four outputs read the same decoded records.
     decoded = materialize(messages.decoded(landed)
@@ -227,7 +226,7 @@ def history_backfill(spark: SparkSession, folder: str, output_root: str | None =
                           .dropDuplicates(["seq"]))
     events = messages.events_from_decoded(decoded)
     raw_store, totals_store, windows_store = _stores(spark, folder)
-    outputs = {
+    return {
         "raw": tables.merge_raw(raw_store, events),
         "totals": tables.merge_counts(totals_store, tables.count_upsert(
             counts.with_record_date(counts.expiring_totals(events)))),
@@ -235,12 +234,51 @@ def history_backfill(spark: SparkSession, folder: str, output_root: str | None =
             counts.with_record_date(counts.sliding_counts(events)))),
         "quarantine": messages.rejects_from_decoded(decoded),
     }
-    for name, df in outputs.items():
+
+
+def history_backfill(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """The whole processing once, in batch, over everything retained: writes the
+    raw, totals and window tables and the quarantine, then summarises them."""
+    root = output_root or work_dir(spark, "backfill")
+    for name, df in _backfilled(spark, folder).items():
         df.write.mode("overwrite").parquet(os.path.join(root, name))
     read = {n: spark.read.parquet(os.path.join(root, n)) for n in ("raw", "totals", "windows")}
     return tables.table_summary(read["raw"], read["totals"], read["windows"])
 
 
+def driver_erasure(spark: SparkSession, folder: str, driver: str | None = None,
+                   output_root: str | None = None) -> DataFrame:
+    """The backfilled tables without one driver, who asked to be erased: their
+    raw events, and the counts of every travel they drove.
+
+    The rows to erase are left out as the tables are written, so the written
+    tables never hold them. Without ``driver`` it is the one with the most raw
+    rows. Returns removed_rows, kept_rows and kept_travels per table.
+    """
+    root = output_root or work_dir(spark, "erasure")
+    full = _backfilled(spark, folder)
+    drives = materialize(full["raw"].groupBy("driverid", "travelid").agg(F.count("*").alias("n")))
+    if driver is None:
+        most = drives.groupBy("driverid").agg(F.sum("n").alias("n")).agg(F.min_by("driverid", F.struct(-F.col("n"), "driverid")))
+        driver = most.first()[0]
+    travels = drives.where(F.col("driverid") == F.lit(driver)).select("travelid", "n")
+    erased = F.col("driverid").eqNullSafe(F.lit(driver))
+    parts = {"raw_events": (travels.select(F.sum("n").alias("n")), full["raw"].where(~erased))}
+    for name, table in (("travel_totals", full["totals"]), ("window_counts", full["windows"])):
+        parts[name] = (table.join(travels, "travelid", "left_semi").select(F.count("*").alias("n")),
+                       table.join(travels, "travelid", "left_anti"))
+    counted = []
+    for name, (removed, kept) in parts.items():
+        path = os.path.join(root, name)
+        kept.write.mode("overwrite").parquet(path)
+        written = spark.read.schema(kept.schema).parquet(path)
+        counted.append(removed.selectExpr(f"'{name}' AS table_name", "n AS removed", "0L AS kept", "0L AS travels"))
+        counted.append(written.selectExpr("count(*) AS kept", "count(DISTINCT travelid) AS travels").selectExpr(
+            f"'{name}' AS table_name", "0L AS removed", "kept", "travels"))
+    return reduce(DataFrame.unionByName, counted).groupBy("table_name").agg(
+        F.sum("removed").alias("removed_rows"), F.sum("kept").alias("kept_rows"), F.sum("travels").alias("kept_travels"))
+
+
 def event_publisher(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the stored events as keyless JSON messages to a message folder,
     then read the folder back: msg_key, payload and the key it carries."""

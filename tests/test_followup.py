@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from conftest import data_dir
 from golden import MESSAGE_DDL, message_rows
 from pyspark.sql import functions as F
 
-from roadpulse.operators import insights, messages
-from roadpulse.plans import catalog
+from roadpulse.operators import followup, insights, messages
+from roadpulse.plans import catalog, streams
 from roadpulse.sources import tables as src
 
 MANOEUVRES = ("Aggressive Right", "Aggressive Left", "Sudden Acceleration", "Hard Braking")
@@ -55,6 +57,55 @@ def test_stop_points(spark, events):
     assert {tuple(r) for r in catalog.travel_stop_points(spark, data_dir("sf0.001")).collect()} == expected
 
 
+def test_map_playback(spark, events):
+    travels = defaultdict(dict)
+    for e in sorted(events, key=lambda e: e["seq"]):
+        lat, lon = e["lat"] or "", e["lon"] or ""
+        plain = all(re.fullmatch(r"-?[0-9]+([.][0-9]+)?", x) for x in (lat, lon))
+        if (e["source"] == src.MESSAGES and e["event_type"] == "GPS" and plain and (float(lat), float(lon)) != (0, 0)
+                and abs(float(lat)) <= 90 and abs(float(lon)) <= 180):
+            travels[e["travel_id"]][int(e["event_time"].replace(tzinfo=dt.timezone.utc).timestamp())] = e
+    expected = set()
+    for travel, fixes in travels.items():
+        times = sorted(fixes)
+        for minute in range(-(-times[0] // 60) * 60, times[-1] + 1, 60):
+            k = bisect.bisect_left(times, minute)
+            before = minute if times[k] == minute else times[k - 1]
+            if times[k] - before <= 3600:
+                e = fixes[before]
+                expected.add((dt.datetime.fromtimestamp(minute, dt.timezone.utc).replace(tzinfo=None), travel, e["driver_id"],
+                              e["lat"], e["lon"], e["speed"], minute - before))
+    rows = catalog.map_playback(spark, data_dir("sf0.001")).select(
+        F.date_format("minute", "yyyy-MM-dd HH:mm:ss"), "travel_id", "driver_id", "lat", "lon", "speed", "age_s").collect()
+    assert expected and len(rows) == len(expected)
+    assert {tuple(r) for r in rows} == {(f"{e[0]:%Y-%m-%d %H:%M:%S}", *e[1:]) for e in expected}
+
+
+def test_a_fix_without_speed_ends_a_stop(spark):
+    fixes = [("s", "T", "D", k, k * 100, None if k == 2 else 0.0, "47.5", "11.5", "GPS") for k in range(5)]
+    events = spark.createDataFrame(fixes, "source string, travel_id string, driver_id string, seq long, at long, speed double, "
+                                          "lat string, lon string, event_type string")
+    assert followup.stop_points(events.withColumn("event_time", F.timestamp_seconds("at"))).count() == 0
+
+
+def test_driver_erasure(spark, scratch):
+    folder = data_dir("sf0.001")
+    streams.history_backfill(spark, folder, f"{scratch}/full")
+    names = {"raw_events": "raw", "travel_totals": "totals", "window_counts": "windows"}
+    full = {n: spark.read.parquet(f"{scratch}/full/{p}").drop("eventtype").collect() for n, p in names.items()}
+    sizes = Counter(r.driverid for r in full["raw_events"])
+    driver = min(sizes, key=lambda d: (-sizes[d], d))
+    gone = {r.travelid for r in full["raw_events"] if r.driverid == driver}
+    for given in (None, driver, "nobody"):
+        rows = {r.table_name: r for r in streams.driver_erasure(spark, folder, given, f"{scratch}/kept-{given}").collect()}
+        for name, own in full.items():
+            stays = [r for r in own if given == "nobody" or (
+                r.driverid != driver if name == "raw_events" else r.travelid not in gone)]
+            written = spark.read.parquet(f"{scratch}/kept-{given}/{name}").drop("eventtype").collect()
+            assert Counter(written) == Counter(stays)
+            assert tuple(rows[name]) == (name, len(own) - len(stays), len(stays), len({r.travelid for r in stays}))
+
+
 def test_monthly_trend(spark, events):
     months = defaultdict(list)
     for e in events:

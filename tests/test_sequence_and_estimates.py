@@ -43,7 +43,7 @@ def test_positions_and_previous_row_match_windows(spark):
 def test_ranks_match_rank_window(spark):
     df = _skewed(spark).withColumn("v", F.round("x", 2))
     exp = {r.seq: r.r for r in df.select("seq", F.rank().over(Window.orderBy("v")).alias("r")).collect()}
-    got = sequence.ranks(df, [], "v", ["seq"], sequence.bucket_block(F.col("v"), 1 / 16))
+    got = sequence.ranks(df, [], "v", sequence.bucket_block(F.col("v"), 1 / 16))
     assert {r.seq: r["rank"] for r in got.collect()} == exp
 
 
