@@ -20,8 +20,8 @@ def pass_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return neardup.distinct(docs)
+    """One document of each near-duplicate group, with texts linked from a similarity of 0.8."""
+    return neardup.distinct(docs, percent=80)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

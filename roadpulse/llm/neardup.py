@@ -5,7 +5,8 @@ If two signatures differ in fewer than twice as many places as there are
 chunks, some chunk has at most one difference (pigeonhole), so both texts
 share one of the keys that leave out one place of a chunk. Every pair within
 that distance therefore meets under a key, and at the similarities that count
-nearly no pair lies beyond it: 25 of 65 places, where 0.85 expects ten.
+nearly no pair lies beyond it: 25 of 65 places, where 0.85 expects ten and 0.8
+expects thirteen.
 
 Texts that meet under keys, directly or through others, are a family. Each
 pair of texts in a family is compared on the full shingle sets, in blocks of a

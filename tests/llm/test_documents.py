@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from roadpulse.llm import decontamination, neardup, packing, pii, queries, tokens
 from tests.llm import cases, plain
 
@@ -109,6 +110,14 @@ def test_near_duplicate_groups(spark, tmp_path):
     assert left.schema == docs.schema and left.count() == sum(r["kept"] for r in rows.values())
 
 
+def test_the_pipeline_links_texts_from_a_similarity_of_four_fifths(spark):
+    words = cases.prose(104).split()
+    texts = [" ".join(words), " ".join([*words[:20], "changed", *words[21:50], "again", *words[51:]])]
+    a, b = map(plain.shingles, texts)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    assert corpus_pipeline.drop_near_duplicates(spark, cases.documents(spark, texts), "").count() == 1
+
+
 def test_families_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 8)
     words = cases.prose(100).split()
