@@ -3,9 +3,9 @@
 A line that a large share of a host's documents carry is boilerplate. Lines
 are normalised and hashed, the distinct documents of each are counted per
 host, lines above the limit are removed, and a document with little text left
-is rejected. Documents that share their smallest word hash count as one, so
-the copies and near copies of a document don't turn its own lines into
-boilerplate: choosing among copies is the work of near-duplicate removal.
+is rejected. Documents of the same text count as one, so the copies of a
+document don't turn its own lines into boilerplate. Texts that differ at all
+count each, as those that are mostly boilerplate differ in little else.
 
 Everything runs as built-in expressions in the JVM.
 """
@@ -62,11 +62,11 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source", carry: li
         whole_row(docs, carry).alias("row"), F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"),
         F.array_remove(F.split(body, BLANK), "").alias("words"),
         F.filter(F.split(body, "\n"), lambda x: x.rlike(INK)).alias("lines"),
-        (F.octet_length(body) - F.octet_length(F.regexp_replace(body, SYMBOLS, ""))).cast("bigint").alias("n_symbols"))
+        (F.octet_length(body) - F.octet_length(F.regexp_replace(body, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        F.xxhash64(body).alias("digest"))
     counted = split.select(
-        "row", "host", "n_symbols", "words", F.size("words").cast("bigint").alias("n_words"),
+        "row", "host", "n_symbols", "digest", "words", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
-        F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("sketch"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.transform("lines", lambda x: F.struct(
             _line_key(F.col("host"), x).alias("key"), F.length(x).alias("chars"))).alias("lines"))
@@ -75,9 +75,9 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source", carry: li
 
 def common_lines(measured: DataFrame, share: float, least: int) -> DataFrame:
     """Keys of the lines that at least ``share`` of their host's distinct documents, and ``least`` of them, carry."""
-    lines = measured.select("host", "sketch", F.explode("lines.key").alias("key"))
-    spread = lines.groupBy("host", "key").agg(F.countDistinct("sketch").alias("n")).where(F.col("n") >= least)
-    hosts = measured.groupBy("host").agg(F.countDistinct("sketch").alias("documents"))
+    lines = measured.select("host", "digest", F.explode("lines.key").alias("key"))
+    spread = lines.groupBy("host", "key").agg(F.countDistinct("digest").alias("n")).where(F.col("n") >= least)
+    hosts = measured.groupBy("host").agg(F.countDistinct("digest").alias("documents"))
     return spread.join(hosts, "host").where(F.col("n") >= share * F.col("documents")).select("key")
 
 
