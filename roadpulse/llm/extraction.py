@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -29,19 +30,58 @@ APART = frozenset("head nav header footer aside form button select dialog menu i
 #: Elements that stand inside a line; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub "
                    "sup time tt u var wbr".split())
-#: Names in class, id or role of what surrounds the text.
-NOISE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|banner|promo[a-z]*|"""
-                   r"""sidebar|menu|nav|navbar|navigation|breadcrumbs?|cookies?|consent|notices?|popup|modal|comments?|disqus|"""
-                   r"""repl(?:y|ies)|share|social|related|newsletter|subscribe|footer|header|complementary|contentinfo)(?![a-z])""", re.I)
+#: Elements without content.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold the page or its text, whatever their class says about the layout.
+TEXT = frozenset("html body main article".split())
+#: Blocks that end an open paragraph.
+BLOCKS = frozenset("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+                   "h5 h6 header hr main menu nav ol p pre section table ul".split())
+#: Elements whose end tag is optional: those that a new one ends, and those around it beyond which it ends none.
+SIBLINGS = {tag: (frozenset(ended.split()), frozenset(around.split())) for tag, ended, around in (
+    ("li", "li", "ul ol menu"), ("dt", "dt dd", "dl"), ("dd", "dt dd", "dl"), ("td", "td th", "tr table"),
+    ("th", "td th", "tr table"), ("tr", "tr", "table"), ("tbody", "tbody thead tfoot", "table"))}
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names in class, id or role of what surrounds the text, alone or with others and with words for a part of a page.
+NOISE = (r"ads?|advert[a-z]*|sponsor[a-z]*|banner|promo[a-z]*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|cookies?|consent|"
+         r"notices?|popup|modal|comments?|disqus|repl(?:y|ies)|share|social|related|newsletter|subscribe|footer|header|"
+         r"complementary|contentinfo")
+PART = r"area|bar|block|box|buttons?|container|form|links?|list|posts?|articles?|section|widgets?|wrapper|[0-9]+"
+NOISY = re.compile(rf"(?:(?:site|main|top|bottom|widget)[-_]+)?(?:{NOISE})(?:[-_]+(?:{NOISE}|{PART}))*", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*["']?([^"'>]*)""", re.I)
 #: How much of the leading container's votes a deeper one needs to replace it.
 NEARLY = 0.8
+READABLE = re.compile(r"/(?:article|main)\b[^/]*$")
+
+
+@lru_cache(4096)
+def noisy(attributes: str) -> bool:
+    """Whether a whole name in class, id or role is one of what surrounds the text."""
+    return any(NOISY.fullmatch(name) for m in NAMED.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
+def _ended(stack: list[tuple[str, str]], tag: str) -> int:
+    """How many open elements stay open when a ``tag`` begins, by the rules for optional end tags."""
+    if tag in SIBLINGS:
+        ended, around = SIBLINGS[tag]
+        for k in range(len(stack) - 1, -1, -1):
+            if stack[k][0] in ended:
+                return k
+            if stack[k][0] in around:
+                break
+    elif tag in BLOCKS:
+        for k in range(len(stack) - 1, -1, -1):
+            if stack[k][0] == "p":
+                return k
+            if stack[k][0] not in INLINE:
+                break
+    return len(stack)
 
 
 def pieces(html: str) -> list[tuple[str, str, bool]]:
     """(container path, text, whether it is a link) of a page's text in order; a blank stands for a block's end."""
     found: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str]] = []  # open containers with their path, which is empty in parts set apart
+    stack: list[tuple[str, str]] = []  # open elements with their path, which is empty in parts set apart
     path, linked, at = "page", False, 0
 
     def text(end: int) -> None:
@@ -65,11 +105,15 @@ def pieces(html: str) -> list[tuple[str, str, bool]]:
                     del stack[k:]
                     path = stack[-1][1] if stack else "page"
                     break
-        elif (tag in CONTAINERS or tag in APART or NOISE.search(m[4])) and not m[4].endswith("/") and tag not in (
-                "br", "hr", "img", "input", "meta", "link"):
-            if not path or tag in APART or NOISE.search(m[4]):
+            continue
+        if (left := _ended(stack, tag)) < len(stack):
+            del stack[left:]
+            path = stack[-1][1] if stack else "page"
+        apart = tag in APART or (tag not in TEXT and m[4] and noisy(m[4]))
+        if (apart or tag not in INLINE) and tag not in VOID and not m[4].endswith("/"):
+            if not path or apart:
                 path = ""
-            elif not re.search(r"/(?:article|main)\b[^/]*$", path):  # these are never split further
+            elif tag in CONTAINERS and not READABLE.search(path):  # those are never split further
                 name = CLASS.search(m[4])
                 own = re.sub(r"[0-9]+", "", ".".join(name[1].lower().split())) if name else ""
                 path = f"{path}/{tag}{'.' + own if own else ''}"

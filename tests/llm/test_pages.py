@@ -33,6 +33,27 @@ def test_main_texts(spark):
     assert extraction.extract(pages.limit(0)).count() == 0
 
 
+def text_of(html):
+    return extraction.main_text(extraction.pieces(html), None)
+
+
+def test_layout_classes_do_not_hide_the_text():
+    for names in ('class="home no-sidebar"', 'class="single has-sidebar"', 'class="post comments-open"', 'id="related-work"',
+                  'class="sidebar"'):
+        assert text_of(f"<body {names}><article {names}><p>All of it.</article>") == "All of it."
+    for names in ("no-sidebar", "comments-open", "related-work"):
+        assert text_of(f'<body><div class="{names}"><p>All of it.</div>') == "All of it."
+    for names in ("wide sidebar", "cookie-notice", "site-footer", "comments-area"):
+        assert text_of(f'<body><p>All of it.</p><div class="{names}">Not this.</div>') == "All of it."
+
+
+def test_noise_without_an_end_tag_ends_with_the_next_block():
+    assert text_of("<article><p class=ad>Buy<p>One.<p>Two.</article>") == "One. Two."
+    assert text_of("<article><p class=ad>Buy <span class=promo>now<h2>One.</h2>Two.</article>") == "One. Two."
+    assert text_of("<article><ul><li class=share>Send<li>One.</ul><p>Two.</article>") == "One. Two."
+    assert text_of("<article><ul><li>One.<li class=share>Send</ul><p>Two.</article>") == "One. Two."
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [*PAGES, (9, "u", PAGES[0][2]), (8, "u\nv", PAGES[0][2]), (10, None, "é" * 49), (11, None, "é" * 49), (12, "big", "z" * 300_000)]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
