@@ -1,10 +1,12 @@
 """Main text of web pages by consensus on where each host keeps it.
 
-Every page says how its running text is spread over its containers, written
-as paths of tags and classes without numbers. A host's pages vote, and the
-deepest container that holds nearly all the text on most of them wins. Each
-page is then read again at the winning path; a page without it uses its own
-best container. Menus, adverts, comments and the like never count.
+Every page names the containers that hold its running text, written as paths
+of tags and classes without numbers. A host's pages vote, and the deepest
+container that most of them name wins. Only an ``article`` or ``main`` may leave
+text outside; any other container has to hold all that is not a menu, an advert,
+a comment or the like. Each page is then read again at the winning path, or
+around it where the page has more text beside it; a page without that path uses
+its own best container.
 """
 
 from __future__ import annotations
@@ -123,7 +125,7 @@ def pieces(html: str) -> list[tuple[str, str, bool]]:
 
 
 def shares(found: list[tuple[str, str, bool]]) -> dict[str, float]:
-    """The share of a page's text outside links that lies in each container, those around it included."""
+    """The containers that hold all of a page's text outside links, and the share in each article or main part."""
     own: Counter[str] = Counter()
     for path, piece, linked in found:
         if path and not linked:
@@ -134,7 +136,7 @@ def shares(found: list[tuple[str, str, bool]]) -> dict[str, float]:
             inside[path] += n
             path = path.rpartition("/")[0]
     total = sum(own.values())
-    return {path: n / total for path, n in inside.items()} if total else {}
+    return {path: n / total for path, n in inside.items() if n == total or READABLE.search(path)} if total else {}
 
 
 def deepest(votes: dict[str, float]) -> str | None:
@@ -144,11 +146,18 @@ def deepest(votes: dict[str, float]) -> str | None:
 
 
 def main_text(found: list[tuple[str, str, bool]], path: str | None) -> str:
-    """The text at a container path, white space made single; a page without that path uses its own best container."""
+    """The text at a container path, white space made single.
+
+    Where the page has text beside that container, the one around both is
+    read. A page without that path uses its own best container.
+    """
+    own = shares(found)
     if path is None or not any(p == path or p.startswith(path + "/") for p, _, _ in found):
-        path = deepest(shares(found))
+        path = deepest(own)
     if path is None:
         return ""
+    while own and path not in own and "/" in path:
+        path = path.rpartition("/")[0]
     return " ".join("".join(x for p, x, _ in found if p == path or p.startswith(path + "/")).split())
 
 

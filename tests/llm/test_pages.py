@@ -54,6 +54,17 @@ def test_noise_without_an_end_tag_ends_with_the_next_block():
     assert text_of("<article><ul><li>One.<li class=share>Send</ul><p>Two.</article>") == "One. Two."
 
 
+def test_headline_and_lead_beside_the_body_are_kept(spark):
+    whole = ("<body><div class=menu>Menu</div><div class=story><h1>Head line</h1><div class=lead>The lead.</div>"
+             f"<div class=text>{cases.prose(60)}</div></div></body>")
+    bare = f"<body><div class=story><div class=text>{cases.prose(50, 2)}</div></div></body>"
+    for many, few in ((whole, bare), (bare, whole)):
+        rows = [(k, "https://c.example.com/", few if k == 0 else many) for k in range(10)]
+        pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+        texts = {r["text"] for r in extraction.extract(pages).collect()}
+        assert texts == {"Head line The lead. " + cases.prose(60), cases.prose(50, 2)}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [*PAGES, (9, "u", PAGES[0][2]), (8, "u\nv", PAGES[0][2]), (10, None, "é" * 49), (11, None, "é" * 49), (12, "big", "z" * 300_000)]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
