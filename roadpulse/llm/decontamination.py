@@ -36,11 +36,12 @@ def words(text: str) -> list[bytes]:
 
 @dataclass
 class Items:
-    """A block of benchmark items: their word codes, and where each run of words stands."""
+    """A block of benchmark items: their word codes and runs of words, and which items hold each run."""
 
     ids: list
     codes: dict[bytes, int]
     texts: list[np.ndarray]
+    hashed: list[np.ndarray]
     runs: np.ndarray
     owners: list[list[int]]
 
@@ -61,12 +62,13 @@ def index(rows: list[tuple]) -> Items:
     """The index of (id, text) rows. Items of fewer words than a common run are matched as a whole run of their own."""
     codes: dict[bytes, int] = {}
     texts = [np.array([codes.setdefault(w, len(codes) + 1) for w in words(text or "")], np.int64) for _, text in rows]
+    hashed = [_runs(text) for text in texts]
     owners = defaultdict(list)
-    for k, text in enumerate(texts):
-        for run in np.unique(_runs(text)).tolist():
+    for k, own in enumerate(hashed):
+        for run in np.unique(own).tolist():
             owners[run].append(k)
     runs = sorted(owners)
-    return Items([i for i, _ in rows], codes, texts, np.array(runs, np.uint64), [owners[r] for r in runs])
+    return Items([i for i, _ in rows], codes, texts, hashed, np.array(runs, np.uint64), [owners[r] for r in runs])
 
 
 def _windows(codes: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +114,14 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = RUN) -> int:
     return int((~free).sum())
 
 
+def _within(starts: np.ndarray | list[int], size: int) -> np.ndarray:
+    """Which of ``size`` words lie in a run that begins at one of the places."""
+    inside = np.zeros(size, bool)
+    for k in range(RUN):
+        inside[np.asarray(starts, np.int64) + k] = True
+    return inside
+
+
 def leaks(text: str, items: Items, cover: float) -> list[tuple]:
     """(id, common words, words) of the items that a text covers to at least ``cover``."""
     own = words(text)
@@ -130,13 +140,13 @@ def leaks(text: str, items: Items, cover: float) -> list[tuple]:
     found = []
     for k, places in sorted(seeds.items()):
         item = items.texts[k]
-        inside = np.zeros(len(codes) + 1, bool)
-        for p in places:
-            inside[p:p + RUN] = True
-        near = np.where(inside[:-1], codes, 0)
-        if len(np.unique(near[near > 0])) < cover * len(np.unique(item)):
+        # Tiles lie in shared runs, so they never cover more of the item than those do.
+        shared = np.flatnonzero(np.isin(items.hashed[k], runs[places]))
+        if _within(shared, len(item)).sum() < cover * len(item):
             continue
-        cut = np.flatnonzero(np.diff(np.r_[False, inside[:-1], False].astype(np.int8)))
+        inside = _within(places, len(codes))
+        near = np.where(inside, codes, 0)
+        cut = np.flatnonzero(np.diff(np.r_[False, inside, False].astype(np.int8)))
         stretches = [np.r_[near[a:b], 0] for a, b in zip(cut[::2], cut[1::2], strict=True)]
         covered = tile(item, np.concatenate(stretches))
         if covered >= cover * len(item):

@@ -162,6 +162,14 @@ def test_leaks_in_any_order(spark):
     assert decontamination.matches(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_of_items_that_repeat_words(spark):
+    first, again = cases.prose(7, 1), cases.prose(10, 2)
+    items = spark.createDataFrame([(1, " ".join([first, again, again, again]))], "item_id bigint, text string")
+    docs = cases.documents(spark, [f"{cases.prose(20, 3)} {again} {again} {again}", f"{again} {again}"])
+    found = decontamination.matches(docs, items).collect()
+    assert [(r["row"]["doc_id"], r["n_common"], r["n_words"]) for r in found] == [(0, 30, 37)]
+
+
 def test_empty_tables(spark):
     docs = cases.documents(spark, [])
     path = queries.tokenizer_file()
