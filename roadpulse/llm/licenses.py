@@ -4,7 +4,8 @@ Every document is hashed as rolling pairs of words and joined to the places
 of those pairs in a set of license notices. Hits of one notice at one offset
 (document place minus notice place) lie on a diagonal and vote for a passage
 there. Diagonals next to each other are merged, which bridges inserted or
-missing words, and a passage counts when its votes cover enough of the notice.
+missing words. A merged passage is then verified: it counts when the notice's
+places that follow each other in it, each once, cover enough of the notice.
 
 Short license names are notices too, of which every pair has to match.
 """
@@ -52,6 +53,20 @@ def _pairs(words: str) -> Column:
     return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
 
 
+def _in_order(hits: Column) -> Column:
+    """How many notice places of (at, -place) hits follow each other in both the document and the notice.
+
+    The longest rising run of places, by keeping the smallest last place of
+    the runs of each length. Of several places at one word only one can count.
+    """
+    def extend(ends: Column, hit: Column) -> Column:
+        place = -hit["back"]
+        shorter = F.size(F.filter(ends, lambda e: e < place))
+        return F.concat(F.slice(ends, F.lit(1), shorter), F.array(place), F.slice(ends, shorter + 2, F.size(ends)))
+
+    return F.size(F.aggregate(F.sort_array(hits), F.array().cast("array<int>"), extend))
+
+
 def templates(spark: SparkSession, names=NAMES, notices=NOTICES) -> DataFrame:
     """Places of the notices' word pairs: pair, notice, place, label, whole (all pairs must match), pairs."""
     rows = []
@@ -71,7 +86,7 @@ def scan(docs: DataFrame, text: str = "text", carry: list[str] | None = None, na
     ``row`` holds the carried columns, ``n_words`` the word count, ``names``
     the passages of license names and ``notices`` those of longer notices, as
     arrays of (start, label, score); both are null where there are none.
-    ``cover`` is the share of a notice's pairs that must vote for it and
+    ``cover`` is the share of a notice's pairs that must be there in order and
     ``slack`` the number of words by which merged diagonals may differ. A null
     or empty text has no words; a repeated row is a document of its own.
     """
@@ -86,16 +101,18 @@ def scan(docs: DataFrame, text: str = "text", carry: list[str] | None = None, na
 
     hits = (rows.select("id", F.explode("seeds").alias("s")).join(F.broadcast(places), F.col("s.pair") == places["pair"])
             .select("id", "notice", "label", "whole", "pairs", "place", (F.col("s.at") - F.col("place")).alias("offset")))
-    votes = hits.groupBy("id", "notice", "label", "whole", "pairs", "offset").agg(F.countDistinct("place").alias("votes"))
+    votes = hits.groupBy("id", "notice", "label", "whole", "pairs", "offset").agg(
+        F.collect_set("place").alias("places")).withColumn("votes", F.size("places"))
     names_found = votes.where(F.col("whole") & (F.col("votes") == F.col("pairs"))).select(
         "id", "whole", F.struct(F.col("offset").alias("start"), "label", F.lit(1.0).alias("score")).alias("hit"))
 
     near = Window.partitionBy("id", "notice").orderBy("offset")
     fresh = F.coalesce((F.col("offset") - F.lag("offset").over(near) > slack).cast("int"), F.lit(1))
+    placed = F.transform("places", lambda p: F.struct((F.col("offset") + p).alias("at"), (-p).alias("back")))
     merged = (votes.where(~F.col("whole")).withColumn("fresh", fresh).withColumn("passage", F.sum("fresh").over(near))
               .groupBy("id", "notice", "label", "whole", "pairs", "passage")
-              .agg(F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("score"),
-                   F.max_by("offset", "votes").alias("offset")))
+              .agg(F.flatten(F.collect_list(placed)).alias("hits"), F.max_by("offset", "votes").alias("offset"))
+              .withColumn("score", _in_order(F.col("hits")) / F.col("pairs")))
     notices_found = merged.where(F.col("score") >= cover).select(
         "id", "whole", F.struct(F.greatest("offset", F.lit(0)).alias("start"), "label", "score").alias("hit"))
     found = names_found.unionByName(notices_found).groupBy("id").agg(
