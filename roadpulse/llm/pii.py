@@ -79,7 +79,10 @@ def _form(mention: str) -> str:
 
 
 def _nodes(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], list[str], list[str]]:
-    """Patterned spans, then all nodes in text order with their form and the key of the thing they mention."""
+    """Patterned spans, then all nodes in text order with their form and the key of the thing they mention.
+
+    A text without other mentions has nothing to settle, so it has no nodes, and the forms are those of its patterned spans.
+    """
     base = patterned(text)
     taken = sorted((a, b) for _, a, b in base)
     loose, k = [], 0
@@ -89,8 +92,8 @@ def _nodes(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int,
         if k == len(taken) or taken[k][0] >= m.end():
             loose.append((-1, m.start(), m.end()))
     nodes = sorted([*base, *loose], key=lambda s: (s[1], s[2], s[0])) if loose else []
-    mentions = [text[a:b] for _, a, b in nodes]
-    keys = [x.partition("@")[0].lower() if "@" in x else _digits(x)[-7:] for x in mentions]
+    mentions = [text[a:b] for _, a, b in nodes or base]
+    keys = [x.partition("@")[0].lower() if "@" in x else _digits(x)[-7:] for x in mentions] if nodes else []
     return base, nodes, [_form(x) for x in mentions], keys
 
 
@@ -129,14 +132,15 @@ def infer(labels: list[int], votes: np.ndarray, keys: list[str]) -> np.ndarray:
     return own / own.sum(axis=1, keepdims=True)
 
 
-def _votes(nodes: DataFrame, unsure: float = 0.7, prior: float = 1.0) -> dict[str, list[float]]:
+def _votes(scanned: DataFrame, unsure: float = 0.7, prior: float = 1.0) -> dict[str, list[float]]:
     """Log chance of no label and of each kind by form.
 
     The kinds share what ``unsure`` leaves, as they share the patterned spans
     of the form, so a form alone never makes a mention personal. There are a
     few dozen forms, whatever the input.
     """
-    counts = nodes.select(F.explode(F.arrays_zip("nodes.kind", "forms")).alias("n")).groupBy("n.forms", "n.kind").count()
+    kinds = F.when(F.size("nodes") > 0, F.col("nodes.kind")).otherwise(F.col("found.kind"))
+    counts = scanned.select(F.explode(F.arrays_zip(kinds.alias("kind"), "forms")).alias("n")).groupBy("n.forms", "n.kind").count()
     table: dict[str, list[float]] = {}
     for form, kind, n in counts.collect():
         own = table.setdefault(form, [prior] * len(KINDS))

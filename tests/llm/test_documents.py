@@ -141,6 +141,15 @@ def test_repeated_mentions_take_the_label_of_the_first(spark):
     assert [text[s["start"]:s["stop"]] for s in row["spans"]] == ["+49 30 5551234", "030) 555-1234"]
 
 
+def test_forms_are_counted_over_all_documents(spark, monkeypatch):
+    # Made-up numbers.
+    seen, votes = [], pii._votes
+    monkeypatch.setattr(pii, "_votes", lambda scanned: seen.append(votes(scanned)) or seen[-1])
+    texts = ["Call +49 30 5551234, or 030 5551234."] + ["The card is 4111 1111 1111 1111."] * 5
+    pii.find(cases.documents(spark, texts)).count()
+    assert "16:0" in seen[0] and seen[0]["16:0"][3] > seen[0]["16:0"][4]
+
+
 def test_greedy_tiles():
     pick = random.Random(7)
     for _ in range(300):
