@@ -7,7 +7,7 @@ not spend is carried on to the next window: deficit round-robin. Because the
 window of a segment follows from its place in the queue alone, no window waits
 for another one: tasks count tokens per source as they encode, and running
 totals over the tasks carry the queues, and with them the deficits, from one
-partition to the next. A source that runs dry drops out and the others go on.
+partition to the next. When a source runs dry, those left share its quantum.
 
 Inside a window the sources alternate, and the stream is cut into sequences.
 """
@@ -15,12 +15,12 @@ Inside a window the sources alternate, and the stream is cut into sequences.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -69,8 +69,29 @@ def _queues(encoded: DataFrame, window: int, mixture: dict[str, float] | None) -
     every = weights.agg(F.sum("weight").alias("all"))
     quanta = weights.join(F.broadcast(every)).select(
         "source", F.greatest(F.col("weight") / F.greatest("all", F.lit(1e-9)) * window, F.lit(1.0)).alias("quantum"))
-    return parts.select("source", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("earlier")).join(
-        quanta, "source")
+    before = F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
+    return parts.select("source", "part", before.alias("earlier"), (before + F.col("tokens")).alias("until")).join(quanta, "source")
+
+
+def _shared_turns(queues: DataFrame) -> Callable[[Column], Column]:
+    """From turns by fixed quanta to turns in which the sources left share the quanta of dry ones.
+
+    After so many fixed quanta each source has served its tokens or run dry,
+    and what all have served together fills the windows. Between two sources'
+    ends that grows in a straight line.
+    """
+    ends = queues.groupBy("source", "quantum").agg(F.max("until").alias("total")).groupBy(
+        (F.col("total") / F.col("quantum")).alias("end")).agg(F.sum("quantum").alias("quantum")).orderBy("end").collect()
+    at = np.array([0.0, *[r["end"] for r in ends]])
+    dry = np.cumsum([0.0, *[r["quantum"] for r in ends]])
+    every = dry[-1]
+    filled = np.r_[0.0, np.cumsum(np.diff(at) * (every - dry[:-1]) / every)] if len(ends) else at
+
+    @F.arrow_udf("double")
+    def share(turn: pa.Array) -> pa.Array:
+        return pa.array(np.interp(turn.to_numpy(zero_copy_only=False), at, filled))
+
+    return share
 
 
 def _fill(table: pa.Table, sequence: int) -> pa.Table:
@@ -110,7 +131,7 @@ def pack(docs: DataFrame, path: str, text: str = "text", source: str = "source",
     before it), ``length``, ``ids`` (little-endian 32-bit), ``sequence_id`` and
     ``offset``. ``mixture`` gives the sources' target shares, by default their
     shares of all tokens; a source without one comes a token a window at a
-    time. Only a window's last sequence can be short. A null source is a queue
+    time as long as others last. Only a window's last sequence can be short. A null source is a queue
     of its own, and a repeated row is packed again.
     """
     encoded = keep(_encode(docs, path, text, source, carry, end), "token-ids")
@@ -120,7 +141,10 @@ def pack(docs: DataFrame, path: str, text: str = "text", source: str = "source",
                 .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(sequence))))
                 .withColumn("ids", F.substring("ids", (F.col("start") * width + 1).cast("int"), (width * sequence).cast("int"))))
     last = F.col("earlier") + F.col("before") + F.least(F.col("start") + sequence, "doc_tokens")
-    turns = segments.withColumn("turn", last / F.col("quantum")).withColumn("window", F.ceil("turn")).select(
+    turn = last / F.col("quantum")
+    if mixture is not None:  # by their own shares, all sources end together
+        turn = _shared_turns(queues)(turn)
+    turns = segments.withColumn("turn", turn).withColumn("window", F.ceil("turn")).select(
         "window", "turn", "row", "source", "part", "before", "doc_tokens", "start", "wide", "ids")
     schema = with_fields(turns, ["row", "source", "doc_tokens"],
                          "start bigint, length bigint, ids binary, sequence_id bigint, offset bigint")

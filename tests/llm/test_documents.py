@@ -91,6 +91,17 @@ def test_windows_follow_the_target_mixture(spark):
         r["doc_tokens"] for r in {r["row"]["doc_id"]: r for r in rows}.values())
 
 
+def test_windows_stay_full_when_a_source_runs_dry(spark):
+    docs = spark.createDataFrame([(i, cases.prose(40, i), "big" if i % 4 else "small") for i in range(800)],
+                                 "doc_id bigint, text string, source string")
+    for mixture in ({"big": 0.99, "small": 0.01}, {"big": 1.0}):
+        windows = defaultdict(int)
+        for r in packing.pack(docs, queries.tokenizer_file(), window=8192, mixture=mixture).collect():
+            windows[r["sequence_id"] >> 32] += r["length"]
+        full = [n for _, n in sorted(windows.items())][:-1]
+        assert len(full) > 5 and all(0.9 * 8192 < n < 1.1 * 8192 for n in full)
+
+
 def test_near_duplicate_groups(spark, tmp_path):
     rng = random.Random(5)
     texts = list(cases.TEXTS)
