@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import (
     archives,
+    classifier,
     decontamination,
     extraction,
+    interactions,
     licenses,
     neardup,
     packing,
@@ -18,6 +20,7 @@ from roadpulse.llm import (
     quality,
     secrets,
     tokens,
+    whitening,
 )
 from roadpulse.llm.tables import keep, read
 from roadpulse.session import work_dir
@@ -111,3 +114,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives.write(read(spark, folder, "pages"), path)
     return archives.read(spark, path).where("record_type <> 'quarantined'").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model of four fifths of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    scored = classifier.classify(read(spark, folder, "documents"), read(spark, folder, "labels"), held_out, carry=["doc_id"])
+    return scored.select("row.doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source, in every order of applying them."""
+    return interactions.audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components, at unit variance."""
+    found = whitening.whiten(read(spark, folder, "embeddings"), carry=["vec_id"])
+    return found.select("row.vec_id", "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"),
+                        "whitened", "explained", "identity_error")
