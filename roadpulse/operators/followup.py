@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from roadpulse import schemas
 from roadpulse.functions import geo
 from roadpulse.operators import insights, sequence
+from roadpulse.session import materialize
 
 STOP_COLUMNS = ("source string, travel_id string, stop_start timestamp, stop_end timestamp, duration_s bigint, "
                 "fixes bigint, driver_id string, lat double, lon double")
@@ -112,19 +113,37 @@ def shared_accounts(events: DataFrame, idle_s: int = schemas.IDLE_TIMEOUT_S) ->
     order = Window.partitionBy("driver_id", "travel_id").orderBy("event_time")
     gap = F.unix_seconds("event_time") - F.unix_seconds(F.lag("event_time").over(order))
     begins = F.coalesce((gap > idle_s).cast("int"), F.lit(1))
-    parts = (events.select("driver_id", "travel_id", "event_time").distinct().withColumn("begins", begins)
-             .withColumn("part", F.sum("begins").over(order)).groupBy("driver_id", "travel_id", "part")
-             .agg(F.min("event_time").alias("start"), F.max("event_time").alias("stop")))
+    parts = materialize(events.select("driver_id", "travel_id", "event_time").distinct().withColumn("begins", begins)
+                        .withColumn("part", F.sum("begins").over(order)).groupBy("driver_id", "travel_id", "part")
+                        .agg(F.min("event_time").alias("start"), F.max("event_time").alias("stop")))
     changes = (parts.where("start < stop").select("driver_id", F.explode(F.array(
         F.struct(F.col("start").alias("at"), F.lit(1).alias("by")), F.struct(F.col("stop").alias("at"), F.lit(-1).alias("by")))))
         .groupBy("driver_id", "col.at").agg(F.sum("col.by").alias("by")))
-    by_driver = Window.partitionBy("driver_id").orderBy("at")
-    busy = changes.select("driver_id", "at", F.sum("by").over(by_driver).alias("n"),
-                          (F.unix_seconds(F.lead("at").over(by_driver)) - F.unix_seconds("at")).alias("lasts"))
+    # A shared id can have a large part of all travels, so its changes are summed day by day.
+    day = F.floor(F.unix_seconds("at") / 86400)
+    summed = sequence.running_sum(materialize(changes), ["driver_id"], ["at"], day, F.col("by"), "n")
+    busy = sequence.previous_row(summed, ["driver_id"], ["at"], day, ["at", "n"]).where("prev_at IS NOT NULL")
+    lasted = F.unix_seconds("at") - F.unix_seconds("prev_at")
     peaks = busy.groupBy("driver_id").agg(
-        F.max(F.struct("n", (-F.unix_micros("at")).alias("early"))).alias("peak"),
-        F.sum(F.when(F.col("n") >= 2, F.col("lasts")).otherwise(0)).alias("overlap_s"))
+        F.max(F.struct(F.col("prev_n").alias("n"), (-F.unix_micros("prev_at")).alias("early"))).alias("peak"),
+        F.sum(F.when(F.col("prev_n") >= 2, lasted).otherwise(0)).alias("overlap_s"))
     travels = parts.groupBy("driver_id").agg(F.countDistinct("travel_id").alias("travels"))
     return travels.join(peaks, "driver_id", "left").select(
         "driver_id", "travels", F.coalesce("peak.n", F.lit(0)).cast("bigint").alias("peak_travels"),
         F.timestamp_micros(-F.col("peak.early")).alias("first_peak"), F.coalesce("overlap_s", F.lit(0)).alias("overlap_s"))
+
+
+def travel_reopenings(events: DataFrame, delay_s: int = 86_400) -> DataFrame:
+    """Events that arrived over ``delay_s`` after they happened, with the totals they correct.
+
+    One row per late event: seq, travel_id, driver_id, event_type, event_time,
+    arrived_at, reported_total (events of the travel and type that came in time) and
+    corrected_total (all of them).
+    """
+    late = F.unix_micros("arrived_at") - F.unix_micros("event_time") > delay_s * 1_000_000
+    marked = events.withColumn("late", late)
+    totals = marked.groupBy("travel_id", "event_type").agg(
+        F.count_if(~F.col("late")).alias("reported_total"), F.count("*").alias("corrected_total")).where(
+        "reported_total < corrected_total")
+    return marked.where("late").join(totals, ["travel_id", "event_type"]).select(
+        "seq", "travel_id", "driver_id", "event_type", "event_time", "arrived_at", "reported_total", "corrected_total")

@@ -2,10 +2,15 @@
 
 The landing may write a batch twice, so a record can appear as identical
 rows; every job counts it once. Copies decode identically, so decoding runs
-first (a narrow, map-side projection) and the de-duplication by ``seq`` comes
-after it, on the few columns a job keeps. Deduplication is a hash aggregate
-with a map-side partial step, so even a record copied many times is collapsed
-before the shuffle and never lands whole in one task.
+first (a narrow, map-side projection) and copies are removed after it, on the
+few columns a job keeps. Copy removal is a hash aggregate without any
+aggregated value: it needs no sort, and its map-side step collapses a record
+copied many times before the shuffle.
+
+Catalyst moves filters on grouped columns below the aggregate, and would move
+them below the decoding too, which then ran twice per record. So the decoded
+rows pass a filter on the id of their task: other filters are never moved past
+that, and each record is decoded once.
 
 A payload the broker delivered twice under two message ids is *not* a copy:
 it is two records and both count, as they did in the original processing.
@@ -26,7 +31,7 @@ def records(messages: DataFrame) -> DataFrame:
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per landed record: identical landing copies collapse."""
-    return records(messages).dropDuplicates(["seq"])
+    return records(messages).distinct()
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -34,27 +39,25 @@ def decoded(messages: DataFrame) -> DataFrame:
     return codec.decode_payloads(records(messages))
 
 
+def decoded_once(decoded_df: DataFrame) -> DataFrame:
+    """The same rows, behind a filter that no other one is moved past."""
+    return decoded_df.withColumn("_task", F.spark_partition_id()).where("_task >= 0").drop("_task")
+
+
+def valid_rows(messages: DataFrame, columns=codec.EVENT_COLUMNS) -> DataFrame:
+    """``seq`` and some columns of every valid row, landing copies included. Works on streams too."""
+    keep = ["seq", *[c for c in columns if c != "seq"]]
+    return decoded_once(decoded(messages).select(*keep, "reason")).where(F.col("reason").isNull()).drop("reason")
+
+
 def valid_events(messages: DataFrame, columns=codec.EVENT_COLUMNS) -> DataFrame:
     """Typed driving events, one per distinct valid record.
 
     Columns: ``seq`` plus the requested event columns (by default all of
     seq, driver_id, travel_id, date_x, time_x, event_time, lat, lon, speed,
-    event_type, arrived_at).
-
-    Copies of a record collapse in an aggregate on ``seq`` whose other columns
-    are aggregate values, applied map-side before the shuffle; only the
-    columns the job needs are carried. Keeping the decoded columns out of the
-    grouping key matters: a predicate on a grouping key (validity here, or the
-    not-null filters Catalyst infers) would be pushed below the decoding and
-    make every record decode twice. The validity filter therefore sits above
-    the aggregate, where it cannot be pushed down.
+    event_type, arrived_at). Name those a job needs: only they are shuffled.
     """
-    keep = ["seq", *[c for c in columns if c != "seq"]]
-    return (decoded(messages)
-            .select(*keep, "reason")
-            .dropDuplicates(["seq"])
-            .where(F.col("reason").isNull())
-            .drop("reason"))
+    return valid_rows(messages, columns).distinct()
 
 
 def events_from_decoded(decoded_df: DataFrame) -> DataFrame:
@@ -68,23 +71,24 @@ def rejects_from_decoded(decoded_df: DataFrame) -> DataFrame:
             .select("seq", F.col("payload").cast("string").alias("payload"), "reason"))
 
 
+def rejected_rows(messages: DataFrame) -> DataFrame:
+    """seq, payload text and the first reason of every row that cannot become an event,
+    landing copies included. Works on streams too."""
+    rows = decoded(messages).select("seq", F.col("payload").cast("string").alias("payload"), "reason")
+    return decoded_once(rows).where(F.col("reason").isNotNull())
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Records that cannot become events: seq, payload text and the first reason."""
-    return (decoded(messages)
-            .select("seq", F.col("payload").cast("string").alias("payload"), "reason")
-            .dropDuplicates(["seq"])
-            .where(F.col("reason").isNotNull()))
+    return rejected_rows(messages).distinct()
 
 
 def message_values(messages: DataFrame) -> DataFrame:
     """Each distinct record's payload as text, key dropped: seq, value."""
-    return (records(messages)
-            .select("seq", F.col("payload").cast("string").alias("value"))
-            .dropDuplicates(["seq"]))
+    return records(messages).select("seq", F.col("payload").cast("string").alias("value")).distinct()
 
 
 def outcomes(messages: DataFrame) -> DataFrame:
     """One row per distinct record: seq, arrived_at and outcome ('ok' or a reason)."""
-    return (decoded(messages)
-            .select("seq", "arrived_at", F.coalesce("reason", F.lit("ok")).alias("outcome"))
-            .dropDuplicates(["seq"]))
+    rows = decoded(messages).select("seq", "arrived_at", F.coalesce("reason", F.lit("ok")).alias("outcome"))
+    return decoded_once(rows).distinct()

@@ -21,9 +21,8 @@ def redelivered_messages(landed: DataFrame) -> DataFrame:
     and valid (the payload decodes to an event). Payloads are compared byte
     for byte; the partial aggregate merges copies map-side before the shuffle.
     """
-    dec = (messages.decoded(landed)
-           .select("seq", "payload", "arrived_at", F.col("reason").isNull().alias("valid"))
-           .dropDuplicates(["seq"]))
+    dec = messages.decoded_once(messages.decoded(landed).select(
+        "seq", "payload", "arrived_at", F.col("reason").isNull().alias("valid"))).distinct()
     grouped = (dec.groupBy("payload")
                .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
                     F.min("arrived_at").alias("first_arrival"),

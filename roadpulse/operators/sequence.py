@@ -17,11 +17,13 @@ of a count). Then:
 
 Because blocks come from the data, every branch of the plan agrees on them,
 whatever the shuffle order. The carry table has one row per block, so it grows
-with time span and group count, never with the rows in a block.
+with time span and group count, never with the rows in a block. Where a group
+can have very many blocks, they are summed in blocks of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,27 +48,33 @@ def _join_carry(local: DataFrame, carry: DataFrame, group: Sequence[str]) -> Dat
 
 
 def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column,
-                value: Column, name: str) -> DataFrame:
+                value: Column, name: str, coarser: Callable[[Column], Column] | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the group's rows up to and
     including this one, in ``order`` (unique within a group). ``block`` must
-    not decrease along ``order`` within a group."""
+    not decrease along ``order`` within a group, nor ``coarser`` (a block of
+    blocks) along the blocks."""
     blocked = df.withColumn(_BLOCK, block).withColumn("_v", value)
     w = Window.partitionBy(*group, _BLOCK).orderBy(*_cols(order))
     local = blocked.withColumn(
         "_local", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     per_block = blocked.groupBy(*group, _BLOCK).agg(F.sum("_v").alias("_block_sum"))
-    before = (Window.partitionBy(*group).orderBy(_BLOCK)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_block.select(*group, _BLOCK, F.sum("_block_sum").over(before).alias("_offset"))
+    if coarser is None:
+        before = (Window.partitionBy(*group).orderBy(_BLOCK)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        carry = per_block.select(*group, _BLOCK, F.sum("_block_sum").over(before).alias("_offset"))
+    else:
+        inner = per_block.withColumnRenamed(_BLOCK, "_inner")
+        summed = running_sum(inner, group, ["_inner"], coarser(F.col("_inner")), F.col("_block_sum"), "_upto")
+        carry = summed.select(*group, F.col("_inner").alias(_BLOCK), (F.col("_upto") - F.col("_block_sum")).alias("_offset"))
     out = _join_carry(local, carry, group)
     return (out.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
             .drop(_BLOCK, "_v", "_local", "_offset"))
 
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column,
-              name: str = "position") -> DataFrame:
+              name: str = "position", coarser: Callable[[Column], Column] | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... within each group in ``order`` (keys unique)."""
-    return running_sum(df, group, order, block, F.lit(1).cast("long"), name)
+    return running_sum(df, group, order, block, F.lit(1).cast("long"), name, coarser)
 
 
 def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], block: Column,

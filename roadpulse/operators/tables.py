@@ -168,7 +168,7 @@ def event_order(raw: DataFrame) -> DataFrame:
     order (instant, then travelid)."""
     keyed = raw.select(*RAW_KEY)
     by_text = sequence.positions(keyed, ["driverid"], ["travelid", "datex", "timex"],
-                                 F.col("travelid"), "position")
+                                 F.col("travelid"), "position", lambda travel: F.substring(travel, 1, 3))
     timed = (keyed.withColumn("_t", codec.event_instant(F.col("datex"), F.col("timex")))
              .where(F.col("_t").isNotNull()))
     by_time = sequence.positions(timed, ["driverid"], ["_t", "travelid"],

@@ -100,8 +100,8 @@ def event_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Date and time text of each JSON-object record and the instant they name."""
     dec = messages.decoded(_messages(spark, folder))
     named = F.col("is_object") & F.col("date_x").isNotNull() & F.col("time_x").isNotNull()
-    return (dec.select("seq", "date_x", "time_x", "event_time", named.alias("_named"))
-            .dropDuplicates(["seq"]).where(F.col("_named")).drop("_named"))
+    rows = messages.decoded_once(dec.select("seq", "date_x", "time_x", "event_time", named.alias("_named")))
+    return rows.where(F.col("_named")).drop("_named").distinct()
 
 
 def event_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,3 +521,9 @@ def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
 def shared_driver_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Travels under way at once per driver id: shared ids distort driver profiles."""
     return followup.shared_accounts(_events(spark, folder, "driver_id", "travel_id", "event_time"))
+
+
+def travel_reopenings(spark: SparkSession, folder: str) -> DataFrame:
+    """Events over a day late, with the totals of their travel before and after them."""
+    return followup.travel_reopenings(_shared_events(
+        spark, folder, "travel_id", "driver_id", "event_type", "event_time", "arrived_at"))

@@ -4,7 +4,7 @@ Each function starts its Structured Streaming job(s) on the landed topic
 (``vehicle_messages.parquet`` in ``folder`` by default, or any folder of
 arrival-ordered files via ``landed``/``glob``), runs it until everything
 available is processed (``availableNow``), and returns the resulting table
-resolved from its change log. Output logs and checkpoints go to a new folder
+read from its log. Output logs and checkpoints go to a new folder
 under the session's shared checkpoint folder. For a long-running deployment
 use :mod:`roadpulse.streaming.jobs` directly with a processing-time trigger.
 """
@@ -19,15 +19,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import counts, messages, tables
+from roadpulse import schemas
 from roadpulse.functions import codec
+from roadpulse.operators import counts, insights, messages, tables, upkeep
 from roadpulse.session import materialize, use_utc, work_dir
 from roadpulse.sources import changelog, topic
 from roadpulse.sources import tables as src
+from roadpulse.sources.daily import DayTables
 from roadpulse.streaming import jobs
 from roadpulse.streaming.jobs import Locations
 
 TOPIC_GLOB = f"{src.MESSAGES}.parquet"
+#: Names of the stored tables in summaries.
+TITLES = {"raw": "raw_events", "totals": "travel_totals", "windows": "window_counts"}
 
 
 def _stream(spark: SparkSession, folder: str, glob: str | None, max_files: int | None):
@@ -49,55 +53,54 @@ def stream_ingest(spark: SparkSession, folder: str, glob: str | None = None,
     return jobs.ingested(spark, loc)
 
 
+def _live(spark: SparkSession, folder: str, name: str, glob: str | None, max_files: int | None) -> DataFrame:
+    return jobs.live_events(spark, _run(spark, folder, name, jobs.start_events, glob, max_files))
+
+
 def interval_counts_stream(spark: SparkSession, folder: str, glob: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    """Live 5 s interval counts; the last value emitted per key."""
-    loc = _run(spark, folder, "interval_counts", jobs.start_interval_counts, glob, max_files)
-    return jobs.resolved_log(spark, loc.output, jobs.INTERVAL_LOG_SCHEMA,
-                             ("travel_id", "event_type", "interval_end"))
+    """Live 5 s interval counts, as of the last micro-batch."""
+    return counts.interval_counts(_live(spark, folder, "interval_counts", glob, max_files))
 
 
 def sliding_counts_stream(spark: SparkSession, folder: str, glob: str | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Live sliding-minute counts; the last value emitted per window."""
-    loc = _run(spark, folder, "sliding_counts", jobs.start_sliding_counts, glob, max_files)
-    return jobs.resolved_counts(spark, loc.output)
+    """Live sliding-minute counts, as of the last micro-batch."""
+    return counts.sliding_counts(_live(spark, folder, "sliding_counts", glob, max_files))
 
 
 def running_totals_stream(spark: SparkSession, folder: str, glob: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Live running totals with every intermediate value."""
-    loc = _run(spark, folder, "running_totals", jobs.start_running_totals, glob, max_files,
-               expire=False)
-    return jobs.resolved_counts(spark, loc.output)
+    return counts.running_totals(_live(spark, folder, "running_totals", glob, max_files))
 
 
 def expiring_totals_stream(spark: SparkSession, folder: str, glob: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    """Live running totals whose key state expires after an idle hour."""
-    loc = _run(spark, folder, "expiring_totals", jobs.start_running_totals, glob, max_files,
-               expire=True)
-    return jobs.resolved_counts(spark, loc.output)
+    """Live running totals that restart after an idle hour."""
+    return counts.expiring_totals(_live(spark, folder, "expiring_totals", glob, max_files))
 
 
 def danger_alerts_stream(spark: SparkSession, folder: str, glob: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Live dangerous-driving alert table."""
-    loc = _run(spark, folder, "danger_alerts", jobs.start_danger_alerts, glob, max_files)
-    alerts = jobs.resolved_log(spark, loc.output, jobs.ALERT_LOG_SCHEMA,
-                               ("driver_id", "travel_id", "window_end"))
-    return alerts.select("driver_id", "travel_id", "window_start", "window_end", "manoeuvres")
+    return insights.danger_alerts(_live(spark, folder, "danger_alerts", glob, max_files))
 
 
 def last_position_stream(spark: SparkSession, folder: str, glob: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Live latest GPS position per travel."""
-    loc = _run(spark, folder, "last_positions", jobs.start_last_positions, glob, max_files)
-    log = changelog.read_log(spark, loc.output, jobs.POSITION_LOG_SCHEMA)
-    best = F.max(F.struct("event_time", "seq", "driver_id", "lat", "lon", "speed"))
-    return (log.groupBy("travel_id").agg(best.alias("p"))
-            .select("travel_id", "p.driver_id", "p.seq", "p.event_time", "p.lat", "p.lon",
-                    "p.speed"))
+    return jobs.live_positions(spark, _run(spark, folder, "last_positions", jobs.start_last_positions, glob, max_files))
+
+
+def travel_report_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    """A report on each travel once nothing has arrived from it for an hour; later events start its next one."""
+    root = work_dir(spark, "reports")
+    for start in (jobs.start_reports, jobs.start_quarantine):
+        jobs.await_done(start(_stream(spark, folder, glob, max_files), root, available_now=True))
+    log = changelog.read_log(spark, os.path.join(root, "reports"), jobs.REPORT_LOG_SCHEMA)
+    return log.drop(changelog.BATCH_COL)
 
 
 def resume_after_stop(spark: SparkSession, folder: str, glob: str | None = None,
@@ -108,14 +111,11 @@ def resume_after_stop(spark: SparkSession, folder: str, glob: str | None = None,
     name = "resume_totals"
     loc = Locations.under(work_dir(spark, name), name)
     for _ in range(stops):
-        q = jobs.start_running_totals(_stream(spark, folder, glob, 1), loc, expire=False,
-                                      available_now=False)
+        q = jobs.start_events(_stream(spark, folder, glob, 1), loc)
         _one_batch(q)
         q.stop()
-    q = jobs.start_running_totals(_stream(spark, folder, glob, None), loc, expire=False,
-                                  available_now=True)
-    jobs.await_done(q)
-    totals = jobs.resolved_counts(spark, loc.output)
+    jobs.await_done(jobs.start_events(_stream(spark, folder, glob, None), loc, available_now=True))
+    totals = counts.running_totals(jobs.live_events(spark, loc))
     return counts.current_totals(totals).select("travel_id", "event_type", "total_count")
 
 
@@ -134,9 +134,9 @@ def _one_batch(query, timeout_s: int = 600) -> None:
 
 # The whole processing -----------------------------------------------------------------
 
-def _stores(spark: SparkSession, folder: str):
-    return (src.read_raw_store(spark, folder), src.read_totals_store(spark, folder),
-            src.read_windows_store(spark, folder))
+def _stores(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"raw": src.read_raw_store(spark, folder), "totals": src.read_totals_store(spark, folder),
+            "windows": src.read_windows_store(spark, folder)}
 
 
 def start_telemetry_processor(spark: SparkSession, topic_folder: str, root: str,
@@ -145,8 +145,8 @@ def start_telemetry_processor(spark: SparkSession, topic_folder: str, root: str,
     """Start the whole streaming job and return its query.
 
     Settings taken at start: the landed topic (``topic_folder`` and ``glob``)
-    or the options of a Kafka source, and ``root``, which holds each output's
-    change log, the event table and the checkpoint. The topic is decoded once
+    or the options of a Kafka source, and ``root``, which holds the logs, the
+    tables and the checkpoint. The topic is decoded once
     for all outputs. Without ``available_now`` the query triggers every 5
     seconds and runs until stopped. Restarted with the same ``root`` it
     resumes where it stopped.
@@ -157,25 +157,18 @@ def start_telemetry_processor(spark: SparkSession, topic_folder: str, root: str,
     return jobs.start_tables(stream, root, available_now)
 
 
-def telemetry_tables(spark: SparkSession, store_folder: str, root: str):
-    """The raw, totals and window tables as the processor has kept them so far."""
-    raw_store, totals_store, windows_store = _stores(spark, store_folder)
-    raw, totals, windows = (os.path.join(root, n) for n in ("raw", "totals", "windows"))
-    return (jobs.raw_table(spark, raw, raw_store),
-            jobs.count_table(jobs.resolved_counts(spark, totals), totals_store),
-            jobs.count_table(jobs.resolved_counts(spark, windows), windows_store))
-
-
 def write_tables(spark: SparkSession, store_folder: str, root: str) -> dict[str, DataFrame]:
-    """The existing stores merged with everything processed so far, written as a
-    new version under ``root`` and read back; older versions stay readable."""
-    version = os.path.join(root, "tables", f"version-{time.time_ns()}")
-    written = {}
-    for name, df in zip(("raw", "totals", "windows"), telemetry_tables(spark, store_folder, root)):
-        path = os.path.join(version, name)
-        df.write.parquet(path)
-        written[name] = spark.read.schema(df.schema).parquet(path)
-    return written
+    """Brings the raw, totals and window tables under ``root`` up to date, and returns them.
+
+    The first update starts from the existing stores. Each one applies the
+    events logged since the one before and writes only the days that these change.
+    """
+    own = upkeep.begin(spark, os.path.join(root, "tables"), _stores(spark, store_folder))
+    log = changelog.read_log(spark, os.path.join(root, "log"), schemas.EVENT_SCHEMA, own.facts.get("batch", -1))
+    last = log.agg(F.max(changelog.BATCH_COL)).first()[0]
+    if last is not None:  # batches that are logged meanwhile are left to the next update
+        upkeep.update(own, log.where(F.col(changelog.BATCH_COL) <= last), batch=last)
+    return {name: upkeep.read(own, name) for name in upkeep.KEYS}
 
 
 def telemetry_processor(spark: SparkSession, folder: str, glob: str | None = None,
@@ -188,32 +181,58 @@ def telemetry_processor(spark: SparkSession, folder: str, glob: str | None = Non
     """
     root = output_root or work_dir(spark, "telemetry")
     jobs.await_done(start_telemetry_processor(spark, folder, root, glob, max_files, True))
-    return tables.table_summary(*write_tables(spark, folder, root).values())
+    return tables.table_summary(**write_tables(spark, folder, root))
 
 
 def raw_event_ingest(spark: SparkSession, folder: str, glob: str | None = None,
                      max_files: int | None = None) -> DataFrame:
-    """Stream messages into the raw table merged with the stored one."""
+    """Stream messages into the raw table merged with the stored one; rejects go to the quarantine."""
     root = work_dir(spark, "raw_ingest")
-    jobs.await_done(jobs.start_tables(_stream(spark, folder, glob, max_files), root, True, with_counts=False))
-    return jobs.raw_table(spark, os.path.join(root, "raw"), src.read_raw_store(spark, folder))
+    jobs.await_done(jobs.start_tables(_stream(spark, folder, glob, max_files), root, True))
+    events = jobs.live_events(spark, Locations(os.path.join(root, "log"), ""))
+    return tables.merge_raw(src.read_raw_store(spark, folder), events)
+
+
+def _upserted(count: DataFrame) -> DataFrame:
+    return tables.count_upsert(counts.with_record_date(count))
 
 
 def travel_totals_job(spark: SparkSession, folder: str, glob: str | None = None,
                       max_files: int | None = None) -> DataFrame:
     """Stream expiring totals into the stored totals table."""
-    loc = _run(spark, folder, "totals_job", jobs.start_running_totals, glob, max_files,
-               expire=True)
-    return jobs.count_table(jobs.resolved_counts(spark, loc.output),
-                            src.read_totals_store(spark, folder))
+    totals = expiring_totals_stream(spark, folder, glob, max_files)
+    return tables.merge_counts(src.read_totals_store(spark, folder), _upserted(totals))
 
 
 def travel_windows_job(spark: SparkSession, folder: str, glob: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Stream sliding window counts into the stored window table."""
-    loc = _run(spark, folder, "windows_job", jobs.start_sliding_counts, glob, max_files)
-    return jobs.count_table(jobs.resolved_counts(spark, loc.output),
-                            src.read_windows_store(spark, folder))
+    windows = sliding_counts_stream(spark, folder, glob, max_files)
+    return tables.merge_counts(src.read_windows_store(spark, folder), _upserted(windows))
+
+
+def daily_store_update(spark: SparkSession, folder: str, cut: str | None = None,
+                       output_root: str | None = None) -> DataFrame:
+    """The stored tables with all records before ``cut`` (an instant, by default the last
+    midnight before the latest arrival), brought up to date with those since.
+
+    Returns one row per table that compares its keys before and after:
+    table_name, added_rows, removed_rows, kept_rows and changed_travels. The
+    rejected payloads of the new records are under ``quarantine``.
+    """
+    use_utc(spark)
+    root = output_root or work_dir(spark, "daily-update")
+    landed = src.read_messages(spark, folder)
+    at = F.to_timestamp(F.lit(cut)) if cut else F.date_trunc("day", F.lit(landed.agg(F.max("arrived_at")).first()[0]))
+    fresh = F.col("arrived_at") >= at
+    own = upkeep.begin(spark, root, _stores(spark, folder))
+    upkeep.update(own, messages.valid_events(landed.where(~fresh)))
+    before = DayTables(spark, root)
+    messages.rejected_messages(landed.where(fresh)).write.mode("overwrite").parquet(
+        os.path.join(root, "quarantine", f"{own.next:08d}"))
+    upkeep.update(own, messages.valid_events(landed.where(fresh)))
+    return reduce(DataFrame.unionByName, [upkeep.compare(before, own, name).select(F.lit(title).alias("table_name"), "*")
+                                          for name, title in TITLES.items()])
 
 
 def _backfilled(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -222,16 +241,13 @@ def _backfilled(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     landed = src.read_messages(spark, folder)
     # Decode once: the four outputs read the same decoded records.
     decoded = materialize(messages.decoded(landed)
-                          .select(*codec.EVENT_COLUMNS, "payload", "reason")
-                          .dropDuplicates(["seq"]))
+                          .select(*codec.EVENT_COLUMNS, "payload", "reason").distinct())
     events = messages.events_from_decoded(decoded)
-    raw_store, totals_store, windows_store = _stores(spark, folder)
+    stores = _stores(spark, folder)
     return {
-        "raw": tables.merge_raw(raw_store, events),
-        "totals": tables.merge_counts(totals_store, tables.count_upsert(
-            counts.with_record_date(counts.expiring_totals(events)))),
-        "windows": tables.merge_counts(windows_store, tables.count_upsert(
-            counts.with_record_date(counts.sliding_counts(events)))),
+        "raw": tables.merge_raw(stores["raw"], events),
+        "totals": tables.merge_counts(stores["totals"], _upserted(counts.expiring_totals(events))),
+        "windows": tables.merge_counts(stores["windows"], _upserted(counts.sliding_counts(events))),
         "quarantine": messages.rejects_from_decoded(decoded),
     }
 
@@ -248,35 +264,29 @@ def history_backfill(spark: SparkSession, folder: str, output_root: str | None =
 
 def driver_erasure(spark: SparkSession, folder: str, driver: str | None = None,
                    output_root: str | None = None) -> DataFrame:
-    """The backfilled tables without one driver, who asked to be erased: their
-    raw events, and the counts of every travel they drove.
-
-    The rows to erase are left out as the tables are written, so the written
-    tables never hold them. Without ``driver`` it is the one with the most raw
-    rows. Returns removed_rows, kept_rows and kept_travels per table.
+    """The stored tables without one driver, who asked to be erased: their raw
+    events, and the counts of every travel they drove.
+
+    Works on the tables under ``output_root``; where there are none yet, they
+    are first written from everything retained. The driver stays erased: later
+    updates leave them out, and erasing them again removes nothing. Without
+    ``driver`` it is the one with the most raw rows. Returns removed_rows,
+    kept_rows and kept_travels per table.
     """
+    use_utc(spark)
     root = output_root or work_dir(spark, "erasure")
-    full = _backfilled(spark, folder)
-    drives = materialize(full["raw"].groupBy("driverid", "travelid").agg(F.count("*").alias("n")))
+    own = upkeep.begin(spark, root, _stores(spark, folder))
+    if not own.days("events"):
+        upkeep.update(own, messages.valid_events(src.read_messages(spark, folder)))
     if driver is None:
-        most = drives.groupBy("driverid").agg(F.sum("n").alias("n")).agg(F.min_by("driverid", F.struct(-F.col("n"), "driverid")))
-        driver = most.first()[0]
-    travels = drives.where(F.col("driverid") == F.lit(driver)).select("travelid", "n")
-    erased = F.col("driverid").eqNullSafe(F.lit(driver))
-    parts = {"raw_events": (travels.select(F.sum("n").alias("n")), full["raw"].where(~erased))}
-    for name, table in (("travel_totals", full["totals"]), ("window_counts", full["windows"])):
-        parts[name] = (table.join(travels, "travelid", "left_semi").select(F.count("*").alias("n")),
-                       table.join(travels, "travelid", "left_anti"))
-    counted = []
-    for name, (removed, kept) in parts.items():
-        path = os.path.join(root, name)
-        kept.write.mode("overwrite").parquet(path)
-        written = spark.read.schema(kept.schema).parquet(path)
-        counted.append(removed.selectExpr(f"'{name}' AS table_name", "n AS removed", "0L AS kept", "0L AS travels"))
-        counted.append(written.selectExpr("count(*) AS kept", "count(DISTINCT travelid) AS travels").selectExpr(
-            f"'{name}' AS table_name", "0L AS removed", "kept", "travels"))
-    return reduce(DataFrame.unionByName, counted).groupBy("table_name").agg(
-        F.sum("removed").alias("removed_rows"), F.sum("kept").alias("kept_rows"), F.sum("travels").alias("kept_travels"))
+        drives = upkeep.read(own, "raw").groupBy("driverid").agg(F.count("*").alias("n"))
+        driver = drives.agg(F.min_by("driverid", F.struct(-F.col("n"), "driverid"))).first()[0]
+    before = {name: upkeep.read(own, name).agg(F.count("*").alias("before")) for name in upkeep.KEYS}
+    upkeep.erase(own, driver)
+    counted = [before[name].join(upkeep.read(own, name).agg(F.count("*").alias("kept_rows"), F.count_distinct("travelid").alias(
+        "kept_travels"))).select(F.lit(title).alias("table_name"), (F.col("before") - F.col("kept_rows")).alias("removed_rows"),
+                                 "kept_rows", "kept_travels") for name, title in TITLES.items()]
+    return reduce(DataFrame.unionByName, counted)
 
 
 def event_publisher(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -73,6 +73,21 @@ MESSAGE_SCHEMA = StructType([
     StructField("payload", BinaryType()),
 ])
 
+# A valid event; ``seq`` is the id of its message.
+EVENT_SCHEMA = StructType([
+    StructField("seq", LongType()),
+    StructField("driver_id", StringType()),
+    StructField("travel_id", StringType()),
+    StructField("date_x", StringType()),
+    StructField("time_x", StringType()),
+    StructField("event_time", TimestampType()),
+    StructField("lat", StringType()),
+    StructField("lon", StringType()),
+    StructField("speed", DoubleType()),
+    StructField("event_type", StringType()),
+    StructField("arrived_at", TimestampType()),
+])
+
 RAW_TABLE_SCHEMA = StructType([
     StructField("driverid", StringType()),
     StructField("travelid", StringType()),

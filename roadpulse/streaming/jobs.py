@@ -1,21 +1,20 @@
 """Structured Streaming jobs: from the topic to events, counts and tables.
 
 Every job reads the message stream, decodes it with the same expressions as
-the batch jobs, and writes a change log per output through ``foreachBatch``
-(see :mod:`roadpulse.sources.changelog`), so replays and restarts rewrite the
-same batch folders and change nothing. Offsets live in each query's checkpoint
-folder, so a stopped job resumes where it left off.
+the batch jobs, and logs each micro-batch through ``foreachBatch`` (see
+:mod:`roadpulse.sources.changelog`), so replays and restarts change nothing.
+Offsets live in each query's checkpoint folder, so a stopped job resumes where
+it left off.
 
 Late data
 ---------
 Vehicles buffer events while offline and deliver them up to days later, in any
-order. No watermark could tell these from the last ones, so the jobs keep their
-valid events in a table instead of counts in operator state. Each micro-batch
-appends its events and counts again the travels it touches, with the batch
-operators: the outputs equal those of a batch run however late or often an
-event arrives, and no state grows in memory. The first batch of every travel
-is kept too, so a micro-batch reads the table from the oldest travel it touches
-on, which is minutes to hours of events unless one comes late.
+order. No watermark could tell these from the last ones. So a micro-batch logs
+what can be merged in any order, and never reads what earlier ones logged: its
+valid events for counts, or its own latest fix of each travel for positions.
+Readers merge the log: a record that arrived in two batches counts once, and
+the results equal those of a batch run however late or often an event arrives.
+The work of a micro-batch depends on its own events alone, whatever the job's age.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, St
 
 from roadpulse import schemas
 from roadpulse.functions import codec
-from roadpulse.operators import counts, insights, messages, tables
+from roadpulse.operators import insights, messages
 from roadpulse.sources import changelog
 
 TRIGGER = "5 seconds"
@@ -41,13 +40,6 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
 
 
-COUNT_LOG_SCHEMA = _schema(("travel_id", StringType()), ("event_type", StringType()),
-                           ("emitted_at", TimestampType()), ("total_count", LongType()))
-INTERVAL_LOG_SCHEMA = _schema(("travel_id", StringType()), ("event_type", StringType()),
-                              ("interval_end", TimestampType()), ("event_count", LongType()))
-ALERT_LOG_SCHEMA = _schema(("driver_id", StringType()), ("travel_id", StringType()),
-                           ("window_start", TimestampType()), ("window_end", TimestampType()),
-                           ("manoeuvres", LongType()))
 POSITION_LOG_SCHEMA = _schema(("travel_id", StringType()), ("driver_id", StringType()),
                               ("seq", LongType()), ("event_time", TimestampType()),
                               ("lat", StringType()), ("lon", StringType()), ("speed", DoubleType()))
@@ -55,13 +47,9 @@ RECORD_LOG_SCHEMA = _schema(("seq", LongType()), ("topic", StringType()),
                             ("kafka_partition", IntegerType()), ("kafka_offset", LongType()),
                             ("arrived_at", TimestampType()), ("msg_key", BinaryType()),
                             ("payload", BinaryType()))
-RAW_LOG_SCHEMA = StructType(list(schemas.RAW_TABLE_SCHEMA.fields)
-                            + [StructField("seq", LongType()), StructField("arrived_at", TimestampType())])
-EVENT_TABLE_SCHEMA = _schema(("seq", LongType()), ("driver_id", StringType()),
-                             ("travel_id", StringType()), ("event_time", TimestampType()),
-                             ("lat", StringType()), ("lon", StringType()),
-                             ("speed", DoubleType()), ("event_type", StringType()))
-TRAVEL_SCHEMA = _schema(("travel_id", StringType()))
+REPORT_LOG_SCHEMA = _schema(("travel_id", StringType()), ("last_arrival", TimestampType()), ("driver_id", StringType()),
+                            ("first_event", TimestampType()), ("last_event", TimestampType()),
+                            ("events", LongType()), ("manoeuvres", LongType()))
 REJECT_LOG_SCHEMA = _schema(("seq", LongType()), ("payload", StringType()), ("reason", StringType()))
 
 
@@ -81,21 +69,6 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     return messages.decoded(stream)
 
 
-def valid_stream(stream: DataFrame) -> DataFrame:
-    """Valid events of a message stream (stateless decoding).
-
-    Catalyst would push the validity filter below the decoding projection and
-    evaluate the decoding twice per record. The projection therefore also
-    carries the task id, a non-deterministic value that the filter reads:
-    filters are never pushed through such a projection, so each record is
-    decoded once.
-    """
-    return (decoded_stream(stream)
-            .select(*codec.EVENT_COLUMNS, "reason", F.spark_partition_id().alias("_task"))
-            .where(F.col("reason").isNull() & (F.col("_task") >= 0))
-            .drop("reason", "_task"))
-
-
 def _start(df: DataFrame, writer, loc: Locations, available_now: bool,
            name: str) -> StreamingQuery:
     w = (df.writeStream.outputMode("append").foreachBatch(writer)
@@ -119,7 +92,6 @@ def await_done(query: StreamingQuery, timeout_s: int = 1800) -> None:
 def start_ingest(stream: DataFrame, loc: Locations, available_now: bool = False) -> StreamingQuery:
     """Land every record in the fixed record layout with ``seq``; copies of a
     record are removed on read (see :func:`ingested`)."""
-    changelog.create(stream.sparkSession, loc.output, RECORD_LOG_SCHEMA)
     rows = messages.records(stream).select(*RECORD_LOG_SCHEMA.names)
     return _start(rows, changelog.batch_writer(loc.output), loc, available_now, "stream_ingest")
 
@@ -127,145 +99,97 @@ def start_ingest(stream: DataFrame, loc: Locations, available_now: bool = False)
 def ingested(spark, loc: Locations) -> DataFrame:
     """The landed records, each once."""
     return (changelog.read_log(spark, loc.output, RECORD_LOG_SCHEMA)
-            .drop(changelog.BATCH_COL).dropDuplicates(["seq"]))
+            .drop(changelog.BATCH_COL).distinct())
 
 
 # Counts -----------------------------------------------------------------------------
 
-def touched_events(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Adds a batch's valid events to the event table under ``root`` and
-    returns all events so far of the travels it touches, each once."""
-    spark = batch.sparkSession
-    events, travels = os.path.join(root, "events"), os.path.join(root, "travels")
-    part = f"{changelog.BATCH_COL}={batch_id}"
-    batch.select(*EVENT_TABLE_SCHEMA.names).write.mode("overwrite").parquet(os.path.join(events, part))
-    own = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(os.path.join(events, part))
-    touched = own.select("travel_id").distinct()
-    earlier = F.col(changelog.BATCH_COL) < batch_id
-    known = changelog.read_log(spark, travels, TRAVEL_SCHEMA).where(earlier)
-    touched.join(known, "travel_id", "left_anti").write.mode("overwrite").parquet(os.path.join(travels, part))
-    first = touched.join(known, "travel_id").agg(F.min(changelog.BATCH_COL)).first()[0]
-    history = changelog.read_log(spark, events, EVENT_TABLE_SCHEMA).where(
-        F.col(changelog.BATCH_COL).between(batch_id if first is None else first, batch_id))
-    return (history.join(touched, "travel_id", "left_semi")
-            .drop(changelog.BATCH_COL).dropDuplicates(["seq"]))
-
-
-def create_event_table(spark, root: str) -> None:
-    """The empty event table that :func:`touched_events` fills."""
-    changelog.create(spark, os.path.join(root, "events"), EVENT_TABLE_SCHEMA)
-    changelog.create(spark, os.path.join(root, "travels"), TRAVEL_SCHEMA)
-
-
-def _start_counts(stream: DataFrame, loc: Locations, count, schema: StructType,
-                  available_now: bool, name: str) -> StreamingQuery:
-    """Logs ``count`` (a batch operator on events) of the travels each batch touches."""
-    spark, root = stream.sparkSession, f"{loc.output}-history"
-    changelog.create(spark, loc.output, schema)
-    create_event_table(spark, root)
-    writer = changelog.batch_writer(loc.output, lambda df, n: count(touched_events(df, root, n)))
-    return _start(valid_stream(stream), writer, loc, available_now, name)
-
-
-def start_interval_counts(stream: DataFrame, loc: Locations,
-                          available_now: bool = False) -> StreamingQuery:
-    """Events per key and 5 s interval, revised as events arrive."""
-    return _start_counts(stream, loc, counts.interval_counts, INTERVAL_LOG_SCHEMA, available_now,
-                         "interval_counts")
-
-
-def start_sliding_counts(stream: DataFrame, loc: Locations,
-                         available_now: bool = False) -> StreamingQuery:
-    """Events per key over 60 s windows every 10 s, revised as events arrive."""
-    return _start_counts(stream, loc, counts.sliding_counts, COUNT_LOG_SCHEMA, available_now,
-                         "sliding_counts")
-
+def start_events(stream: DataFrame, loc: Locations, available_now: bool = False) -> StreamingQuery:
+    """Logs the valid events, from which every live count is read (see :func:`live_events`)."""
+    return _start(messages.valid_rows(stream), changelog.batch_writer(loc.output), loc, available_now, "events")
 
-def start_running_totals(stream: DataFrame, loc: Locations, expire: bool,
-                         available_now: bool = False) -> StreamingQuery:
-    """Running count per key at every interval end; with ``expire`` the count
-    restarts after an idle hour."""
-    count, name = ((counts.expiring_totals, "expiring_totals") if expire
-                   else (counts.running_totals, "running_totals"))
-    return _start_counts(stream, loc, count, COUNT_LOG_SCHEMA, available_now, name)
 
+def live_events(spark, loc: Locations, since: str | None = None) -> DataFrame:
+    """The valid events logged so far, each once.
 
-def start_danger_alerts(stream: DataFrame, loc: Locations, threshold: int = 5,
-                        available_now: bool = False) -> StreamingQuery:
-    """Live alert table: (driver, travel, window) with at least ``threshold``
-    manoeuvres, revised as the window fills."""
-    return _start_counts(stream, loc, lambda ev: insights.danger_alerts(ev, threshold),
-                         ALERT_LOG_SCHEMA, available_now, "danger_alerts")
+    The batch operators give the live counts from these. With ``since`` (an
+    instant) only later events count, and older files are skipped by their
+    statistics.
+    """
+    log = changelog.read_log(spark, loc.output, schemas.EVENT_SCHEMA)
+    if since is not None:
+        log = log.where(F.col("event_time") >= F.to_timestamp(F.lit(since)))
+    return log.drop(changelog.BATCH_COL).distinct()
 
 
 def start_last_positions(stream: DataFrame, loc: Locations,
                          available_now: bool = False) -> StreamingQuery:
-    """Latest GPS fix per travel; a late fix wins only if newer by event time,
-    then seq."""
-    return _start_counts(stream, loc, insights.last_positions, POSITION_LOG_SCHEMA, available_now,
-                         "last_positions")
+    """Logs each micro-batch's latest GPS fix per travel."""
+    writer = changelog.batch_writer(loc.output, insights.last_positions)
+    return _start(messages.valid_rows(stream), writer, loc, available_now, "last_positions")
+
+
+def live_positions(spark, loc: Locations) -> DataFrame:
+    """Latest GPS fix per travel so far; a late fix wins only if newer by event time, then seq."""
+    log = changelog.read_log(spark, loc.output, POSITION_LOG_SCHEMA)
+    return insights.last_positions(log.withColumn("event_type", F.lit(schemas.GPS)))
+
+
+# Reports ------------------------------------------------------------------------------
+
+def start_reports(stream: DataFrame, root: str, quiet_s: int = schemas.IDLE_TIMEOUT_S, disorder: str = "1 millisecond",
+                  available_now: bool = False) -> StreamingQuery:
+    """Logs one report on every stretch of a travel in which no two events arrive over ``quiet_s`` apart.
+
+    Time is the time of arrival. Spark keeps the sums of open stretches alone
+    and drops them once reported, so the state doesn't grow with the job's age.
+    A stretch is reported when the topic's own clock, its latest arrival, has
+    passed its end; a pause of exactly ``quiet_s`` continues it, so the clock runs a
+    millisecond behind (the broker's own unit). Where records can land behind
+    later ones, ``disorder`` is how far, and reports wait that much longer.
+    """
+    events = (messages.valid_rows(stream, ["travel_id", "driver_id", "event_time", "event_type", "arrived_at"])
+              .withWatermark("arrived_at", disorder).dropDuplicatesWithinWatermark(["seq"]))
+    quiet = F.session_window("arrived_at", f"{quiet_s} seconds")
+    reports = events.groupBy("travel_id", quiet.alias("stretch")).agg(
+        F.max("arrived_at").alias("last_arrival"), F.min(F.struct("event_time", "seq", "driver_id")).alias("first"),
+        F.max("event_time").alias("last_event"), F.count("*").alias("events"),
+        F.count_if(insights.is_manoeuvre(F.col("event_type"))).alias("manoeuvres"))
+    rows = reports.select("travel_id", "last_arrival", "first.driver_id", F.col("first.event_time").alias("first_event"),
+                          "last_event", "events", "manoeuvres")
+    return _start(rows, changelog.batch_writer(os.path.join(root, "reports")), Locations(root, os.path.join(root, "checkpoint")),
+                  available_now, "travel_reports")
 
 
 # Tables -----------------------------------------------------------------------------
 
-def start_tables(stream: DataFrame, root: str, available_now: bool = False,
-                 with_counts: bool = True) -> StreamingQuery:
-    """Keeps the raw table, the quarantine and, ``with_counts``, the expiring
-    totals and window counts, all from one decode per micro-batch.
+def start_tables(stream: DataFrame, root: str, available_now: bool = False) -> StreamingQuery:
+    """Logs valid events and, with their reason, rejected payloads, from one decode per micro-batch.
 
-    Each output has its change log in a folder of ``root``. A batch keeps, per
-    raw key, its last event in arrival order; rejects go to the quarantine
-    with their reason.
+    The stored tables are brought up to date from the events logged since their
+    last update (see :mod:`roadpulse.operators.upkeep`).
     """
-    spark = stream.sparkSession
-    logs = {"raw": RAW_LOG_SCHEMA, "quarantine": REJECT_LOG_SCHEMA}
-    if with_counts:
-        logs |= {"totals": COUNT_LOG_SCHEMA, "windows": COUNT_LOG_SCHEMA}
-        create_event_table(spark, root)
-    for name, schema in logs.items():
-        changelog.create(spark, os.path.join(root, name), schema)
     dec = decoded_stream(stream).select(*codec.EVENT_COLUMNS, "payload", "reason")
+    logs = {"log": messages.events_from_decoded, "quarantine": messages.rejects_from_decoded}
+    writers = [changelog.batch_writer(os.path.join(root, name), part) for name, part in logs.items()]
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            events = messages.events_from_decoded(df)
-            stored = events.select(*[F.col(c).alias(s) for c, s in schemas.COLUMN_TO_STORED.items()],
-                                   "seq", "arrived_at")
-            last = F.max_by(F.struct(*tables.RAW_VALUES, "seq", "arrived_at"),
-                            F.struct("arrived_at", "seq"))
-            outputs = {"raw": stored.groupBy(*tables.RAW_KEY).agg(last.alias("r")).select(*tables.RAW_KEY, "r.*"),
-                       "quarantine": messages.rejects_from_decoded(df).distinct()}
-            if with_counts:
-                touched = touched_events(events, root, batch_id)
-                outputs |= {"totals": counts.expiring_totals(touched), "windows": counts.sliding_counts(touched)}
-            for name, rows in outputs.items():
-                changelog.batch_writer(os.path.join(root, name))(rows, batch_id)
+            for writer in writers:
+                writer(df, batch_id)
         finally:
             df.unpersist()
 
     return _start(dec, write, Locations(root, os.path.join(root, "checkpoint")), available_now, "tables")
 
 
-def raw_table(spark, path: str, store: DataFrame) -> DataFrame:
-    """The raw table after a run: the store merged with every logged batch."""
-    log = changelog.read_log(spark, path, RAW_LOG_SCHEMA)
-    events = log.select(*[F.col(s).alias(c) for c, s in schemas.COLUMN_TO_STORED.items()],
-                        "seq", "arrived_at")
-    return tables.merge_raw(store, events)
-
-
-def resolved_log(spark, path: str, schema: StructType, key) -> DataFrame:
-    """Final value per key of a change log (latest batch wins)."""
-    return changelog.resolve_latest(changelog.read_log(spark, path, schema), list(key))
-
-
-def resolved_counts(spark, path: str) -> DataFrame:
-    """Final running or window count per (travel, type, emitted_at)."""
-    return resolved_log(spark, path, COUNT_LOG_SCHEMA, ("travel_id", "event_type", "emitted_at"))
+def start_quarantine(stream: DataFrame, root: str, available_now: bool = False) -> StreamingQuery:
+    """Logs rejected payloads with their reason, for jobs whose own rows are kept in operator state."""
+    return _start(messages.rejected_rows(stream), changelog.batch_writer(os.path.join(root, "quarantine")),
+                  Locations(root, os.path.join(root, "quarantine-checkpoint")), available_now, "quarantine")
 
 
-def count_table(resolved: DataFrame, store: DataFrame) -> DataFrame:
-    """A stored count table after a run: the store merged with the final counts
-    written under the (travel, count, day) key."""
-    return tables.merge_counts(store, tables.count_upsert(counts.with_record_date(resolved)))
+def quarantine(spark, root: str) -> DataFrame:
+    """The rejected payloads so far, each once."""
+    return changelog.read_log(spark, os.path.join(root, "quarantine"), REJECT_LOG_SCHEMA).drop(changelog.BATCH_COL).distinct()

@@ -13,9 +13,10 @@ from conftest import data_dir
 from golden import MESSAGE_DDL, message_rows
 from pyspark.sql import functions as F
 
-from roadpulse.operators import followup, insights, messages
+from roadpulse.operators import followup, insights, messages, upkeep
 from roadpulse.plans import catalog, streams
 from roadpulse.sources import tables as src
+from roadpulse.sources.daily import DayTables
 
 MANOEUVRES = ("Aggressive Right", "Aggressive Left", "Sudden Acceleration", "Hard Braking")
 
@@ -101,7 +102,7 @@ def test_driver_erasure(spark, scratch):
         for name, own in full.items():
             stays = [r for r in own if given == "nobody" or (
                 r.driverid != driver if name == "raw_events" else r.travelid not in gone)]
-            written = spark.read.parquet(f"{scratch}/kept-{given}/{name}").drop("eventtype").collect()
+            written = upkeep.read(DayTables(spark, f"{scratch}/kept-{given}"), names[name]).drop("eventtype").collect()
             assert Counter(written) == Counter(stays)
             assert tuple(rows[name]) == (name, len(own) - len(stays), len(stays), len({r.travelid for r in stays}))
 
@@ -171,3 +172,21 @@ def test_clock_of_an_object_with_a_nested_value(spark, tmp_path):
     row = list(message_rows()[0])
     spark.createDataFrame([(*row[:6], payload)], MESSAGE_DDL).write.parquet(f"{tmp_path}/vehicle_messages.parquet")
     assert [r.date_x for r in catalog.event_clock(spark, str(tmp_path)).collect()] == ["17/05/2031"]
+
+
+def test_reopened_travels(spark, events):
+    late = lambda e: e["arrived_at"] - e["event_time"] > dt.timedelta(days=1)
+    own = [e for e in events if e["source"] == src.MESSAGES]
+    every = Counter((e["travel_id"], e["event_type"]) for e in own)
+    in_time = Counter((e["travel_id"], e["event_type"]) for e in own if not late(e))
+    expected = {(e["seq"], in_time[e["travel_id"], e["event_type"]], every[e["travel_id"], e["event_type"]]) for e in own if late(e)}
+    rows = catalog.travel_reopenings(spark, data_dir("sf0.001")).collect()
+    assert {(r.seq, r.reported_total, r.corrected_total) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_one_second_decides_whether_an_event_is_late(spark):
+    at = dt.datetime(2026, 3, 1)
+    rows = [(k, "t", "d", "GPS", at, at + dt.timedelta(days=1, microseconds=k)) for k in range(3)]
+    table = spark.createDataFrame(rows, "seq long, travel_id string, driver_id string, event_type string, event_time timestamp, "
+                                        "arrived_at timestamp")
+    assert {(r.seq, r.reported_total, r.corrected_total) for r in followup.travel_reopenings(table).collect()} == {(1, 1, 3), (2, 1, 3)}

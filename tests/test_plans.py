@@ -7,6 +7,9 @@ import re
 import pytest
 from conftest import data_dir
 
+from pyspark.sql import functions as F
+
+from roadpulse.operators import messages
 from roadpulse.plans import catalog
 
 BATCH_JOBS = ["decode_events", "interval_counts", "expiring_totals", "sliding_counts",
@@ -43,13 +46,15 @@ def test_stored_lookup_pushes_its_filter_to_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(eventtype,Hard Braking\)", plan)
 
 
-def test_stream_decodes_each_record_once(spark, scratch):
-    from roadpulse.plans import streams
-    from roadpulse.streaming import jobs
-    loc = jobs.Locations.under(scratch, "interval")
-    q = jobs.start_interval_counts(streams._stream(spark, data_dir("sf0.001"), None, None),
-                                   loc, available_now=True)
-    jobs.await_done(q)
-    plan = _plan(jobs.valid_stream(spark.read.parquet(data_dir("sf0.001") + "/vehicle_messages.parquet")))
+def test_copies_are_removed_without_sorting_and_records_decoded_once(spark):
+    for name in ("decode_events", "interval_counts", "event_clock", "message_values", "decode_quality_report", "redelivered_messages"):
+        df = getattr(catalog, name)(spark, data_dir("sf0.001"))
+        plan = _plan(df.where(F.col(df.columns[0]).isNotNull()))
+        assert "SortAggregate" not in plan, name
+        assert len(re.findall(r"from_json\(", plan)) == (name != "message_values"), name
+
+
+def test_streams_decode_each_record_once(spark):
+    plan = _plan(messages.valid_rows(spark.read.parquet(data_dir("sf0.001") + "/vehicle_messages.parquet")))
     assert len(re.findall(r"from_json\(", plan)) == 1
     assert "DataFilters: []" in plan

@@ -40,6 +40,14 @@ def test_positions_and_previous_row_match_windows(spark):
     assert {r.seq: (r.p, r.prev_seq, round(r.s, 6)) for r in got.collect()} == exp
 
 
+def test_blocks_of_blocks_change_nothing(spark):
+    df = _skewed(spark).withColumn("name", F.md5(F.col("seq").cast("string")))
+    w = Window.partitionBy("g").orderBy("name")
+    expected = {r.seq: r.p for r in df.select("seq", F.row_number().over(w).alias("p")).collect()}
+    found = sequence.positions(df, ["g"], ["name"], F.substring("name", 1, 4), "p", lambda b: F.substring(b, 1, 1))
+    assert {r.seq: r.p for r in found.collect()} == expected
+
+
 def test_ranks_match_rank_window(spark):
     df = _skewed(spark).withColumn("v", F.round("x", 2))
     exp = {r.seq: r.r for r in df.select("seq", F.rank().over(Window.orderBy("v")).alias("r")).collect()}

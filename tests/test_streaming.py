@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from golden import MESSAGE_DDL, message_rows
 
+from roadpulse import schemas
 from roadpulse.operators import counts, insights, messages
 from roadpulse.plans import streams
 
@@ -125,7 +127,7 @@ def test_continuous_processor_equals_backfill(spark, scratch):
     finally:
         query.stop()
     from roadpulse.operators import tables
-    live = tables.table_summary(*streams.telemetry_tables(spark, folder, root))
+    live = tables.table_summary(**streams.write_tables(spark, folder, root))
     batch = streams.history_backfill(spark, folder, output_root=os.path.join(scratch, "b"))
     assert sorted(live.collect()) == sorted(batch.collect())
 
@@ -143,9 +145,49 @@ def test_tables_are_complete_when_partitions_arrive_one_after_another(spark, scr
     from roadpulse.operators import tables
     written = streams.write_tables(spark, folder, root)
     batch = streams.history_backfill(spark, folder, output_root=os.path.join(scratch, "b"))
-    assert sorted(tables.table_summary(*written.values()).collect()) == sorted(batch.collect())
+    assert sorted(tables.table_summary(**written).collect()) == sorted(batch.collect())
     got = streams.stream_ingest(spark, landed, "*.parquet", 1)
     assert sorted(r.seq for r in got.collect()) == sorted(r.msg_id for r in messages_in.select("msg_id").distinct().collect())
     resumed = streams.resume_after_stop(spark, landed, "*.parquet", stops=2)
     expected = counts.travel_totals(_batch_from_folder(spark, folder))
     assert _rows(resumed, expected.columns) == _rows(expected, expected.columns)
+
+
+def reports(rows, quiet=3600):
+    """Reports of (travel, arrival, event time, seq, driver, type) rows, one travel at a time."""
+    found, latest = set(), max(r[1] for r in rows)
+    for travel in {r[0] for r in rows}:
+        own = sorted(r for r in rows if r[0] == travel)
+        cuts = [0, *[k for k in range(1, len(own)) if (own[k][1] - own[k - 1][1]).total_seconds() > quiet], len(own)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            part = own[a:b]
+            if (latest - part[-1][1]).total_seconds() > quiet:
+                found.add((travel, part[-1][1], min(r[2:5] for r in part)[2], min(r[2] for r in part), max(r[2] for r in part),
+                           len(part), sum(r[5] in schemas.MANOEUVRES for r in part)))
+    return found
+
+
+def test_reports_on_quiet_travels(spark, scratch):
+    """Each stretch is reported once, whatever the batches, with landing copies in a later batch."""
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    landed = spark.read.parquet(f"{folder}/vehicle_messages.parquet").orderBy("msg_id").toPandas()
+    for k in range(5):
+        part = landed.iloc[k * len(landed) // 5:(k + 1) * len(landed) // 5 + 3]  # three rows land again in the next file
+        os.makedirs(f"{scratch}/in/{k}")
+        part.to_parquet(f"{scratch}/in/{k}/part.parquet", coerce_timestamps="us")
+    events = _batch_from_folder(spark, folder).select("travel_id", "arrived_at", "event_time", "seq", "driver_id", "event_type")
+    expected = reports([tuple(r) for r in events.collect()])
+    assert len(expected) > 10
+    for where, glob, files in ((folder, None, None), (f"{scratch}/in/*", "*.parquet", 1)):
+        found = [tuple(r) for r in streams.travel_report_stream(spark, where, glob, files).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_a_pause_of_exactly_an_hour_goes_on(spark, scratch):
+    rows = [list(message_rows()[0]) for _ in range(4)]
+    for k, (row, s) in enumerate(zip(rows, (0, 3600, 7200.001, 20000), strict=True)):
+        row[0] = row[3] = k
+        row[4] = dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s)
+    landed = _land(spark, f"{scratch}/in", [tuple(r) for r in rows], [(0, 1), (1, 4)])
+    found = streams.travel_report_stream(spark, landed, "*.parquet", 1).orderBy("last_arrival").collect()
+    assert [r.events for r in found] == [2, 1]
