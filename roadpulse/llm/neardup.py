@@ -8,10 +8,14 @@ that distance therefore meets under a key, and at the similarities that count
 nearly no pair lies beyond it: 25 of 65 places, where 0.85 expects ten and 0.8
 expects thirteen.
 
-Texts that meet under keys, directly or through others, are a family. Each
-pair of texts in a family is compared on the full shingle sets, in blocks of a
-bounded size however large the family is, and confirmed links are joined to
-groups. Texts with equal sets are compared once.
+Texts that meet under a key can still be unrelated, so their signatures are
+compared next. Under each key all are compared with the first one, and only
+those that are far from it with all others. Texts linked in this way, directly
+or through others, are a family, in which every link is confirmed on the full
+shingle sets. There, too, a large family is compared in blocks with one text
+of its own, and only texts that this leaves apart are compared with all. So the
+work grows with a group's size, not with its square, and yet no link between
+two groups is missed. Texts with equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -30,7 +34,11 @@ from roadpulse.llm.tables import keep, whole_row, with_fields
 
 CHUNKS, PLACES = 13, 5
 MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 32, CHUNKS * PLACES, dtype=np.uint32) | np.uint32(1)
-BLOCK = 512
+#: Places in which the signatures of two texts may differ for their sets to be compared.
+#: Pairs beyond the guaranteed distance that meet under a key count too.
+NEAR = 30
+#: Texts, and signatures, compared at once.
+BLOCK, SIGNED_BLOCK = 512, 4096
 
 
 def keys(signed: np.ndarray) -> np.ndarray:
@@ -47,28 +55,45 @@ def keys(signed: np.ndarray) -> np.ndarray:
 
 
 def _sign(docs: DataFrame, text: str, carry: list[str] | None) -> DataFrame:
-    """Set size, digest of the set and keys of every document, with its text."""
+    """Set size, digest of the set, signature and its keys of every document, with its text."""
     body = docs.select(whole_row(docs, carry).alias("row"), F.col(f"`{text}`").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, found = [], [], []
+            sizes, digests, found, signed = [], [], [], []
             for text in batch.column("text"):
                 own = shingle_set(text.as_py() or "")
                 sizes.append(len(own))
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
-                found.append(keys(signature(own, MULTIPLIERS)).view(np.int64) if len(own) else None)
+                signed.append(signature(own, MULTIPLIERS) if len(own) else None)
+                found.append(keys(signed[-1]).view(np.int64) if len(own) else None)
             yield pa.record_batch(
                 [batch.column("row"), batch.column("text"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(found, pa.list_(pa.int64()))], ["row", "text", "n_shingles", "digest", "keys"])
+                 pa.array(found, pa.list_(pa.int64())), pa.array([s if s is None else s.tobytes() for s in signed], pa.binary())],
+                ["row", "text", "n_shingles", "digest", "keys", "signature"])
 
-    return body.mapInArrow(sign, with_fields(body, ["row", "text"], "n_shingles bigint, digest binary, keys array<bigint>"))
+    return body.mapInArrow(sign, with_fields(body, ["row", "text"], "n_shingles bigint, digest binary, keys array<bigint>, "
+                                                "signature binary"))
 
 
-def _links(table: pa.Table, percent: int) -> pa.Table:
-    """A spanning forest of the similar pairs among a group's texts, compared on their full sets."""
-    ids = table.column("id").to_numpy()
-    sets = [shingle_set(t.as_py()) for t in table.column("text")]
+def _forest(linked: np.ndarray, ids: np.ndarray) -> pa.Table:
+    """A spanning forest of the links in a square table of them."""
+    a, b, left = [], [], np.ones(len(ids), bool)
+    for first in range(len(ids)):
+        if left[first]:
+            left[first] = False
+            edge = np.array([first])
+            while len(edge):
+                edge = np.flatnonzero(linked[edge].any(axis=0) & left)
+                left[edge] = False
+                a += [int(ids[first])] * len(edge)
+                b += ids[edge].tolist()
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _similar(texts: pa.ChunkedArray, percent: int) -> np.ndarray:
+    """Which of the texts are similar to which, by their full shingle sets."""
+    sets = [shingle_set(t.as_py()) for t in texts]
     sizes = np.array([len(s) for s in sets])
     codes, counts = np.unique(np.concatenate(sets), return_counts=True)
     codes = codes[counts > 1]
@@ -81,38 +106,90 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
             at = np.searchsorted(part, own)
             row[at[part[at] == own]] = 1
         common += holds @ holds.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    a, b, left = [], [], np.ones(len(sets), bool)
-    for first in range(len(sets)):
-        if left[first]:
-            left[first] = False
-            edge = np.array([first])
-            while len(edge):
-                edge = np.flatnonzero(linked[edge].any(axis=0) & left)
-                left[edge] = False
-                a += [int(ids[first])] * len(edge)
-                b += ids[edge].tolist()
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+
+
+def _places(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, CHUNKS * PLACES)
+
+
+def _near(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether the signatures of each pair are near each other."""
+    return pa.array((_places(a) != _places(b)).sum(axis=1) <= NEAR)
+
+
+def _near_all(table: pa.Table) -> pa.Table:
+    """For each open signature the others near it; one link to each is enough."""
+    ids, signed, open_ = table.column("id").to_numpy(), _places(table.column("signature")), table.column("open").to_numpy()
+    a, b = [], []
+    for k in np.flatnonzero(open_):
+        near = ids[(signed != signed[k]).sum(axis=1) <= NEAR]
+        near = near[near != ids[k]]
+        a += [int(ids[k])] * len(near)
+        b += near.tolist()
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _groups(signed: DataFrame, percent: int) -> DataFrame:
-    """``digest`` and ``first`` (smallest row id) of each distinct set, and the ``group`` it belongs to."""
-    firsts = keep(signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "distinct-sets")
+def _with_all(rows: DataFrame, group: str, block: int) -> DataFrame:
+    """Deals the ``open`` rows of each group to blocks ``i``, and all of its rows to blocks ``j``, so that each pair of blocks meets.
+
+    Rows that are not open come once for each ``i``. Groups without open rows are left out.
+    """
+    sizes = rows.groupBy(group).agg(F.count_if("open").alias("opens"), F.count("*").alias("every")).where("opens > 0")
+    blocks = lambda n: F.ceil(F.col(n) / block)
+    dealt = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    every = rows.join(sizes.hint("merge"), group)
+    opened = every.where("open").withColumn("i", dealt("opens")).withColumn("j", each("every"))
+    others = every.withColumn("j", dealt("every")).withColumn("i", each("opens")).withColumn(
+        "open", F.col("open") & (F.col("i") == dealt("opens")))
+    # An open row that is also among its block's others comes once.
+    return opened.where(F.col("j") != dealt("every")).unionByName(others).drop("opens", "every")
+
+
+def _families(signed: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all texts that are linked by near signatures."""
     # The joins below have a large side at any size, so they always sort and merge instead of changing with the input.
     ids = firsts.select(F.col("first").alias("id")).hint("merge")
-    keyed = signed.select("id", "keys").join(ids, "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    own = signed.select("id", "signature", "keys").join(ids, "id", "left_semi")
+    keyed = own.select("id", F.explode("keys").alias("key"))
     met = keep(keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b"),
                "shared-keys")
-    family = keep(components(keyed.join(met.hint("merge"), "key").select(F.col("id").alias("a"), "b")), "families")
+    pairs = keep(keyed.join(met.hint("merge"), "key"), "met")
+    signatures = own.select("id", "signature").hint("merge")
+    checked = keep(pairs.where("id <> b").select("id", "b").distinct().join(signatures, "id").join(
+        signatures.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b").select(
+        "id", "b", F.arrow_udf(_near, "boolean")("signature", "other").alias("near")), "compared-with-first")
+    rows = pairs.join(checked.hint("merge"), ["id", "b"], "left").select("id", "key", (~F.coalesce("near", F.lit(True))).alias("open"))
+    apart = rows.where("open").select("key").distinct()
+    dealt = _with_all(rows.join(apart.hint("merge"), "key", "left_semi"), "key", SIGNED_BLOCK).join(signatures, "id")
+    others = dealt.groupBy("key", "i", "j").applyInArrow(_near_all, "a bigint, b bigint")
+    return keep(components(keep(checked.where("near").select(F.col("id").alias("a"), "b").unionByName(others), "near")), "families")
 
+
+def _groups(signed: DataFrame, percent: int) -> DataFrame:
+    """``digest`` and ``first`` (smallest row id) of each distinct set, and the ``group`` it belongs to."""
+    firsts = keep(signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "distinct-sets")
+    family = _families(signed, firsts)
     blocks = F.ceil(F.col("size") / BLOCK)
     sized = family.join(family.groupBy("component").agg(F.count("*").alias("size")), "component").select(
         F.col("node").alias("id"), "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))
-    paired = (signed.select("id", "text").join(sized.hint("merge"), "id")
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "text"))
-    links = paired.groupBy("component", "i", "j").applyInArrow(lambda t: _links(t, percent), "a bigint, b bigint")
-    similar = components(keep(links, "links"))
+    # Each block is compared in itself and with its family's first text.
+    places = F.when(F.col("id") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    dealt = signed.select("id", "text").join(sized.select("id", "component", F.explode(places).alias("block")).hint("merge"), "id")
+    links = keep(dealt.groupBy("component", "block").applyInArrow(
+        lambda t: _forest(_similar(t.column("text"), percent), t.column("id").to_numpy()), "a bigint, b bigint"), "links")
+    similar = components(links)
+    large = sized.where("blocks > 1").select("id", F.col("component").alias("family"))
+    if not large.isEmpty():
+        own = large.join(similar.withColumnRenamed("node", "id"), "id", "left").select(
+            "id", "family", F.coalesce("component", "id").alias("part"))
+        main = own.where("id = family").select("family", F.col("part").alias("main"))
+        rows = own.join(main, "family").select("id", "family", (F.col("part") != F.col("main")).alias("open"))
+        left = _with_all(rows, "family", BLOCK // 2).join(signed.select("id", "text").hint("merge"), "id")
+        more = left.groupBy("family", "i", "j").applyInArrow(
+            lambda t: _forest(_similar(t.column("text"), percent), t.column("id").to_numpy()), "a bigint, b bigint")
+        similar = components(keep(links.unionByName(more), "all-links"))
     return keep(firsts.join(similar.select(F.col("node").alias("first"), "component"), "first", "left").select(
         "digest", "first", F.coalesce("component", "first").alias("group")), "groups")
 

@@ -3,9 +3,10 @@
 A line that a large share of a host's documents carry is boilerplate. Lines
 are normalised and hashed, the distinct documents of each are counted per
 host, lines above the limit are removed, and a document with little text left
-is rejected. Documents of the same text count as one, so the copies of a
-document don't turn its own lines into boilerplate. Texts that differ at all
-count each, as those that are mostly boilerplate differ in little else.
+is rejected. Copies and near copies of a document must not turn its own lines
+into boilerplate, while documents that share a long notice and differ in a few
+words must. So for each line, documents count as one when the text around that line has the same
+smallest hash of five words: near copies nearly always do, and other documents don't.
 
 Everything runs as built-in expressions in the JVM.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import keep, whole_row
+from roadpulse.llm.tables import keep, whole_row, with_value
 
 BLANK = r"[ \x09-\x0D]+"
 INK = r"[^ \x09-\x0D]"
@@ -27,6 +28,12 @@ def _line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.lower(F.regexp_replace(F.trim(line), BLANK, " ")))
 
 
+def _least_window(line: Column) -> Column:
+    """The smallest hash of up to five words in a row of a line."""
+    return with_value(F.array_remove(F.split(line, BLANK), ""), lambda words: F.array_min(F.transform(
+        words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)]))))
+
+
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words inside five-word windows that the text holds twice or more.
 
@@ -69,14 +76,19 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source", carry: li
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.transform("lines", lambda x: F.struct(
-            _line_key(F.col("host"), x).alias("key"), F.length(x).alias("chars"))).alias("lines"))
+            _line_key(F.col("host"), x).alias("key"), F.length(x).alias("chars"), _least_window(x).alias("least"))).alias("lines"))
     return _repeated_words(counted)
 
 
 def common_lines(measured: DataFrame, share: float, least: int) -> DataFrame:
-    """Keys of the lines that at least ``share`` of their host's distinct documents, and ``least`` of them, carry."""
-    lines = measured.select("host", "digest", F.explode("lines.key").alias("key"))
-    spread = lines.groupBy("host", "key").agg(F.countDistinct("digest").alias("n")).where(F.col("n") >= least)
+    """Keys of the lines that at least ``share`` of their host's distinct documents, and ``least`` of them, carry.
+
+    For a line, documents are told apart by the text around it.
+    """
+    hashes = F.slice(F.array_sort(F.array_distinct("lines.least")), 1, 2)
+    lines = measured.select("host", hashes.alias("own"), F.explode("lines").alias("line"))
+    around = F.coalesce(F.get("own", F.when(F.get("own", F.lit(0)) == F.col("line.least"), 1).otherwise(0)), F.lit(0))
+    spread = lines.groupBy("host", F.col("line.key").alias("key")).agg(F.countDistinct(around).alias("n")).where(F.col("n") >= least)
     hosts = measured.groupBy("host").agg(F.countDistinct("digest").alias("documents"))
     return spread.join(hosts, "host").where(F.col("n") >= share * F.col("documents")).select("key")
 

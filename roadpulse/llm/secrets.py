@@ -3,8 +3,9 @@
 Passwords, keys and tokens that fit no pattern still look random. Two
 character Markov models, one of random strings and one of ordinary
 identifiers, score each long run of key characters by its log-likelihood
-ratio. The models are trained on labelled samples, or on the documents' own
-runs, labelled by the patterns.
+ratio. They are trained on labelled samples, by default on made-up ones:
+random strings in the alphabets that keys are written in, and names joined
+from common words. So a secret that no pattern knows never counts as ordinary.
 
 Everything runs as built-in expressions in the JVM. Positions count code
 points, ends are exclusive.
@@ -14,10 +15,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import keep, whole_row
+from roadpulse.llm.tables import running, whole_row, with_value
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
@@ -37,20 +38,16 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0, least: int =
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sized = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    gaps = F.split(text, pattern, -1)
-    steps = F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), sized.alias("own")), lambda s: F.struct(
-        F.length(s["gap"]).cast("bigint").alias("gap"), s["hit"].alias("hit"),
-        F.length(s["own"]).alias("own")))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("found"))
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), sized.alias("own"))
 
-    def add(seen: Column, s: Column) -> Column:
-        begin = seen["at"] + s["gap"]
-        end = begin + F.coalesce(F.length(s["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("stop"), s["hit"].alias("run"))
-        return F.struct(end.alias("at"), F.when(s["own"] >= least, F.array_append(seen["found"], span))
-                        .otherwise(seen["found"]).alias("found"))
+    def spans(steps: Column) -> Column:
+        length = lambda s: (F.length(s["gap"]) + F.coalesce(F.length(s["hit"]), F.lit(0))).cast("bigint")
+        placed = F.arrays_zip(steps.alias("s"), running(F.transform(steps, length), lambda a, b: a + b).alias("stop"))
+        return F.transform(F.filter(placed, lambda p: F.length(p["s"]["own"]) >= least), lambda p: F.struct(
+            (p["stop"] - F.length(p["s"]["hit"])).alias("start"), F.lit(kind).alias("kind"), p["stop"].alias("stop"),
+            p["s"]["hit"].alias("run")))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, add, lambda seen: seen["found"]))
+    return F.when(text.rlike(pattern), with_value(steps, spans))
 
 
 def _none() -> Column:
@@ -68,15 +65,62 @@ def scan(docs: DataFrame, text: str = "text", carry: list[str] | None = None) ->
                        for k, (_, p, group, least) in enumerate(KINDS)])
     spans = body.select("row", F.array_sort(found).alias("found"),
                         F.coalesce(_matches(F.col("text"), RUN, len(KINDS)), _none()).alias("runs"))
-    return spans.withColumn("runs", F.filter("runs", lambda r: ~F.exists(
-        "found", lambda s: (s["start"] < r["stop"]) & (r["start"] < s["stop"]))))
-
-
-def labelled_runs(scanned: DataFrame) -> DataFrame:
-    """Labelled samples from the scan: what patterns matched is random, the other runs are ordinary."""
-    return (scanned.select(F.explode("found").alias("s"))
-            .select(F.regexp_extract("s.run", r"([A-Za-z0-9+/_=-]+)$", 1).alias("run"), F.lit(True).alias("random"))
-            .unionByName(scanned.select(F.explode("runs").alias("s")).select("s.run", F.lit(False).alias("random"))))
+    return spans.withColumn("runs", F.when((F.size("found") > 0) & (F.size("runs") > 0), _outside(F.col("runs"), F.col("found")))
+                            .otherwise(F.col("runs")))
+
+
+def _outside(runs: Column, found: Column) -> Column:
+    """The runs that overlap nothing found, told in one pass over both in order."""
+    def apart(every: Column) -> Column:
+        known = F.transform(every, lambda s: F.when(s["kind"] < len(KINDS), s["stop"]).otherwise(F.lit(0).cast("bigint")))
+        return with_value(running(known, F.greatest), lambda reach: F.filter(
+            every, lambda s, k: (s["kind"] == len(KINDS)) & (F.get(reach, k) <= s["start"]) & F.coalesce(
+                F.get(every, k + 1)["start"] >= s["stop"], F.lit(True))))
+
+    # At the same start the run comes first, and then what follows it overlaps.
+    order = F.transform(F.concat(runs, found), lambda s: F.struct(s["start"].alias("start"), (-s["kind"]).alias("turn"), s.alias("s")))
+    return with_value(F.transform(F.array_sort(order), lambda o: o["s"]), apart)
+
+
+#: Common parts of names in code, configuration and web addresses.
+PARTS = """account action active add address all api app application archive array auth author backup base batch block body book
+ box branch buffer build button byte cache call card case category center change channel chart check child class clean click client
+ close cloud code collection color column comment commit company component config connection contact container content context control
+ copy core count country create current customer data database date day debug default delete desk detail device dialog display document
+ domain down download draft driver edit element email enable end engine entry error event example export factory feature field file
+ filter find first folder font form format frame free from full function get global graph group handler hash head header height help
+ home host html http icon id image import index info input install interface internal invoice item job json key label language last
+ layout level library license light limit line link list load local location lock log login main manager map mark master max media
+ member menu message method min mode model module month name native network new news next node note number object offset online open
+ option order output owner package page parent part password path payment people phone photo plan player plugin point policy pool post
+ prefix price print private process product profile program project property public query queue rate read record region register
+ release remove render report request reset resource response result role root route row rule run sample save scale schema score
+ screen script search section secure select send server service session set shop show simple site size sort source space stage start
+ state static status stop storage store stream string style submit success summary support switch sync system table tag target task
+ team template test text theme thread time title token tool top total track transfer tree type unit update upload url user util valid
+ value version video view visit web week widget width window word work world write year zone""".split()
+
+
+def samples(spark: SparkSession, size: int = 20_000) -> DataFrame:
+    """Labelled made-up strings: ``run`` and whether it is ``random``.
+
+    Half are digests written in the alphabets of keys (letters and digits,
+    capitals and digits, small letters and digits, base 64), half are names of three to six
+    common words, joined by an underscore, a hyphen, a slash, capitals or nothing, some with a number.
+    """
+    digest = F.sha2(F.col("id").cast("string"), 512)
+    base64 = F.base64(F.unhex(digest))
+    mixed = F.regexp_replace(base64, "[+/=]", "")
+    written = F.array(mixed, F.upper(mixed), F.lower(mixed), F.regexp_replace(base64, "=", ""))
+    random = F.substring(F.get(written, F.pmod("id", F.lit(4)).cast("int")), 1, 40)
+    table = F.array(*[F.lit(p) for p in PARTS])
+    number = lambda k, n: F.pmod(F.xxhash64("id", F.lit(k)), F.lit(n)).cast("int")
+    words = F.transform(F.sequence(F.lit(1), number(0, 4) + 3), lambda k: F.get(table, F.pmod(F.xxhash64("id", k), F.lit(len(PARTS))).cast("int")))
+    names = F.array(*[F.array_join(words, x) for x in ("_", "-", "/", "")], F.upper(F.array_join(words, "_")),
+                    F.array_join(F.transform(words, lambda w: F.initcap(w)), ""))
+    ordinary = F.concat(F.get(names, number(9, 6)), F.when(number(10, 4) == 0, number(11, 2030).cast("string")).otherwise(""))
+    return spark.range(size).select(F.when(F.col("id") % 2 == 0, random).otherwise(ordinary).alias("run"),
+                                    (F.col("id") % 2 == 0).alias("random"))
 
 
 def train(samples: DataFrame, weight: float = 10.0) -> list[float]:
@@ -109,40 +153,38 @@ def score(run: Column, model: list[float]) -> Column:
     return total / (F.length(run) - 1)
 
 
-def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, samples: DataFrame | None = None,
+def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, labelled: DataFrame | None = None,
          least_score: float = 0.5) -> DataFrame:
     """All secrets of every document: ``found`` by pattern and ``spans`` with the random strings too, both in order.
 
-    One row for each input row. Without ``samples`` the models learn from the
-    documents' own runs.
+    One row for each input row; null and empty texts have none, and a text of
+    any length is read whole. ``labelled`` has ``run`` and ``random``, by default as ``samples`` makes them.
     """
-    scanned = scan(docs, text, carry)
-    if samples is None:
-        scanned = keep(scanned, "secret-runs")
-        samples = labelled_runs(scanned)
-    model = train(samples)
+    model = train(samples(docs.sparkSession) if labelled is None else labelled)
     random = F.filter("runs", lambda r: score(r["run"], model) >= least_score)
-    return scanned.select("row", "found", F.array_sort(F.concat("found", random)).alias("spans"))
+    return scan(docs, text, carry).select("row", "found", F.array_sort(F.concat("found", random)).alias("spans"))
 
 
-def mask(docs: DataFrame, text: str = "text", size: str = "n_chars", samples: DataFrame | None = None) -> DataFrame:
+def mask(docs: DataFrame, text: str = "text", size: str = "n_chars", labelled: DataFrame | None = None) -> DataFrame:
     """All documents, each secret replaced by a mark; same columns, ``size`` brought up to date.
 
-    Without ``samples`` the texts are scanned twice rather than stored with their runs.
+    Null, empty and clean texts stay as they are, and a repeated row is masked again.
     """
-    if samples is None:
-        samples = labelled_runs(scan(docs, text, []).drop("row"))
-    found = find(docs, text, None, samples)
+    found = find(docs, text, None, labelled)
     old = F.col(f"row.`{text}`")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
 
-    def add(seen: Column, s: Column) -> Column:
-        gap = F.substring(old, (seen["at"] + 1).cast("int"), F.greatest(s["start"] - seen["at"], F.lit(0)).cast("int"))
-        return F.struct(F.greatest(seen["at"], s["stop"]).alias("at"), F.when(
-            s["start"] >= seen["at"], F.concat(seen["text"], gap, F.lit(MASK))).otherwise(seen["text"]).alias("text"))
+    def rest(spans: Column) -> Column:
+        """The marks, and the stretches from where all spans so far end to where the next one starts."""
+        ends = running(F.transform(spans, lambda s: s["stop"]), F.greatest)
+        return with_value(ends, lambda ends: F.concat(F.transform(spans, lambda s, k: F.when(
+            s["start"] >= F.coalesce(F.get(ends, k - 1), F.lit(0)), F.concat(_between(F.get(ends, k - 1), s["start"]), F.lit(MASK)))
+            .otherwise(F.lit(""))), F.array(_between(F.get(ends, F.size(ends) - 1), F.length(old)))))
+
+    def _between(start: Column, end: Column) -> Column:
+        start = F.coalesce(start, F.lit(0).cast("bigint"))
+        return F.substring(old, (start + 1).cast("int"), (end - start).cast("int"))
 
-    new = F.when(F.size("spans") > 0, F.aggregate("spans", start, add, lambda seen: F.concat(
-        seen["text"], F.substring(old, (seen["at"] + 1).cast("int"), F.length(old))))).otherwise(old)
+    new = F.when(F.size("spans") > 0, F.array_join(with_value(F.col("spans"), rest), "")).otherwise(old)
     masked = found.withColumn("new", new)
     own = {text: F.col("new")}
     if size in docs.columns:

@@ -137,6 +137,33 @@ def test_families_larger_than_a_block(spark, monkeypatch):
         min(r["group"] for r in neardup.group(cases.documents(spark, texts)).collect())}
 
 
+def test_texts_that_share_some_words_are_no_family(spark, monkeypatch):
+    """Pages of one site with two fifths of their words in common are told apart by their signatures."""
+    compared = []
+    monkeypatch.setattr(neardup, "keep", lambda df, name, own=neardup.keep: compared.append((name, own(df, name))) or compared[-1][1])
+    rng, common = random.Random(4), cases.prose(80)
+    docs = cases.documents(spark, [" ".join([common, *(f"w{rng.random()}" for _ in range(120))]) for _ in range(400)])
+    assert neardup.group(docs).select("group").distinct().count() == 400
+    assert dict(compared)["met"].count() > 100 and dict(compared)["families"].count() < 20
+
+
+def test_large_families_of_unlike_copies(spark, tmp_path, monkeypatch):
+    """Copies of copies drift apart, so many are not similar to their family's first text."""
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    monkeypatch.setattr(neardup, "SIGNED_BLOCK", 8)
+    rng, texts = random.Random(2), []
+    for salt in range(3):
+        words = cases.prose(90, 50 + salt).split()
+        for _ in range(40):
+            for _ in range(rng.choice([1, 1, 2, 3])):
+                words[rng.randrange(len(words))] = f"edit{rng.random()}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    cases.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r["component_id"] for r in queries.near_duplicates(spark, str(tmp_path)).collect()}
+    assert rows == {k: first for k, (_, first) in enumerate(plain.groups(texts))}
+
+
 def test_personal_data_patterns(spark, table):
     where, texts = table
     for r in queries.personal_data(spark, where).collect():
