@@ -27,6 +27,8 @@ KINDS = (("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20), ("he
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MASK = "[secret]"
+#: Spans masked in one part of a text.
+SLICE = 256
 SPANS = "array<struct<start:bigint,kind:int,stop:bigint,run:string>>"
 
 
@@ -145,23 +147,23 @@ def train(samples: DataFrame, weight: float = 10.0) -> list[float]:
 
 
 def score(run: Column, model: list[float]) -> Column:
-    """Mean log-likelihood ratio of a run's character pairs; above zero it reads more like a random string."""
+    """Log-likelihood ratio of a run's character pairs; above zero it reads more like a random string."""
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
     code = lambda i: F.instr(F.lit(ALPHABET), F.substring(run, i, F.lit(1))) - 1
     steps = F.sequence(F.lit(1), F.length(run) - 1)
-    total = F.aggregate(steps, F.lit(0.0), lambda a, i: a + F.get(table, code(i) * len(ALPHABET) + code(i + 1)))
-    return total / (F.length(run) - 1)
+    return F.aggregate(steps, F.lit(0.0), lambda a, i: a + F.get(table, code(i) * len(ALPHABET) + code(i + 1)))
 
 
 def find(docs: DataFrame, text: str = "text", carry: list[str] | None = None, labelled: DataFrame | None = None,
-         least_score: float = 0.5) -> DataFrame:
+         rarity: float = 1e6) -> DataFrame:
     """All secrets of every document: ``found`` by pattern and ``spans`` with the random strings too, both in order.
 
     One row for each input row; null and empty texts have none, and a text of
     any length is read whole. ``labelled`` has ``run`` and ``random``, by default as ``samples`` makes them.
+    ``rarity`` is how many ordinary strings there are to a secret: a string has to be that much likelier to be random.
     """
     model = train(samples(docs.sparkSession) if labelled is None else labelled)
-    random = F.filter("runs", lambda r: score(r["run"], model) >= least_score)
+    random = F.filter("runs", lambda r: score(r["run"], model) >= math.log(rarity))
     return scan(docs, text, carry).select("row", "found", F.array_sort(F.concat("found", random)).alias("spans"))
 
 
@@ -173,18 +175,23 @@ def mask(docs: DataFrame, text: str = "text", size: str = "n_chars", labelled: D
     found = find(docs, text, None, labelled)
     old = F.col(f"row.`{text}`")
 
-    def rest(spans: Column) -> Column:
-        """The marks, and the stretches from where all spans so far end to where the next one starts."""
-        ends = running(F.transform(spans, lambda s: s["stop"]), F.greatest)
-        return with_value(ends, lambda ends: F.concat(F.transform(spans, lambda s, k: F.when(
-            s["start"] >= F.coalesce(F.get(ends, k - 1), F.lit(0)), F.concat(_between(F.get(ends, k - 1), s["start"]), F.lit(MASK)))
-            .otherwise(F.lit(""))), F.array(_between(F.get(ends, F.size(ends) - 1), F.length(old)))))
-
-    def _between(start: Column, end: Column) -> Column:
-        start = F.coalesce(start, F.lit(0).cast("bigint"))
-        return F.substring(old, (start + 1).cast("int"), (end - start).cast("int"))
-
-    new = F.when(F.size("spans") > 0, F.array_join(with_value(F.col("spans"), rest), "")).otherwise(old)
+    def between(whole: Column, start: Column, end: Column) -> Column:
+        return F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def pieces(spans: Column) -> Column:
+        """For each span the text since all before it ended, and its mark; then what is left."""
+        cuts = with_value(running(F.transform(spans, lambda s: s["stop"]), F.greatest), lambda ends: F.transform(
+            spans, lambda s, k: F.struct(F.coalesce(F.get(ends, k - 1), F.lit(0)).alias("last"), s["start"].alias("start"),
+                                         F.get(ends, k).alias("stop"))))
+        # Finding a place in a text means reading up to it, so each slice of spans gets its own part of the text.
+        slices = with_value(cuts, lambda cuts: F.transform(F.sequence(F.lit(1), F.size(cuts), F.lit(SLICE)), lambda at: F.slice(cuts, at, SLICE)))
+        marked = F.transform(slices, lambda own: with_value(
+            between(old, F.get(own, 0)["last"], F.get(own, F.size(own) - 1)["stop"]), lambda part: F.array_join(F.transform(own, lambda c: F.when(
+                c["start"] >= c["last"], F.concat(between(part, c["last"] - F.get(own, 0)["last"], c["start"] - F.get(own, 0)["last"]), F.lit(MASK)))
+                .otherwise("")), "")))
+        return F.concat(F.array_join(marked, ""), between(old, F.array_max(F.transform(spans, lambda s: s["stop"])), F.length(old)))
+
+    new = F.when(F.size("spans") > 0, with_value(F.col("spans"), pieces)).otherwise(old)
     masked = found.withColumn("new", new)
     own = {text: F.col("new")}
     if size in docs.columns:
