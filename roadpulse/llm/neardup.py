@@ -113,33 +113,30 @@ def _places(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, CHUNKS * PLACES)
 
 
-def _near(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the signatures of each pair are near each other."""
-    return pa.array((_places(a) != _places(b)).sum(axis=1) <= NEAR)
+def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    """In how many places the signatures of each pair differ."""
+    return pa.array((_places(a) != _places(b)).sum(axis=1), pa.int32())
 
 
 def _near_all(table: pa.Table) -> pa.Table:
-    """For each open signature the others near it; one link to each is enough."""
-    ids, signed, open_ = table.column("id").to_numpy(), _places(table.column("signature")), table.column("open").to_numpy()
-    a, b = [], []
-    for k in np.flatnonzero(open_):
-        near = ids[(signed != signed[k]).sum(axis=1) <= NEAR]
-        near = near[near != ids[k]]
-        a += [int(ids[k])] * len(near)
-        b += near.tolist()
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    """A spanning forest of the links between the open signatures and all others near them."""
+    signed, linked = _places(table.column("signature")), np.zeros((len(table), len(table)), bool)
+    for k in np.flatnonzero(table.column("open").to_numpy()):
+        linked[k] = linked[:, k] = (signed != signed[k]).sum(axis=1) <= NEAR
+    return _forest(linked, table.column("id").to_numpy())
 
 
 def _with_all(rows: DataFrame, group: str, block: int) -> DataFrame:
     """Deals the ``open`` rows of each group to blocks ``i``, and all of its rows to blocks ``j``, so that each pair of blocks meets.
 
-    Rows that are not open come once for each ``i``. Groups without open rows are left out.
+    Rows that are not open come once for each ``i``. Groups without open rows, or of one row, are left out.
     """
-    sizes = rows.groupBy(group).agg(F.count_if("open").alias("opens"), F.count("*").alias("every")).where("opens > 0")
+    sizes = rows.groupBy(group).agg(F.count_if("open").alias("opens"), F.count("*").alias("every")).where(
+        "opens > 0 AND every > 1")
     blocks = lambda n: F.ceil(F.col(n) / block)
     dealt = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
     each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    every = rows.join(sizes.hint("merge"), group)
+    every = rows.join(sizes, group)
     opened = every.where("open").withColumn("i", dealt("opens")).withColumn("j", each("every"))
     others = every.withColumn("j", dealt("every")).withColumn("i", each("opens")).withColumn(
         "open", F.col("open") & (F.col("i") == dealt("opens")))
@@ -159,12 +156,16 @@ def _families(signed: DataFrame, firsts: DataFrame) -> DataFrame:
     signatures = own.select("id", "signature").hint("merge")
     checked = keep(pairs.where("id <> b").select("id", "b").distinct().join(signatures, "id").join(
         signatures.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b").select(
-        "id", "b", F.arrow_udf(_near, "boolean")("signature", "other").alias("near")), "compared-with-first")
-    rows = pairs.join(checked.hint("merge"), ["id", "b"], "left").select("id", "key", (~F.coalesce("near", F.lit(True))).alias("open"))
-    apart = rows.where("open").select("key").distinct()
-    dealt = _with_all(rows.join(apart.hint("merge"), "key", "left_semi"), "key", SIGNED_BLOCK).join(signatures, "id")
+        "id", "b", F.arrow_udf(_distance, "int")("signature", "other").alias("far")), "compared-with-first")
+    # What is far from the first signature is also far from all that are very near it: their distances to it differ by too much.
+    placed = keep(pairs.where("id <> b").join(checked.hint("merge"), ["id", "b"]).select("id", "key", "far"), "distances")
+    apart = placed.where(F.col("far") > NEAR).groupBy(F.col("key").alias("shared")).agg(F.min("far").alias("least"))
+    rows = placed.join(apart.hint("merge"), (F.col("key") == F.col("shared")) & (F.col("far") >= F.col("least") - NEAR)).select(
+        "id", "key", (F.col("far") > NEAR).alias("open"))
+    dealt = _with_all(rows, "key", SIGNED_BLOCK).join(signatures, "id")
     others = dealt.groupBy("key", "i", "j").applyInArrow(_near_all, "a bigint, b bigint")
-    return keep(components(keep(checked.where("near").select(F.col("id").alias("a"), "b").unionByName(others), "near")), "families")
+    near = checked.where(F.col("far") <= NEAR).select(F.col("id").alias("a"), "b")
+    return keep(components(keep(near.unionByName(others), "near")), "families")
 
 
 def _groups(signed: DataFrame, percent: int) -> DataFrame:
@@ -182,10 +183,9 @@ def _groups(signed: DataFrame, percent: int) -> DataFrame:
     similar = components(links)
     large = sized.where("blocks > 1").select("id", F.col("component").alias("family"))
     if not large.isEmpty():
-        own = large.join(similar.withColumnRenamed("node", "id"), "id", "left").select(
-            "id", "family", F.coalesce("component", "id").alias("part"))
-        main = own.where("id = family").select("family", F.col("part").alias("main"))
-        rows = own.join(main, "family").select("id", "family", (F.col("part") != F.col("main")).alias("open"))
+        # A family is named by its first text, and so is what is linked with that.
+        rows = large.join(similar.withColumnRenamed("node", "id"), "id", "left").select(
+            "id", "family", (F.coalesce("component", "id") != F.col("family")).alias("open"))
         left = _with_all(rows, "family", BLOCK // 2).join(signed.select("id", "text").hint("merge"), "id")
         more = left.groupBy("family", "i", "j").applyInArrow(
             lambda t: _forest(_similar(t.column("text"), percent), t.column("id").to_numpy()), "a bigint, b bigint")
