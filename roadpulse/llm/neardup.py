@@ -10,7 +10,7 @@ expects thirteen.
 
 Texts that meet under a key can still be unrelated, so their signatures are
 compared next. Under each key all are compared with the first one, and only
-those that are far from it with all others. Texts linked in this way, directly
+those that this leaves apart with all others. Texts linked in this way, directly
 or through others, are a family, in which every link is confirmed on the full
 shingle sets. There, too, a large family is compared in blocks with one text
 of its own, and only texts that this leaves apart are compared with all. So the
@@ -157,14 +157,18 @@ def _families(signed: DataFrame, firsts: DataFrame) -> DataFrame:
     checked = keep(pairs.where("id <> b").select("id", "b").distinct().join(signatures, "id").join(
         signatures.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b").select(
         "id", "b", F.arrow_udf(_distance, "int")("signature", "other").alias("far")), "compared-with-first")
+    near = checked.where(F.col("far") <= NEAR).select(F.col("id").alias("a"), "b")
+    linked = keep(components(near), "linked-with-first")
+    ends = [linked.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("id", "b")]
+    tied = checked.join(ends[0], "id", "left").join(ends[1], "b", "left").select(
+        "id", "b", "far", (F.coalesce("of_id", "id") != F.coalesce("of_b", "b")).alias("open"))
     # What is far from the first signature is also far from all that are very near it: their distances to it differ by too much.
-    placed = keep(pairs.where("id <> b").join(checked.hint("merge"), ["id", "b"]).select("id", "key", "far"), "distances")
-    apart = placed.where(F.col("far") > NEAR).groupBy(F.col("key").alias("shared")).agg(F.min("far").alias("least"))
+    placed = keep(pairs.where("id <> b").join(tied.hint("merge"), ["id", "b"]).select("id", "key", "far", "open"), "distances")
+    apart = placed.where("open").groupBy(F.col("key").alias("shared")).agg(F.min("far").alias("least"))
     rows = placed.join(apart.hint("merge"), (F.col("key") == F.col("shared")) & (F.col("far") >= F.col("least") - NEAR)).select(
-        "id", "key", (F.col("far") > NEAR).alias("open"))
+        "id", "key", "open")
     dealt = _with_all(rows, "key", SIGNED_BLOCK).join(signatures, "id")
     others = dealt.groupBy("key", "i", "j").applyInArrow(_near_all, "a bigint, b bigint")
-    near = checked.where(F.col("far") <= NEAR).select(F.col("id").alias("a"), "b")
     return keep(components(keep(near.unionByName(others), "near")), "families")
 
 
@@ -177,7 +181,8 @@ def _groups(signed: DataFrame, percent: int) -> DataFrame:
         F.col("node").alias("id"), "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))
     # Each block is compared in itself and with its family's first text.
     places = F.when(F.col("id") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    dealt = signed.select("id", "text").join(sized.select("id", "component", F.explode(places).alias("block")).hint("merge"), "id")
+    dealt = keep(signed.select("id", "text").join(sized.select("id", "component", F.explode(places).alias("block")).hint("merge"), "id"),
+                 "family-texts")
     links = keep(dealt.groupBy("component", "block").applyInArrow(
         lambda t: _forest(_similar(t.column("text"), percent), t.column("id").to_numpy()), "a bigint, b bigint"), "links")
     similar = components(links)
@@ -186,7 +191,8 @@ def _groups(signed: DataFrame, percent: int) -> DataFrame:
         # A family is named by its first text, and so is what is linked with that.
         rows = large.join(similar.withColumnRenamed("node", "id"), "id", "left").select(
             "id", "family", (F.coalesce("component", "id") != F.col("family")).alias("open"))
-        left = _with_all(rows, "family", BLOCK // 2).join(signed.select("id", "text").hint("merge"), "id")
+        texts = dealt.where(F.col("id") != F.col("component")).unionByName(dealt.where("id = component AND block = 0"))
+        left = _with_all(rows, "family", BLOCK // 2).join(texts.select("id", "text").hint("merge"), "id")
         more = left.groupBy("family", "i", "j").applyInArrow(
             lambda t: _forest(_similar(t.column("text"), percent), t.column("id").to_numpy()), "a bigint, b bigint")
         similar = components(keep(links.unionByName(more), "all-links"))
