@@ -36,14 +36,28 @@ def words(text: str) -> list[bytes]:
 
 @dataclass
 class Items:
-    """A block of benchmark items: their word codes and runs of words, and which items hold each run."""
+    """A block of benchmark items, with all places of their runs of words.
+
+    A place counts words through all items, with room between two of them.
+    """
 
     ids: list
     codes: dict[bytes, int]
     texts: list[np.ndarray]
+    sizes: np.ndarray  # words of each item
     hashed: list[np.ndarray]
-    runs: np.ndarray
-    owners: list[list[int]]
+    runs: np.ndarray  # distinct runs, sorted
+    first: np.ndarray  # where each run's places begin in the next array, and where the last one's end
+    places: np.ndarray
+    item_at: np.ndarray  # the item at each place
+
+    def covered(self, hits: np.ndarray) -> np.ndarray:
+        """How many words of each item lie in the runs of these numbers."""
+        if not len(hits):
+            return np.zeros(len(self.ids), np.int64)
+        places = np.sort(np.concatenate([self.places[self.first[h]:self.first[h + 1]] for h in hits.tolist()]), kind="stable")
+        own = np.minimum(np.diff(places, append=places[-1] + RUN), RUN)
+        return np.bincount(self.item_at[places], own, len(self.ids)).astype(np.int64)
 
 
 def _runs(codes: np.ndarray, size: int = RUN) -> np.ndarray:
@@ -59,16 +73,17 @@ def _runs(codes: np.ndarray, size: int = RUN) -> np.ndarray:
 
 
 def index(rows: list[tuple]) -> Items:
-    """The index of (id, text) rows. Items of fewer words than a common run are matched as a whole run of their own."""
+    """The index of (id, text) rows. Items of fewer words than a common run hold none, so they are never found."""
     codes: dict[bytes, int] = {}
     texts = [np.array([codes.setdefault(w, len(codes) + 1) for w in words(text or "")], np.int64) for _, text in rows]
     hashed = [_runs(text) for text in texts]
-    owners = defaultdict(list)
-    for k, own in enumerate(hashed):
-        for run in np.unique(own).tolist():
-            owners[run].append(k)
-    runs = sorted(owners)
-    return Items([i for i, _ in rows], codes, texts, hashed, np.array(runs, np.uint64), [owners[r] for r in runs])
+    starts = np.cumsum([0, *[len(text) + RUN for text in texts]])
+    every = np.concatenate([*hashed, np.empty(0, np.uint64)])
+    places = np.concatenate([*[start + np.arange(len(own)) for start, own in zip(starts, hashed, strict=False)], np.empty(0, np.int64)])
+    order = np.lexsort((places, every))
+    runs, first = np.unique(every[order], return_index=True)
+    return Items([i for i, _ in rows], codes, texts, np.array([len(t) for t in texts]), hashed, runs, np.append(first, len(every)), places[order].astype(np.int64),
+                 np.repeat(np.arange(len(texts)), np.diff(starts)))
 
 
 def _windows(codes: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,18 +147,13 @@ def leaks(text: str, items: Items, cover: float) -> list[tuple]:
     runs = _runs(codes)
     at = np.searchsorted(items.runs, runs)
     at[at == len(items.runs)] = 0
-    hits = np.flatnonzero(items.runs[at] == runs) if len(items.runs) else []
-    seeds = defaultdict(list)
-    for h in hits:
-        for k in items.owners[at[h]]:
-            seeds[k].append(int(h))
+    hits = np.flatnonzero(items.runs[at] == runs) if len(items.runs) else np.empty(0, np.int64)
+    # Tiles lie in shared runs, so they never cover more of an item than those do.
+    most = items.covered(np.unique(at[hits]))
     found = []
-    for k, places in sorted(seeds.items()):
+    for k in np.flatnonzero((most > 0) & (most >= cover * items.sizes)).tolist():
         item = items.texts[k]
-        # Tiles lie in shared runs, so they never cover more of the item than those do.
-        shared = np.flatnonzero(np.isin(items.hashed[k], runs[places]))
-        if _within(shared, len(item)).sum() < cover * len(item):
-            continue
+        places = hits[np.isin(runs[hits], items.hashed[k])]
         inside = _within(places, len(codes))
         near = np.where(inside, codes, 0)
         cut = np.flatnonzero(np.diff(np.r_[False, inside, False].astype(np.int8)))

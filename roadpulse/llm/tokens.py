@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -31,6 +32,10 @@ SPLIT_SINGLE = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 SPACED = ("  ", "\n\n", " \n", "\n ", *map(chr, (*range(9, 10), *range(11, 14), *range(28, 32), 0x85, 0xA0, 0x1680,
                                                  *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 CHUNK = 65_536
+#: A blank between two words, where a pre-token always begins whatever stands before it.
+BETWEEN = re.compile(r"(?<=[A-Za-z0-9.,]) (?=[A-Za-z])")
+#: More white space in a row than this is too much for the fast encoder's patterns.
+DEEP = 100_000
 OVERLAP = 512
 #: Pre-tokens and characters next to a cut that the missing text could still change.
 EDGE_TOKENS, EDGE_CHARS = 3, 32
@@ -52,7 +57,10 @@ def _bytes_of_characters() -> dict[str, int]:
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """A fast encoder of whole texts with the vocabulary of a byte-level ``.json`` tokenizer, ids as uint32."""
+    """A fast encoder of whole texts with the vocabulary of a byte-level ``.json`` tokenizer, ids as uint32.
+
+    Long texts are encoded in parts that begin between two words, where both ways to cut give the same ids.
+    """
     with open(path, encoding="utf-8") as file:
         parsed = json.load(file)
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
@@ -63,9 +71,22 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
 
     def encode(text: str) -> np.ndarray:
         own = full if any(s in text for s in SPACED) else single
+        if own is full and len(text) > DEEP and any(len(m[0]) > DEEP for m in re.finditer(r"\s{2,}", text)):
+            return np.array(tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
         return own.encode_to_numpy(text, allowed_special="all")
 
-    return encode
+    def encode_parts(text: str) -> np.ndarray:
+        if len(text) <= CHUNK:
+            return encode(text)
+        found, start = [], 0
+        while start < len(text):
+            cut = BETWEEN.search(text, start + CHUNK)
+            end = cut.start() if cut else len(text)
+            found.append(encode(text[start:end]))
+            start = end
+        return np.concatenate(found)
+
+    return encode_parts
 
 
 def _chunk(encode: Tokenizer, text: str, start: int, end: int) -> dict[int, int]:
@@ -92,7 +113,9 @@ def count_spliced(encode: Tokenizer, text: str, chunk: int = CHUNK, overlap: int
     known: dict[int, int] = {}  # the newest chunk's places from its splice on
     cut, reach = 0, 0  # where the newest chunk ended, and how far back the next one starts
     while True:
-        start, end = max(0, cut - reach), min(len(text), cut + chunk)
+        if known:  # inside a very long word the last place to splice at is far back
+            reach = max(reach, cut - next(reversed(known)))
+        start, end = max(0, cut - reach), min(len(text), cut + max(chunk, reach))
         places = _chunk(encode, text, start, end)
         splice = next((p for p in places if p in known), None)
         if start == 0:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -55,6 +56,18 @@ def test_huge_texts_are_spliced_exactly(ids):
     assert tokens.count_spliced(encode, "x" * 5000, 300, 50) == len(ids("x" * 5000))
 
 
+def test_very_long_words_and_blanks(ids):
+    encode, fast = tokens.tokenizer(queries.tokenizer_file()), tokens.encoder(queries.tokenizer_file())
+    rng = random.Random(6)
+    word = "".join(rng.choice("etaoinshr") for _ in range(1_000_000))
+    prose = " ".join([cases.prose(30_000), "It's  so.", "\n\n", cases.prose(9), "<|endoftext|>", "é 12", "end"])
+    start = time.time()
+    for text in (" " * 2_000_000, f"{cases.prose(20)} {word} {cases.prose(20)}", prose, f"a{' ' * 150_000}b {prose}"):
+        expected = ids(text)
+        assert fast(text).tolist() == expected and tokens.count_spliced(encode, text) == len(expected)
+    assert time.time() - start < 60
+
+
 def test_packing_holds_every_token_once(spark, table, ids):
     where, texts = table
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -209,6 +222,15 @@ def test_leaks_in_any_order(spark):
     assert decontamination.matches(docs, items.limit(0)).count() == 0
 
 
+def test_many_items_with_a_common_phrase():
+    phrase, rng = "which of the following is the best answer to this question", random.Random(9)
+    items = decontamination.index([(k, f"{phrase} {' '.join(f'w{rng.randrange(10 ** 9)}' for _ in range(30))}") for k in range(16_000)])
+    texts = [f"{cases.prose(200, k)} {phrase} {cases.prose(200, k + 1)}" for k in range(40)]
+    start = time.time()
+    assert not any(decontamination.leaks(text, items, 0.8) for text in texts)
+    assert (time.time() - start) / len(texts) < 0.02
+
+
 def test_leaks_of_items_that_repeat_words(spark):
     first, again = cases.prose(7, 1), cases.prose(10, 2)
     items = spark.createDataFrame([(1, " ".join([first, again, again, again]))], "item_id bigint, text string")
