@@ -18,6 +18,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,9 @@ from roadpulse.llm.tables import keep, whole_row, with_fields
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"""
                  r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""", re.S | re.I)
 #: Elements that hold other blocks.
-CONTAINERS = frozenset("html body main article section div table tbody tr td center blockquote".split())
+CONTAINERS = frozenset("html body main article section div table tbody tr td center blockquote form".split())
 #: Elements that never hold a page's own text.
-APART = frozenset("head nav header footer aside form button select dialog menu iframe object".split())
+APART = frozenset("head nav header footer aside button select dialog menu iframe object".split())
 #: Elements that stand inside a line; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub "
                    "sup time tt u var wbr".split())
@@ -54,6 +55,9 @@ CLASS = re.compile(r"""\bclass\s*=\s*["']?([^"'>]*)""", re.I)
 #: How much of the leading container's votes a deeper one needs to replace it.
 NEARLY = 0.8
 READABLE = re.compile(r"/(?:article|main)\b[^/]*$")
+FORM = re.compile(r"/form(?![a-z-])")
+#: A text on this share of a host's pages, and on so many, belongs to none of them.
+REPEATED, LEAST = 0.3, 3
 
 
 @lru_cache(4096)
@@ -111,17 +115,48 @@ def pieces(html: str) -> list[tuple[str, str, bool]]:
         if (left := _ended(stack, tag)) < len(stack):
             del stack[left:]
             path = stack[-1][1] if stack else "page"
-        apart = tag in APART or (tag not in TEXT and m[4] and noisy(m[4]))
+        headline = tag == "header" and READABLE.search(path)  # of the text itself, not of the site
+        apart = (tag in APART and not headline) or (tag not in TEXT and tag != "form" and m[4] and noisy(m[4]))
         if (apart or tag not in INLINE) and tag not in VOID and not m[4].endswith("/"):
             if not path or apart:
                 path = ""
-            elif tag in CONTAINERS and not READABLE.search(path):  # those are never split further
+            elif tag == "form" or (tag in CONTAINERS and not READABLE.search(path)):  # those are never split further
                 name = CLASS.search(m[4])
                 own = re.sub(r"[0-9]+", "", ".".join(name[1].lower().split())) if name else ""
                 path = f"{path}/{tag}{'.' + own if own else ''}"
             stack.append((tag, path))
     text(len(html))
-    return found
+    return _without_small_forms(found)
+
+
+def _size(found: list[tuple[str, str, bool]]) -> int:
+    return sum(len(x.strip()) for _, x, _ in found)
+
+
+def _without_small_forms(found: list[tuple[str, str, bool]]) -> list[tuple[str, str, bool]]:
+    """Without the text of forms, unless they hold most of the page, as where one is wrapped around it."""
+    rest = [f for f in found if not FORM.search(f[0])]
+    return rest if len(rest) < len(found) and 2 * _size(rest) >= _size(found) else found
+
+
+def blocks(found: list[tuple[str, str, bool]]) -> Iterator[tuple[int, int, str]]:
+    """Where each block's pieces begin and end, and its text with white space made single."""
+    start = 0
+    for k in range(len(found) + 1):
+        if k == len(found) or found[k][1] == " ":
+            if text := " ".join("".join(x for _, x, _ in found[start:k]).split()):
+                yield start, k, text
+            start = k + 1
+
+
+def _key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def without_repeated(found: list[tuple[str, str, bool]], repeated: frozenset[int]) -> list[tuple[str, str, bool]]:
+    """The pieces without the blocks that other pages repeat."""
+    out = {k for start, end, text in blocks(found) if _key(text) in repeated for k in range(start, end)}
+    return [f for k, f in enumerate(found) if k not in out] if out else found
 
 
 def shares(found: list[tuple[str, str, bool]]) -> dict[str, float]:
@@ -161,6 +196,30 @@ def main_text(found: list[tuple[str, str, bool]], path: str | None) -> str:
     return " ".join("".join(x for p, x, _ in found if p == path or p.startswith(path + "/")).split())
 
 
+def _repeated(body: DataFrame) -> DataFrame:
+    """For each host the ``repeated`` blocks of its pages without an article or main part.
+
+    Equal pages count once. Each page holds few blocks that so many others
+    share, so a host's list is no longer than a few pages.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, pages, keys = [], [], []
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+                own = {_key(text) for _, _, text in blocks(pieces(page.as_py()))}
+                hosts += [host] * len(own)
+                pages += [_key(" ".join(map(str, sorted(own))))] * len(own)
+                keys += own
+            yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(keys, pa.int64())], ["host", "page", "key"])
+
+    plain = body.where(~F.col("html").rlike(r"(?i)<(article|main)[\s/>]")).select("host", "html")
+    held = keep(plain.mapInArrow(split, "host string, page bigint, key bigint").distinct(), "page-blocks")
+    sizes = held.groupBy("host").agg(F.countDistinct("page").alias("pages"))
+    often = held.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST)
+    return keep(often.join(sizes, "host").where(F.col("n") >= REPEATED * F.col("pages")).groupBy("host").agg(
+        F.collect_list("key").alias("repeated")), "repeated-blocks")
+
+
 def extract(pages: DataFrame, html: str = "html", url: str = "url", carry: list[str] | None = None) -> DataFrame:
     """The main text of every page: ``row`` (the carried columns, all by default) and ``text``.
 
@@ -190,9 +249,14 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url", carry: list[
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(pieces(page.as_py()), path) for page, path in
-                     zip(batch.column("html"), batch.column("path").to_pylist(), strict=True)]
+            texts = []
+            for page, path, own in zip(batch.column("html"), *[batch.column(c).to_pylist() for c in ("path", "repeated")], strict=True):
+                found = pieces(page.as_py())
+                if own and not any(READABLE.search(p) for p, _, _ in found):
+                    found = without_repeated(found, frozenset(own))
+                texts.append(main_text(found, path))
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    placed = body.join(winners, "host", "left").select("row", "html", "path")
+    hosts = winners.join(_repeated(body), "host", "left")
+    placed = body.join(hosts, "host", "left").select("row", "html", "path", "repeated")
     return placed.mapInArrow(read, with_fields(placed, ["row"], "text string"))

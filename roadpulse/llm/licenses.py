@@ -7,6 +7,9 @@ there. Diagonals next to each other are merged, which bridges inserted or
 missing words. A merged passage is then verified: it counts when the notice's
 places that follow each other in it, each once, cover enough of the notice.
 
+Many notices differ in a word or two, such as those of the Creative Commons.
+Of notices found at the same place only the best match counts.
+
 Short license names are notices too, of which every pair has to match.
 """
 
@@ -27,19 +30,33 @@ NAMES = (
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 )
+#: What the Creative Commons licenses add to "attribution", by label.
+COMMONS = {"cc-by": "", "cc-by-sa": "sharealike", "cc-by-nc": "noncommercial", "cc-by-nd": "noderivatives",
+           "cc-by-nc-sa": "noncommercial sharealike", "cc-by-nc-nd": "noncommercial noderivatives"}
+#: What stands before "general public license" in the GNU licenses, by label.
+GNU = {"gpl": "", "lgpl": "lesser", "agpl": "affero"}
 #: Opening sentences of widespread license notices.
 NOTICES = (
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-            "general public license as published by the free software foundation"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
+    *[(label, f"this program is free software you can redistribute it and or modify it under the terms of the gnu {kind} "
+              "general public license as published by the free software foundation") for label, kind in GNU.items()],
+    *[(label, f"this work is licensed under the gnu {kind} general public license version 3") for label, kind in GNU.items()],
+    *[(label, f"this work is licensed under a creative commons attribution {terms} 4 0 international license")
+      for label, terms in COMMONS.items()],
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
     ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in "
                "compliance with the license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files to deal in the software without restriction"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+            "accompanying documentation covered by this license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held "
+             "liable for any damages arising from the use of this software"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 #: Words too frequent for a pair of two of them to point at a notice.
 FUNCTION_WORDS = frozenset("a and any are as by for in is it may of on or that the this to under with you".split())
@@ -113,7 +130,16 @@ def scan(docs: DataFrame, text: str = "text", carry: list[str] | None = None, na
               .groupBy("id", "notice", "label", "whole", "pairs", "passage")
               .agg(F.flatten(F.collect_list(placed)).alias("hits"), F.max_by("offset", "votes").alias("offset"))
               .withColumn("score", _in_order(F.col("hits")) / F.col("pairs")))
-    notices_found = merged.where(F.col("score") >= cover).select(
+    # Notices that start before an earlier one ends compete for the same place.
+    ends = F.array_max(F.transform("hits", lambda h: h["at"]))
+    begins = F.array_min(F.transform("hits", lambda h: h["at"]))
+    matched = merged.where(F.col("score") >= cover).select("*", begins.alias("begins"), ends.alias("ends"))
+    by_place = Window.partitionBy("id").orderBy("begins", "ends", "notice", "passage")
+    apart = F.coalesce((F.col("begins") > F.max("ends").over(by_place.rowsBetween(Window.unboundedPreceding, -1))).cast("int"), F.lit(1))
+    placed = matched.withColumn("apart", apart).withColumn("place", F.sum("apart").over(by_place))
+    best = placed.groupBy("id", "whole", "place").agg(F.max_by(
+        F.struct("offset", "label", "score"), F.struct("score", "pairs", "notice")).alias("best")).select("id", "whole", "best.*")
+    notices_found = best.select(
         "id", "whole", F.struct(F.greatest("offset", F.lit(0)).alias("start"), "label", "score").alias("hit"))
     found = names_found.unionByName(notices_found).groupBy("id").agg(
         F.collect_list(F.when(F.col("whole"), F.col("hit"))).alias("names"),

@@ -65,6 +65,40 @@ def test_headline_and_lead_beside_the_body_are_kept(spark):
         assert texts == {"Head line The lead. " + cases.prose(60), cases.prose(50, 2)}
 
 
+def test_a_page_inside_a_form_is_read():
+    inside = f"<p>{cases.prose(40)}</p>"
+    for wrapped in (f"<body><form><div class=x>{inside}</div><button>Go</button></form>", f"<form><main>{inside}</main></form>"):
+        assert text_of(wrapped) == cases.prose(40)
+    assert text_of(f"<body><form>Your name <input></form>{inside}<form>Search</form>") == cases.prose(40)
+    assert text_of(f"<article>{inside}<form>Leave a remark</form></article>") == cases.prose(40)
+
+
+def test_a_headline_in_the_header_of_an_article_is_kept():
+    page = "<body><header>The site</header><article><header><h1>Head line</h1></header><p>Text.</article><footer>Us</footer>"
+    assert text_of(page) == "Head line Text."
+
+
+def test_what_many_pages_of_a_host_repeat_is_no_text(spark):
+    """Furniture under unknown class names, and one article that stands on the host in many equal copies."""
+    around = ("<body><div class=masthead>The Daily Stone</div><div class=wrap><div class=story><h1>{0}</h1><p>{1}</p></div>"
+              "<div class=rail>Weather and <b>tides</b> for the coast</div></div><div class=legal>All rights belong to us</div></body>")
+    rows = [(k, "https://d.example.com/", around.format(f"Title {k}", cases.prose(40, k))) for k in range(8)]
+    rows += [(k, "https://d.example.com/", rows[0][2]) for k in range(8, 40)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    texts = {r["row"]["page_id"]: r["text"] for r in extraction.extract(pages).collect()}
+    assert texts == {k: f"Title {k % 8 if k < 8 else 0} {cases.prose(40, k if k < 8 else 0)}" for k in range(40)}
+
+
+def test_extra_columns_with_clashing_names(spark, tmp_path):
+    rows = [(1, "https://e.example.com/", "<p>One.", "a", "b", "c"), (None, None, None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, host string, text string, path string")
+    assert sorted(r["text"] for r in extraction.extract(pages).collect()) == ["", "One."]
+    archives.write(pages, str(tmp_path / "a"))
+    assert archives.read(spark, str(tmp_path / "a")).count() == 2
+    archives.write(pages.limit(0), str(tmp_path / "b"))
+    assert archives.read(spark, str(tmp_path / "b")).count() == 0
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [*PAGES, (9, "u", PAGES[0][2]), (8, "u\nv", PAGES[0][2]), (10, None, "é" * 49), (11, None, "é" * 49), (12, "big", "z" * 300_000)]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
