@@ -257,6 +257,7 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url", carry: list[
                 texts.append(main_text(found, path))
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    hosts = winners.join(_repeated(body), "host", "left")
+    # Written, so that its true size decides how it is joined: many pages can be of one host.
+    hosts = keep(winners.join(_repeated(body), "host", "left"), "hosts")
     placed = body.join(hosts, "host", "left").select("row", "html", "path", "repeated")
     return placed.mapInArrow(read, with_fields(placed, ["row"], "text string"))

@@ -165,8 +165,8 @@ def _families(signed: DataFrame, firsts: DataFrame) -> DataFrame:
     # What is far from the first signature is also far from all that are very near it: their distances to it differ by too much.
     placed = keep(pairs.where("id <> b").join(tied.hint("merge"), ["id", "b"]).select("id", "key", "far", "open"), "distances")
     apart = placed.where("open").groupBy(F.col("key").alias("shared")).agg(F.min("far").alias("least"))
-    rows = placed.join(apart.hint("merge"), (F.col("key") == F.col("shared")) & (F.col("far") >= F.col("least") - NEAR)).select(
-        "id", "key", "open")
+    rows = keep(placed.join(apart.hint("merge"), (F.col("key") == F.col("shared")) & (F.col("far") >= F.col("least") - NEAR)).select(
+        "id", "key", "open"), "apart")
     dealt = _with_all(rows, "key", SIGNED_BLOCK).join(signatures, "id")
     others = dealt.groupBy("key", "i", "j").applyInArrow(_near_all, "a bigint, b bigint")
     return keep(components(keep(near.unionByName(others), "near")), "families")
