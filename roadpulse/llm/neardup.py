@@ -37,6 +37,8 @@ MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 32, CHUNKS * PLACES, dt
 #: Places in which the signatures of two texts may differ for their sets to be compared.
 #: Pairs beyond the guaranteed distance that meet under a key count too.
 NEAR = 30
+#: Texts signed before they are handed on, so that few are held at once.
+SIGNED = 512
 #: Texts, and signatures, compared at once.
 BLOCK, SIGNED_BLOCK = 512, 4096
 
@@ -59,7 +61,7 @@ def _sign(docs: DataFrame, text: str, carry: list[str] | None) -> DataFrame:
     body = docs.select(whole_row(docs, carry).alias("row"), F.col(f"`{text}`").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, SIGNED) for b in batches for k in range(0, b.num_rows, SIGNED)):
             sizes, digests, found, signed = [], [], [], []
             for text in batch.column("text"):
                 own = shingle_set(text.as_py() or "")
