@@ -147,3 +147,24 @@ def travel_reopenings(events: DataFrame, delay_s: int = 86_400) -> DataFrame:
         "reported_total < corrected_total")
     return marked.where("late").join(totals, ["travel_id", "event_type"]).select(
         "seq", "travel_id", "driver_id", "event_type", "event_time", "arrived_at", "reported_total", "corrected_total")
+
+
+def unusual_travels(events: DataFrame, fewest: int = 30, least: float = 3.0) -> DataFrame:
+    """Travels driven much more wildly or calmly than the driver's others.
+
+    deviation compares the travel's share of manoeuvres with that of all other travels of the
+    driver together, in standard errors of two equal shares; it is positive for a wilder travel.
+    Only travels with ``fewest`` events here and elsewhere, and a deviation of ``least`` either way, are returned.
+    """
+    travels = materialize(events.groupBy("driver_id", "travel_id").agg(
+        F.count("*").alias("events"), F.count_if(insights.is_manoeuvre(F.col("event_type"))).alias("wild")))
+    drivers = travels.groupBy("driver_id").agg(F.sum("events").alias("all_events"), F.sum("wild").alias("all_wild"))
+    others, overall = F.col("all_events") - F.col("events"), F.col("all_wild") / F.col("all_events")
+    compared = (travels.where(F.col("events") >= fewest).join(drivers, "driver_id")
+                .where((others >= fewest) & F.col("all_wild").between(1, F.col("all_events") - 1))
+                .withColumn("manoeuvre_share", F.col("wild") / F.col("events"))
+                .withColumn("usual_share", (F.col("all_wild") - F.col("wild")) / others))
+    error = F.sqrt(overall * (1 - overall) * (1 / F.col("events") + 1 / others))
+    return (compared.withColumn("deviation", (F.col("manoeuvre_share") - F.col("usual_share")) / error)
+            .where(F.abs("deviation") >= least)
+            .select("driver_id", "travel_id", "events", "manoeuvre_share", "usual_share", "deviation"))

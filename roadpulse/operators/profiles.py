@@ -144,8 +144,8 @@ def predict_ratings(rates: DataFrame, ratings: DataFrame, folds: int = 4) -> Dat
 
 def rating_model_summary(model: PipelineModel, ratings: DataFrame, path: str) -> DataFrame:
     """One row per rating class of the kept model: intercept and coefficient per
-    (standardised) feature, labelled drivers carrying it, and the saved path."""
-    model.write().overwrite().save(path)
+    (standardised) feature, labelled drivers carrying it, and the saved path, which must be new."""
+    model.write().save(path)
     lr = model.stages[-1]
     coef = lr.coefficientMatrix.toArray()
     rows = [(RATINGS[i], float(lr.interceptVector[i]), *[float(x) for x in coef[i]], path)

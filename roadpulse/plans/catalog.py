@@ -14,11 +14,13 @@ for travel lookups, and the latest arrival on the topic for "as of" views.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import codec
-from roadpulse.operators import approx, counts, followup, insights, messages, profiles, quality, tables
+from roadpulse.operators import approx, counts, followup, forecast, insights, messages, profiles, quality, sharing, tables
 from roadpulse.session import materialize, use_utc, work_dir
 from roadpulse.sources import tables as src
 
@@ -51,11 +53,13 @@ def _shared_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame
 
 
 def _stored(df: DataFrame, name: str, output: str | None) -> DataFrame:
-    """Write ``df`` as table ``name`` (overwrite, so a rerun leaves the same
-    table) and return the table as read back. Without ``output`` it goes to a
-    new folder under the shared checkpoint folder."""
+    """Write ``df`` as table ``name`` and return the table as read back.
+
+    ``output`` must not exist yet, so that no table is replaced by mistake.
+    Without it the table goes to a new folder under the shared checkpoint folder.
+    """
     path = output or work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -527,3 +531,32 @@ def travel_reopenings(spark: SparkSession, folder: str) -> DataFrame:
     """Events over a day late, with the totals of their travel before and after them."""
     return followup.travel_reopenings(_shared_events(
         spark, folder, "travel_id", "driver_id", "event_type", "event_time", "arrived_at"))
+
+
+def unusual_travels(spark: SparkSession, folder: str) -> DataFrame:
+    """Travels much wilder or calmer than the driver's others: fatigue, trouble, or somebody else at the wheel."""
+    return followup.unusual_travels(_events(spark, folder, "driver_id", "travel_id", "event_type"))
+
+
+def shareable_tracks(spark: SparkSession, folder: str, secret: str | None = None, hidden_m: float = 500,
+                     output: str | None = None) -> DataFrame:
+    """Movement data for outside partners, without who drove and where travels begin and end.
+
+    Written to ``output``, which must not exist yet, or to a new folder.
+    """
+    ev = _shared_events(spark, folder, "travel_id", "event_time", "event_type", "speed", "lat", "lon")
+    return _stored(sharing.shareable_tracks(ev, secret, hidden_m), "shareable-tracks", output)
+
+
+def danger_forecast(spark: SparkSession, folder: str, split: str = "2026-03-20 00:00:00", model_path: str | None = None) -> DataFrame:
+    """The chance that a travel turns dangerous within five minutes, at each of its full minutes from ``split`` (UTC) on.
+
+    The model learns from what happened before ``split``. It is kept under ``model_path``, which must
+    not exist yet, or in a new folder, to score live minutes with ``forecast.score``.
+    """
+    ev = _shared_events(spark, folder, "travel_id", "driver_id", "event_type", "event_time")
+    split_s = int(datetime.fromisoformat(split).replace(tzinfo=timezone.utc).timestamp())
+    scored = materialize(forecast.minutes(ev))
+    model = forecast.fit(ev, scored, split_s)
+    model.write().save(model_path or work_dir(spark, "danger-forecast-model"))
+    return forecast.score(model, scored.where(F.col("minute") >= split_s))

@@ -154,6 +154,18 @@ WHERE event_type IN {MANOEUVRE_LIST}
 GROUP BY ALL HAVING count(*) >= 5
 """)
 
+# Travels whose share of manoeuvres differs from that of the driver's others.
+UNUSUAL_TRAVELS = _with(f"""
+SELECT a.driver_id, a.travel_id, a.n AS events, a.k / a.n AS manoeuvre_share, b.k / b.n AS usual_share,
+       (a.k / a.n - b.k / b.n) / sqrt((a.k + b.k) / (a.n + b.n) * (1 - (a.k + b.k) / (a.n + b.n)) * (1 / a.n + 1 / b.n))
+         AS deviation
+FROM (SELECT driver_id, travel_id, count(*)::BIGINT AS n, count(*) FILTER (WHERE event_type IN {MANOEUVRE_LIST}) AS k
+      FROM valid_events GROUP BY ALL) a,
+     LATERAL (SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE event_type IN {MANOEUVRE_LIST}) AS k
+              FROM valid_events o WHERE o.driver_id = a.driver_id AND o.travel_id <> a.travel_id) b
+WHERE a.n >= 30 AND b.n >= 30 AND a.k + b.k NOT IN (0, a.n + b.n) AND abs(deviation) >= 3
+""")
+
 # Behaviour shares per driver.
 DRIVER_EVENT_RATES = _with("""
 SELECT driver_id, count(*)::BIGINT AS events,
@@ -526,6 +538,7 @@ REFERENCE_SQL = {
     "sliding_counts": SLIDING_COUNTS,
     "danger_alerts": DANGER_ALERTS,
     "driver_event_rates": DRIVER_EVENT_RATES,
+    "unusual_travels": UNUSUAL_TRAVELS,
     "last_positions": LAST_POSITIONS,
     "raw_upsert": RAW_UPSERT,
     "total_records": TOTAL_RECORDS,

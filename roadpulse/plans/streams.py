@@ -254,10 +254,10 @@ def _backfilled(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def history_backfill(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """The whole processing once, in batch, over everything retained: writes the
-    raw, totals and window tables and the quarantine, then summarises them."""
+    raw, totals and window tables and the quarantine to new folders, then summarises them."""
     root = output_root or work_dir(spark, "backfill")
     for name, df in _backfilled(spark, folder).items():
-        df.write.mode("overwrite").parquet(os.path.join(root, name))
+        df.write.parquet(os.path.join(root, name))
     read = {n: spark.read.parquet(os.path.join(root, n)) for n in ("raw", "totals", "windows")}
     return tables.table_summary(read["raw"], read["totals"], read["windows"])
 

@@ -51,9 +51,9 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def write_message_folder(messages: DataFrame, path: str) -> None:
-    """Land messages (``msg_key``, ``payload`` text) as Parquet files."""
+    """Land messages (``msg_key``, ``payload`` text) as Parquet files in a new folder."""
     (messages.select("msg_key", F.col("payload").cast("binary").alias("payload"))
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
