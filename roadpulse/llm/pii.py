@@ -29,7 +29,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Other mentions worth a node: long numbers with loose separators, and addresses without a full domain.
-LOOSE = re.compile(r"[0-9](?:[ ()./-]{0,2}[0-9]){6,}|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+")
+LOOSE = re.compile(r"[0-9](?:[ ()./-]{0,2}[0-9]){6,}|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+")
 SPANS = "array<struct<kind:int,start:int,stop:int>>"
 #: Log potentials of equal labels: distant mentions of the same thing, and direct neighbours.
 SKIP, CHAIN = 5.0, 0.1

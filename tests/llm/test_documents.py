@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import time
@@ -11,6 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadpulse.llm import decontamination, neardup, packing, pii, queries, tokens
@@ -201,6 +203,45 @@ def test_forms_are_counted_over_all_documents(spark, monkeypatch):
     assert "16:0" in seen[0] and seen[0]["16:0"][3] > seen[0]["16:0"][4]
 
 
+def test_long_names_of_unfinished_addresses_are_mentions(spark):
+    # A made-up address.
+    name = "a.very.long.name." * 5 + "end"
+    text = f"Write to {name}@mail.example.com, or to {name}@mail if that fails."
+    row = pii.find(cases.documents(spark, [text, "x" * 2_000_000])).where("row.doc_id = 0").first()
+    assert [text[s["start"]:s["stop"]] for s in row["spans"]] == [f"{name}@mail.example.com", f"{name}@mail"]
+
+
+def exact_chances(labels, votes, keys):
+    """Label probabilities of each node, summed over every labelling of all nodes."""
+    size, last, ties = votes.shape[1], {}, [(k, k + 1, pii.CHAIN) for k in range(len(labels) - 1)]
+    for k, key in enumerate(keys):
+        if key in last:
+            ties.append((last[key], k, pii.SKIP))
+        last[key] = k
+    total = np.zeros(votes.shape)
+    for own in itertools.product(range(size), repeat=len(labels)):
+        if all(known < 0 or known + 1 == label for known, label in zip(labels, own, strict=True)):
+            free = [k for k, known in enumerate(labels) if known < 0]
+            weight = np.exp(sum(votes[k, own[k]] for k in free) + sum(w for a, b, w in ties if own[a] == own[b]))
+            total[range(len(own)), own] += weight
+    return total / total.sum(axis=1, keepdims=True)
+
+
+def test_message_passing_equals_summing_over_all_labellings():
+    pick = np.random.default_rng(3)
+    same = sure = 0
+    for _ in range(60):
+        labels = [int(k) if pick.random() < 0.4 else -1 for k in pick.integers(0, 4, 5)]
+        votes = np.log(pick.dirichlet(np.ones(5), 5))
+        assert np.allclose(pii.infer(labels, votes, list("abcde")), exact_chances(labels, votes, "abcde"), atol=1e-3)
+        keys = list(pick.choice(list("abc"), 5))
+        exact, found = exact_chances(labels, votes, keys), pii.infer(labels, votes, keys)
+        clear = exact.max(axis=1) > 0.8
+        sure += clear.sum()
+        same += (exact.argmax(axis=1) == found.argmax(axis=1))[clear].sum()
+    assert sure > 100 and same / sure > 0.97
+
+
 def test_greedy_tiles():
     pick = random.Random(7)
     for _ in range(300):
@@ -244,3 +285,25 @@ def test_empty_tables(spark):
     path = queries.tokenizer_file()
     assert tokens.count_tokens(docs, path).count() == packing.pack(docs, path).count() == pii.find(docs).count() == 0
     assert neardup.distinct(docs).count() == neardup.group(docs).count() == 0
+
+
+@pytest.mark.parametrize("texts", [[], None])
+def test_the_whole_pipeline(spark, tmp_path, texts):
+    """On no documents, and on odd rows with near copies, a leaked item and a made-up credential."""
+    item, near = cases.prose(40, 8), cases.prose(300, 20)
+    own = {"leak": f"{cases.prose(60, 9)} {item}", "secret": f"{cases.prose(60, 11)} api_key = abcdef0123456789",
+           "first": near, "second": near.replace("river", "stream", 1)}
+    rows = texts if texts is not None else [*cases.TEXTS, *own.values()]
+    cases.documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = defaultdict(list)
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        pieces[r["doc_id"]].append((r["start"], r["ids"]))
+    if not rows:
+        assert not pieces
+        return
+    encoder = Tokenizer.from_file(queries.tokenizer_file())
+    packed = {k: encoder.decode(np.frombuffer(b"".join(ids for _, ids in sorted(v)), "<u4")[:-1].tolist()) for k, v in pieces.items()}
+    at = {name: len(cases.TEXTS) + k for k, name in enumerate(own)}
+    assert at["leak"] not in packed and packed[at["secret"]].endswith("[secret]") and "abcdef0123456789" not in packed[at["secret"]]
+    assert len({at["first"], at["second"]} & set(packed)) == 1
