@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from roadpulse.operators import counts, insights
 from roadpulse.plans import catalog, streams
@@ -118,6 +119,22 @@ def test_as_of_views_match_sliding_windows(spark):
     assert now == alerts
 
 
+@pytest.mark.parametrize("window_s,slide_s", [(60, 10), (60, 7), (5, 20), (10, 10)])
+def test_sliding_windows_of_any_length(spark, window_s, slide_s):
+    # Made-up seconds of one travel: before 1970, in the same second, on window borders and after long gaps.
+    seconds = [-61.5, -1.0, 0.0, 0.0, 9.999, 10.0, 59.5, 60.0, 70.0, 4000.25, 4060.0, 4061.0]
+    rows = [("t", kind, s) for s in seconds for kind in ("GPS", "Hard Braking") if kind == "GPS" or s > 9]
+    events = spark.createDataFrame([*rows, ("t", "GPS", None)], "travel_id string, event_type string, s double")
+    timed = events.withColumn("event_time", F.timestamp_micros((F.col("s") * 1_000_000).cast("long")))
+    expected = defaultdict(int)
+    for _, kind, s in rows:
+        for end in range(-200 * slide_s, 5000, slide_s):
+            expected[kind, end] += end - window_s <= s < end
+    got = counts.sliding_counts(timed, window_s=window_s, slide_s=slide_s).select(
+        "event_type", F.unix_seconds("emitted_at").alias("end"), "total_count").collect()
+    assert sorted(tuple(r) for r in got) == sorted((*key, n) for key, n in expected.items() if n)
+
+
 def test_current_travels(spark, events):
     as_of = dt.datetime(2026, 3, 10, 18, 0, 0)
     last = {}

@@ -41,6 +41,12 @@ def test_sliding_counts_shuffles_once_after_copy_removal(spark):
     assert hashed[0].startswith("travel_id") and "seq" in hashed[1]
 
 
+def test_sliding_counts_keep_no_table_of_windows_in_memory(spark):
+    plan = _plan(catalog.sliding_counts(spark, data_dir("sf0.001")))
+    aggregates = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert len(aggregates) == 2 and all("seq" in keys for keys in aggregates)  # the removal of copies
+
+
 def test_stored_lookup_pushes_its_filter_to_the_scan(spark):
     plan = _plan(catalog.totals_by_event_type(spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(eventtype,Hard Braking\)", plan)
