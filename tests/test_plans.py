@@ -10,7 +10,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from roadpulse.operators import messages
-from roadpulse.plans import catalog
+from roadpulse.plans import catalog, streams
 
 BATCH_JOBS = ["decode_events", "interval_counts", "expiring_totals", "sliding_counts",
               "raw_upsert", "totals_upsert", "danger_alerts", "travel_tracks", "travel_sessions",
@@ -47,6 +47,12 @@ def test_sliding_counts_keep_no_table_of_windows_in_memory(spark):
     assert len(aggregates) == 2 and all("seq" in keys for keys in aggregates)  # the removal of copies
 
 
+def test_live_counts_read_only_needed_columns(spark):
+    plan = _plan(streams.sliding_counts_stream(spark, data_dir("sf0.001")))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas and all("speed" not in s and "driver_id" not in s for s in schemas)
+
+
 def test_stored_lookup_pushes_its_filter_to_the_scan(spark):
     plan = _plan(catalog.totals_by_event_type(spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(eventtype,Hard Braking\)", plan)
