@@ -9,6 +9,7 @@ from conftest import data_dir
 
 from pyspark.sql import functions as F
 
+from roadpulse.functions import codec
 from roadpulse.operators import messages
 from roadpulse.plans import catalog, streams
 
@@ -66,6 +67,24 @@ def test_copies_are_removed_without_sorting_and_records_decoded_once(spark):
         assert len(re.findall(r"from_json\(", plan)) == (name != "message_values"), name
 
 
+def test_decoding_stays_within_what_the_jvm_compiles(spark):
+    """The JVM only interprets methods of over 8,000 bytes, which takes several times as long."""
+    landed = spark.read.parquet(data_dir("sf0.001") + "/vehicle_messages.parquet")
+    for df in (messages.valid_rows(landed), messages.decoded(landed).select(*codec.EVENT_COLUMNS, "payload", "reason")):
+        code = df._jdf.queryExecution().debug().codegenToSeq()
+        assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
+
+
+def test_payloads_as_encoded_skip_the_full_checks(spark):
+    event = '{"driverId":"1","travelId":"%s","dateX":"02/03/2026","timeX":"06:53:00","lat":"48.3","lon":"11.3","speed":%s,"eventType":"GPS"}'
+    texts = [event % ("t", "76.0"), event % ("t", '{"a":1}'), event % ('t\\"', "1"), event % ("t", "1") + "x", event.replace('"1"', "1") % ("t", "1"),
+             event % ('t","lat":"48.3', "1")]  # made-up payloads: nested, escaped, continued, unquoted, a field named twice
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq long, payload string").withColumn("payload", F.col("payload").cast("binary"))
+    assert [r[0] for r in codec.parse_payloads(rows).orderBy("seq").select("as_encoded").collect()] == [True, False, False, False, False, False]
+    got = codec.decode_payloads(rows).orderBy("seq").select("reason", "driver_id").collect()
+    assert [tuple(r) for r in got] == [(None, "1"), ("malformed", "1"), (None, "1"), (None, "1"), (None, "1"), ("malformed", "1")]
+
+
 def test_streams_decode_each_record_once(spark):
     plan = _plan(messages.valid_rows(spark.read.parquet(data_dir("sf0.001") + "/vehicle_messages.parquet")))
     assert len(re.findall(r"from_json\(", plan)) == 1
