@@ -10,7 +10,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from roadpulse.functions import codec
-from roadpulse.operators import messages
+from roadpulse.operators import counts, messages
 from roadpulse.plans import catalog, streams
 
 BATCH_JOBS = ["decode_events", "interval_counts", "expiring_totals", "sliding_counts",
@@ -48,6 +48,14 @@ def test_sliding_counts_keep_no_table_of_windows_in_memory(spark):
     assert len(aggregates) == 2 and all("seq" in keys for keys in aggregates)  # the removal of copies
 
 
+@pytest.mark.parametrize("count", [counts.sliding_counts, counts.running_totals, counts.expiring_totals])
+def test_sorted_counts_use_every_shuffle_partition(spark, count):
+    """Merged partitions would let the memory of one task grow with the topic."""
+    events = spark.range(100).select(F.col("id").cast("string").alias("travel_id"), F.concat(F.lit("type "), F.col("id") % 3).alias("event_type"),
+                                     F.timestamp_seconds("id").alias("event_time"))
+    assert count(events).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_live_counts_read_only_needed_columns(spark):
     plan = _plan(streams.sliding_counts_stream(spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
