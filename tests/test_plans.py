@@ -93,6 +93,15 @@ def test_payloads_as_encoded_skip_the_full_checks(spark):
     assert [tuple(r) for r in got] == [(None, "1"), ("malformed", "1"), (None, "1"), (None, "1"), (None, "1"), ("malformed", "1")]
 
 
+def test_only_rejected_records_keep_their_payload(spark):
+    landed = spark.read.parquet(data_dir("sf0.001") + "/vehicle_messages.parquet")
+    rows = messages.classified(landed)
+    kept = rows.groupBy(F.col("reason").isNull(), F.col("payload").isNull()).count().collect()
+    assert {r[:2] for r in kept} == {(True, True), (False, False)}
+    assert sum(r["count"] for r in kept) == landed.select("msg_id").distinct().count()
+    assert len(re.findall(r"from_json\(", _plan(rows))) == 1
+
+
 def test_streams_decode_each_record_once(spark):
     plan = _plan(messages.valid_rows(spark.read.parquet(data_dir("sf0.001") + "/vehicle_messages.parquet")))
     assert len(re.findall(r"from_json\(", plan)) == 1
