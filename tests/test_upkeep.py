@@ -39,6 +39,16 @@ def made_up_events():
     return rows
 
 
+
+def test_merged_raw_events_use_every_shuffle_partition(spark):
+    """Merged partitions would let the memory of one task grow with the topic. Copies of an event change nothing."""
+    events = spark.createDataFrame(made_up_events(), schemas.EVENT_SCHEMA)
+    store = spark.createDataFrame([], schemas.RAW_TABLE_SCHEMA)
+    merged = tables.merge_raw(store, events.unionByName(events))
+    assert merged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert Counter(merged.collect()) == Counter(tables.raw_upsert(events).drop("seq").collect())
+
+
 def stores(spark):
     first = START.strftime("%Y-%m-%d")
     count = [("t1", "GPS", n, START, day) for n in range(1, 9) for day in (first, "2026-04-01", "2026-4-1", "odd")]
